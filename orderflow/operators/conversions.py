@@ -72,25 +72,37 @@ def _bucket_size(window_s: float, bucket_s: float | None) -> tuple[float, int]:
 NULL_SPREAD = 4096
 
 
-def _frames(inputs: DataFrame, window_s: float, bucket_s: float | None, keys: Sequence[str], time_col: str):
-    """Bucketed rows and the window of orders that follow each view."""
+def _frames(inputs: DataFrame, window_s: float, bucket_s: float | None, keys: Sequence[str], time_col: str,
+            anchor: str = "view"):
+    """Bucketed rows and the window of partner rows around each anchor row.
+
+    With ``anchor="view"`` each view sees the orders in ``[t, t + window]``;
+    with ``anchor="order"`` each order sees the views in ``[t - window, t]``.
+    Partner rows are copied into every bucket an anchor that can pair with them
+    may sit in; anchors and all other rows stay single. Rows that can pair with
+    nothing (other sides, null keys or times) keep a bucket spread by a hash of
+    their columns, so they never gather in one partition.
+    """
+    partner = "order" if anchor == "view" else "view"
     size, span = _bucket_size(window_s, bucket_s)
     t = F.col(time_col)
     b = bucket_of(t, size)
     valid = t.isNotNull()
     for k in keys:
         valid = valid & F.col(k).isNotNull()
-    is_view = F.col("side") == "view"
-    is_order = F.col("side") == "order"
+    is_anchor = F.col("side") == anchor
+    is_partner = F.col("side") == partner
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in inputs.columns]), F.lit(NULL_SPREAD))
-    buckets = (F.when(is_order, F.sequence(b - F.lit(span), b))
-               .when(valid, F.array(b)).otherwise(F.array(spread)))
-    rows = (inputs.where(is_view | (is_order & valid))
+    copies = F.sequence(b - F.lit(span), b) if anchor == "view" else F.sequence(b, b + F.lit(span))
+    buckets = (F.when(is_partner & valid, copies)
+               .when(is_anchor & valid, F.array(b)).otherwise(F.array(spread)))
+    rows = (inputs.withColumn("__valid", valid)
             .withColumn("bucket", F.explode(buckets))
             .withColumn("__t", F.unix_micros(t)))
     window_us = int(round(window_s * 1_000_000))
-    frame = Window.partitionBy(*keys, "bucket").orderBy("__t").rangeBetween(0, window_us)
-    return rows, frame
+    lo, hi = (0, window_us) if anchor == "view" else (-window_us, 0)
+    frame = Window.partitionBy(*keys, "bucket").orderBy("__t").rangeBetween(lo, hi)
+    return rows, frame, partner
 
 
 def pairs(inputs: DataFrame, window_s: float = DEFAULT_WINDOW_S, bucket_s: float | None = None,
@@ -101,21 +113,45 @@ def pairs(inputs: DataFrame, window_s: float = DEFAULT_WINDOW_S, bucket_s: float
     ``v_<name>`` for the view and ``o_<name>`` for the order.
     """
     extra = [c for c in inputs.columns if c not in keys and c != "side"]
-    rows, frame = _frames(inputs, window_s, bucket_s, keys, time_col)
+    rows, frame, _ = _frames(inputs.where(F.col("side").isin("view", "order")), window_s, bucket_s, keys, time_col)
     order_struct = F.struct(*[F.col(c).alias(f"o_{c}") for c in extra])
-    followers = F.collect_list(F.when(F.col("side") == "order", order_struct)).over(frame)
+    is_order = (F.col("side") == "order") & F.col("__valid")
+    followers = F.collect_list(F.when(is_order, order_struct)).over(frame)
     with_orders = (rows.withColumn("__orders", followers).where(F.col("side") == "view")
                    .select(*keys, *[F.col(c).alias(f"v_{c}") for c in extra],
                            F.explode("__orders").alias("__o")))
     return with_orders.select(*keys, *[f"v_{c}" for c in extra], "__o.*")
 
 
+def flag_pairs(inputs: DataFrame, anchor: str = "view", window_s: float = DEFAULT_WINDOW_S,
+               bucket_s: float | None = None, keys: Sequence[str] = KEYS,
+               time_col: str = "event_time", keep_partners: bool = False) -> DataFrame:
+    """Rows with ``converted``: whether an anchor row is in at least one pair.
+
+    Anchors are views, or orders with ``anchor="order"``. Rows of any other
+    side are kept with ``converted`` false, so one pass can also count them.
+    Partner rows are copied into several buckets; with ``keep_partners`` the
+    copy in their own bucket is kept once, otherwise they are dropped.
+    """
+    rows, frame, partner = _frames(inputs, window_s, bucket_s, keys, time_col, anchor)
+    partners = F.count(F.when((F.col("side") == partner) & F.col("__valid"), F.lit(1))).over(frame)
+    cols = list(inputs.columns)
+    is_anchor = F.coalesce(F.col("side") == anchor, F.lit(False)) & F.col("__valid")
+    flagged = rows.withColumn("converted", is_anchor & (partners > 0))
+    is_partner = F.coalesce(F.col("side") == partner, F.lit(False))
+    if keep_partners:
+        own = bucket_of(F.col(time_col), _bucket_size(window_s, bucket_s)[0])
+        first_copy = ~F.col("__valid") | (F.col("bucket") == own)
+        return flagged.where(~is_partner | first_copy).select(*cols, "converted")
+    return flagged.where(~is_partner).select(*cols, "converted")
+
+
 def _flag_views(inputs: DataFrame, window_s: float, bucket_s: float | None, keys: Sequence[str],
                 time_col: str) -> DataFrame:
-    rows, frame = _frames(inputs, window_s, bucket_s, keys, time_col)
-    followers = F.count(F.when(F.col("side") == "order", F.lit(1))).over(frame)
+    views = inputs.where(F.col("side").isin("view", "order"))
+    flagged = flag_pairs(views, "view", window_s, bucket_s, keys, time_col)
     cols = [c for c in inputs.columns if c != "side"]
-    return rows.withColumn("__matched", followers > 0).where(F.col("side") == "view").select(*cols, "__matched")
+    return flagged.where(F.col("side") == "view").select(*cols, F.col("converted").alias("__matched"))
 
 
 def matched_views(inputs: DataFrame, window_s: float = DEFAULT_WINDOW_S, bucket_s: float | None = None,

@@ -60,14 +60,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_topic_batch(df: DataFrame, destination: str, batch_id: int | None = None,
-                       kafka_servers: str | None = None, columns: tuple[str, ...] = KEY_VALUE) -> bool:
+                       kafka_servers: str | None = None, columns: tuple[str, ...] | None = KEY_VALUE) -> bool:
     """Append a bounded set of records to a topic or folder.
 
     Returns False when the batch id was already committed and nothing was
     written. Folder writes of one batch id overwrite only that id's own
     sub-folder, so a half-written attempt is replaced, never duplicated.
+    ``columns=None`` writes every column to a folder (a Kafka sink always
+    takes key and value).
     """
-    out = df.select(*columns)
+    out = df.select(*(columns or df.columns)) if not kafka_servers else df.select(*KEY_VALUE)
     if kafka_servers:
         out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", destination).save()
         return True
