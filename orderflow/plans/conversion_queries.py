@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from orderflow.operators import commerce
 from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope
+from orderflow.plans.sql_base import ENVELOPE, events, pair_condition, utc_day
+from orderflow.schemas import ORDER, VIEW
 from orderflow.sources.tables import load_records
 
 
@@ -49,3 +51,62 @@ def funnel_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def view_to_order_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return commerce.view_to_order_gaps(load_records(spark, sf_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above; tables are views under their names.
+VIEW_ORDER_CONVERSIONS_SQL = f"""WITH {ENVELOPE}
+SELECT o.customer_id, o.product_id, o.event_time
+FROM env v JOIN env o ON {pair_condition()}
+WHERE v.event_type = '{VIEW}' AND o.event_type = '{ORDER}'"""
+
+ENCODE_CONVERSIONS_SQL = f"""WITH {ENVELOPE}, c AS (
+  SELECT o.customer_id, o.product_id, o.event_time FROM env v JOIN env o ON {pair_condition()}
+  WHERE v.event_type = '{VIEW}' AND o.event_type = '{ORDER}')
+SELECT json_object('customer_id', customer_id)::VARCHAR AS key,
+       json_object('customer_id', customer_id, 'product_id', product_id,
+                   'event_time', strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z')::VARCHAR
+       AS value
+FROM c"""
+
+VIEWS_WITHOUT_ORDER_SQL = f"""WITH {ENVELOPE}
+SELECT v."partition", v."offset", v.customer_id, v.product_id, v.event_time FROM env v
+WHERE v.event_type = '{VIEW}' AND NOT EXISTS (
+  SELECT 1 FROM env o WHERE o.event_type = '{ORDER}' AND {pair_condition()})"""
+
+_VIEW_FLAGS = """, flagged AS (
+  SELECT v.*, EXISTS (SELECT 1 FROM ev o WHERE o.event_type = 'ORDER_CREATED' AND {cond}) AS converted
+  FROM ev v WHERE v.event_type = 'PRODUCT_VIEWED')"""
+
+CONVERSION_RATE_BY_PRODUCT_SQL = "WITH " + events("event_type", "customer_id", "product_id", "event_time") + \
+    _VIEW_FLAGS.format(cond=pair_condition()) + """
+SELECT product_id, count(*) AS views, count(*) FILTER (WHERE converted) AS converted_views,
+       count(*) FILTER (WHERE converted) / count(*) AS rate
+FROM flagged WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+CONVERSION_RATE_BY_DEVICE_SQL = "WITH " + events("event_type", "customer_id", "product_id", "event_time", "device") + \
+    _VIEW_FLAGS.format(cond=pair_condition()) + """
+SELECT device, count(*) AS views, count(*) FILTER (WHERE converted) AS converted_views,
+       count(*) FILTER (WHERE converted) / count(*) AS rate
+FROM flagged GROUP BY device"""
+
+FUNNEL_DAILY_SQL = "WITH " + events("event_type", "customer_id", "product_id", "event_time") + f""",
+conv AS (SELECT DISTINCT o.event_id FROM ev v JOIN ev o ON {pair_condition()}
+         WHERE v.event_type = '{VIEW}' AND o.event_type = '{ORDER}')
+SELECT {utc_day()} AS day,
+       count(*) FILTER (WHERE event_type = '{VIEW}') AS views,
+       count(*) FILTER (WHERE event_type = '{ORDER}') AS orders,
+       count(*) FILTER (WHERE event_type = 'PAYMENT_COMPLETED') AS payments,
+       count(*) FILTER (WHERE event_type = 'ORDER_SHIPPED') AS shipments,
+       count(*) FILTER (WHERE event_id IN (SELECT event_id FROM conv)) AS converted_orders
+FROM ev WHERE event_time IS NOT NULL
+  AND event_type IN ('{VIEW}', '{ORDER}', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')
+GROUP BY 1"""
+
+VIEW_TO_ORDER_GAPS_SQL = "WITH " + events("event_type", "customer_id", "product_id", "event_time") + f""",
+gaps AS (
+  SELECT o.event_id, epoch_us(o.event_time) - max(epoch_us(v.event_time)) AS gap_us
+  FROM ev o JOIN ev v ON v.customer_id = o.customer_id AND v.product_id = o.product_id
+                      AND v.event_time <= o.event_time
+  WHERE o.event_type = '{ORDER}' AND v.event_type = '{VIEW}'
+  GROUP BY o.event_id, o.event_time)
+SELECT CAST(floor(gap_us / 5000000) * 5 AS BIGINT) AS bucket_start_s, count(*) AS orders FROM gaps GROUP BY 1"""

@@ -23,6 +23,7 @@ from orderflow.operators.envelope import parse_envelope as parse
 from orderflow.operators.envelope import stamp_processing_time as stamp
 from orderflow.operators.events import first_delivery
 from orderflow.operators.routing import route, select_poison as poison_rows
+from orderflow.plans.sql_base import ENVELOPE, norm_id
 from orderflow.schemas import ORDER, PAYMENT, POISON, ROUTES, SHIPMENT, VIEW
 from orderflow.session import new_work_dir
 from orderflow.sources import topics
@@ -179,3 +180,44 @@ def publish_events(spark: SparkSession, sf_dir: str, destination: str | None = N
     append_topic_batch(observed, target, columns=("event_id", "key", "value"))
     log.info("published %d events to %s", seen.get["published"], target)
     return spark.read.parquet(target).select("event_id", "key", "value")
+
+
+# Reference SQL (DuckDB) for the jobs above; tables are views under their names.
+
+PARSE_ENVELOPE_SQL = f"""WITH {ENVELOPE}
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
+       event_type, customer_id, product_id, event_time FROM env"""
+
+
+def _route_sql(event_type: str) -> str:
+    return f"""WITH {ENVELOPE}
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
+       event_type, customer_id, product_id, event_time FROM env WHERE event_type = '{event_type}'"""
+
+
+ROUTE_ORDERS_SQL = _route_sql(ORDER)
+ROUTE_PAYMENTS_SQL = _route_sql(PAYMENT)
+ROUTE_SHIPMENTS_SQL = _route_sql(SHIPMENT)
+ROUTE_VIEWS_SQL = _route_sql(VIEW)
+
+SELECT_POISON_SQL = f"""WITH {ENVELOPE}
+SELECT key, value, 'events-dlq' AS topic, "partition", "offset", "timestamp", timestampType,
+       event_type, customer_id, product_id, event_time FROM env WHERE event_type = '{POISON}'"""
+
+POISON_COUNT_SQL = f"""WITH {ENVELOPE}
+SELECT count(*) FILTER (WHERE event_type = '{POISON}') AS poison_records FROM env"""
+
+JOIN_INPUTS_SQL = f"""WITH {ENVELOPE}
+SELECT CASE WHEN event_type = '{VIEW}' THEN 'view' ELSE 'order' END AS side,
+       customer_id, product_id, event_time FROM env WHERE event_type IN ('{VIEW}', '{ORDER}')"""
+
+LOCATE_CUSTOMER_SQL = f"""WITH {ENVELOPE}
+SELECT "partition", "offset", CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS partition_offset
+FROM env WHERE customer_id IS NOT NULL AND {norm_id('customer_id')} = {norm_id("' cust-0000000007'")}"""
+
+TOPIC_DUMP_SQL = """SELECT "partition", "offset", CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR)
+       AS partition_offset, decode(key) AS key_text, decode(value) AS body FROM event_records"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """SELECT "partition", min("offset") AS start_offset, max("offset") + 1 AS end_offset,
+       max("offset") + 1 - min("offset") AS offset_span, count(DISTINCT "offset") AS record_count
+FROM event_records GROUP BY "partition\""""
