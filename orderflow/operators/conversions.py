@@ -192,18 +192,21 @@ def stream_conversions(envelope: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     views = (base.where(F.col("event_type") == VIEW)
              .select(F.col("customer_id").alias("v_customer_id"), F.col("product_id").alias("v_product_id"),
                      F.col("event_time").alias("v_event_time"))
-             .withWatermark("v_event_time", watermark)
-             .withColumn("v_bucket", bucket_of(F.col("v_event_time"), size)))
+             .withColumn("v_bucket", bucket_of(F.col("v_event_time"), size))
+             .withWatermark("v_event_time", watermark))
+    ob = bucket_of(F.col("o_event_time"), size)
     orders = (base.where(F.col("event_type") == ORDER)
-              .select("customer_id", "product_id", "event_time")
-              .withWatermark("event_time", watermark))
-    ob = bucket_of(F.col("event_time"), size)
-    orders = orders.withColumn("o_bucket", F.explode(F.sequence(ob - F.lit(span), ob)))
-    cond = ((F.col("v_customer_id") == F.col("customer_id")) & (F.col("v_product_id") == F.col("product_id"))
+              .select(F.col("customer_id").alias("o_customer_id"), F.col("product_id").alias("o_product_id"),
+                      F.col("event_time").alias("o_event_time"))
+              .withColumn("o_bucket", F.explode(F.sequence(ob - F.lit(span), ob)))
+              .withWatermark("o_event_time", watermark))
+    cond = ((F.col("v_customer_id") == F.col("o_customer_id")) & (F.col("v_product_id") == F.col("o_product_id"))
             & (F.col("v_bucket") == F.col("o_bucket"))
-            & (F.col("event_time") >= F.col("v_event_time"))
-            & (F.col("event_time") <= F.col("v_event_time") + interval_of(window_s)))
-    return views.join(orders, cond, "inner").select("customer_id", "product_id", "event_time")
+            & (F.col("o_event_time") >= F.col("v_event_time"))
+            & (F.col("o_event_time") <= F.col("v_event_time") + interval_of(window_s)))
+    return views.join(orders, cond, "inner").select(
+        F.col("o_customer_id").alias("customer_id"), F.col("o_product_id").alias("product_id"),
+        F.col("o_event_time").alias("event_time"))
 
 
 def encode_conversions(conv: DataFrame) -> DataFrame:
