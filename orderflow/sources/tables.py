@@ -28,7 +28,22 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_scan(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A table held in one file with one row group is read by a single task, and
+    every JSON value would then be parsed by one core. Such a scan is
+    hash-partitioned on the record position (deterministic, so a retried task
+    sees the same rows). A large table already yields many splits and is
+    returned unchanged, without a shuffle.
+    """
+    target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target, "partition", "offset")
+
+
 def load_records(spark: SparkSession, folder: str, name: str = EVENT_RECORDS) -> DataFrame:
     """The raw records of a topic table, with the declared record schema."""
     prepare_session(spark)
-    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name))
+    return spread_small_scan(spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name)))
