@@ -6,11 +6,15 @@ by exact, case-sensitive name; a missing or JSON-null field is null, a string
 gives its exact text, a number, object or array gives its JSON text. When a
 name occurs twice in one object, the first occurrence counts.
 
-Each value is parsed once per row with ``json_tuple`` for all requested
-fields. ``json_tuple`` keeps the last of two equal names, so a field whose
-quoted name occurs twice in the text is re-read with ``get_json_object``, which
-keeps the first; the check is a byte search, far cheaper than a second parse,
-and the re-read runs only on the rare rows that need it.
+Each value is parsed by ``json_tuple`` for all requested fields at once.
+``json_tuple`` keeps the last of two equal names, so one more pass over the
+value (``json_object_keys``) flags objects that repeat any name; only on those
+rare rows is a field re-read with ``get_json_object``, which keeps the first.
+Detecting repeats once per row costs the same for four fields or twenty, and is
+cheaper than searching the text for every field name: Spark's string search
+works in character positions and walks the UTF-8 text on each call. The flag is
+computed below the ``json_tuple`` generator, so a filter on a decoded field
+that Spark places above the generator reads the flag instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -34,10 +38,10 @@ def value_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-def _repeated_name(text: Column, name: str) -> Column:
-    quoted = F.lit(f'"{name}"')
-    first = F.position(quoted, text)
-    return (first > 0) & (F.position(quoted, text, first + 1) > 0)
+def repeated_names(text: Column) -> Column:
+    """True when the text is a JSON object that holds some name more than once."""
+    keys = F.json_object_keys(text)
+    return F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
 
 
 def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
@@ -46,11 +50,11 @@ def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
     fields = list(fields)
     names = list(names) if names is not None else fields
     tmp = [f"__json_{i}" for i in range(len(fields))]
-    parsed = df.select("*", F.json_tuple(F.col(text), *fields).alias(*tmp))
     text_col = F.col(text)
+    flagged = df.select("*", repeated_names(text_col).alias("__repeats"))
+    parsed = flagged.select("*", F.json_tuple(text_col, *fields).alias(*tmp))
     exprs = [
-        F.when(_repeated_name(text_col, f), F.get_json_object(text_col, f"$.{f}"))
-        .otherwise(F.col(t)).alias(n)
+        F.when(F.col("__repeats"), F.get_json_object(text_col, f"$.{f}")).otherwise(F.col(t)).alias(n)
         for f, t, n in zip(fields, tmp, names)
     ]
     keep = [c for c in df.columns if c not in names]
