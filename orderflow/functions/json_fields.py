@@ -6,15 +6,13 @@ by exact, case-sensitive name; a missing or JSON-null field is null, a string
 gives its exact text, a number, object or array gives its JSON text. When a
 name occurs twice in one object, the first occurrence counts.
 
-Each value is parsed by ``json_tuple`` for all requested fields at once.
-``json_tuple`` keeps the last of two equal names, so one more pass over the
-value (``json_object_keys``) flags objects that repeat any name; only on those
-rare rows is a field re-read with ``get_json_object``, which keeps the first.
-Detecting repeats once per row costs the same for four fields or twenty, and is
-cheaper than searching the text for every field name: Spark's string search
-works in character positions and walks the UTF-8 text on each call. The flag is
-computed below the ``json_tuple`` generator, so a filter on a decoded field
-that Spark places above the generator reads the flag instead of recomputing it.
+Each value is parsed once into a map of its top-level names (``from_json``
+with a ``map<string,string>`` schema). The map keeps every entry in document
+order, repeated names included, and a lookup returns the first entry of a
+name, so the first occurrence counts without a second parse. Values that are
+not JSON objects give a null map. Within one projection Spark evaluates the
+shared parse once for all fields; a filter pushed below it parses each value
+once more only for the rows that pass.
 """
 
 from __future__ import annotations
@@ -38,10 +36,12 @@ def value_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-def repeated_names(text: Column) -> Column:
-    """True when the text is a JSON object that holds some name more than once."""
-    keys = F.json_object_keys(text)
-    return F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
+FIELD_MAP = "map<string,string>"
+
+
+def field_map(text: Column) -> Column:
+    """The top-level names and values of a JSON object (values as JSON text); null otherwise."""
+    return F.from_json(text, FIELD_MAP)
 
 
 def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
@@ -49,16 +49,9 @@ def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
     """Add one string column per JSON field of the text column ``text``."""
     fields = list(fields)
     names = list(names) if names is not None else fields
-    tmp = [f"__json_{i}" for i in range(len(fields))]
-    text_col = F.col(text)
-    flagged = df.select("*", repeated_names(text_col).alias("__repeats"))
-    parsed = flagged.select("*", F.json_tuple(text_col, *fields).alias(*tmp))
-    exprs = [
-        F.when(F.col("__repeats"), F.get_json_object(text_col, f"$.{f}")).otherwise(F.col(t)).alias(n)
-        for f, t, n in zip(fields, tmp, names)
-    ]
+    parsed = field_map(F.col(text))
     keep = [c for c in df.columns if c not in names]
-    return parsed.select(*keep, *exprs)
+    return df.select(*keep, *[parsed.getItem(f).alias(n) for f, n in zip(fields, names)])
 
 
 def typed_field(name: str, raw: Column) -> Column:

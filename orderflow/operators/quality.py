@@ -7,10 +7,10 @@ is one scan, one parse and one (map-side combined) shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.json_fields import decode_fields, value_text
+from orderflow.functions.json_fields import decode_fields, field_map, value_text
 from orderflow.operators.envelope import parse_envelope
 from orderflow.operators.events import first_delivery
 from orderflow.operators.routing import OUTCOMES, outcome
@@ -53,7 +53,7 @@ def late_event_report(records: DataFrame, delay_s: float = 5.0) -> DataFrame:
 def quarantine_reason():
     """The first reason a parsed record cannot be processed, or null."""
     text = value_text("value")
-    is_object = F.json_object_keys(text).isNotNull()
+    is_object = field_map(text).isNotNull()
     return (F.when(F.col("value").isNull(), "null_value")
             .when(~F.coalesce(F.is_valid_utf8(text), F.lit(False)) | ~F.coalesce(is_object, F.lit(False)),
                   "not_json_object")
@@ -90,32 +90,27 @@ def topic_conservation_check(records: DataFrame) -> DataFrame:
             .select("outcome", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")))
 
 
-# JSON value kind from the first character of the value text.
-KIND_BY_FIRST_CHAR = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-AFTER_KEY = r'^"(?:[^"\\]|\\.)*"\s*:\s*(.)'
+def value_kind(value: Column) -> Column:
+    """string, number, boolean, null, object or array, from a JSON value held as a variant."""
+    schema = F.schema_of_variant(value)
+    return (F.when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean")
+            .when(schema == "VOID", "null").when(schema.startswith("OBJECT"), "object")
+            .when(schema.startswith("ARRAY"), "array").otherwise("number"))
 
 
 def schema_drift_report(records: DataFrame) -> DataFrame:
     """Per event type, top-level field name and value kind: the number of records.
 
-    Field names come from ``json_object_keys`` (a repeated name counts once).
-    The kind of a field's first value is read from the first character after
-    its name in the text.
+    Each value is parsed once into a map of names to variant values, which keeps
+    repeated names in document order; only the first entry of a name counts.
+    The event type is read from the same map by the envelope rules.
     """
-    env = parse_envelope(records.select("value"))
-    text = value_text("value")
-    keyed = env.select("event_type", text.alias("__text"),
-                       F.array_distinct(F.json_object_keys(text)).alias("__keys"))
-    keyed = keyed.where(F.col("__keys").isNotNull())
-    fields = keyed.select("event_type", "__text", F.explode("__keys").alias("field"))
-    # The field name as it is written in JSON: quoted and escaped.
-    quoted = F.regexp_extract(F.to_json(F.array(F.col("field"))), r"^\[(.*)\]$", 1)
-    start = F.position(quoted, F.col("__text"))
-    first_char = F.regexp_extract(F.substr(F.col("__text"), start, F.length("__text")), AFTER_KEY, 1)
-    kind = F.lit("number")
-    for ch, name in KIND_BY_FIRST_CHAR.items():
-        kind = F.when(first_char == ch, F.lit(name)).otherwise(kind)
-    return (fields.select("event_type", "field", kind.alias("kind"))
+    fields = F.from_json(value_text("value"), "map<string,variant>")
+    objects = (records.select(fields.alias("__m")).where(F.col("__m").isNotNull())
+               .select(F.try_variant_get(F.col("__m").getItem("event_type"), "$", "string").alias("event_type"),
+                       F.map_keys("__m").alias("__names"), F.posexplode("__m").alias("__pos", "field", "__value")))
+    firsts = objects.where(F.array_position("__names", F.col("field")) == F.col("__pos") + 1)
+    return (firsts.select("event_type", "field", value_kind(F.col("__value")).alias("kind"))
             .groupBy("event_type", "field", "kind").agg(F.count(F.lit(1)).alias("records")))
 
 

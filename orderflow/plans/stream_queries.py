@@ -22,7 +22,8 @@ from orderflow.streaming.runner import await_all, progress_table, run_until_batc
 
 def _stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     prepare_session(spark)
-    return topics.read_topic_stream(spark, path, max_files_per_trigger)
+    return topics.read_topic_stream(spark, path, max_files_per_trigger,
+                                    min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _events_path(sf_dir: str) -> str:

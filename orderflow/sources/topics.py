@@ -41,20 +41,28 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Read a file-bound topic as an unbounded stream with the record schema.
 
     ``max_files_per_trigger`` caps each micro-batch at that many files; a file
     is the smallest unit the file source can hand to a batch.
+    ``min_partitions`` spreads each micro-batch over that many tasks by a hash
+    of the record position (as ``minPartitions`` does for a Kafka source), so a
+    batch read from few large files is not parsed by a few cores only.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    stream = reader.parquet(stream_glob(path))
+    if min_partitions:
+        stream = stream.repartition(int(min_partitions), "partition", "offset")
+    return stream
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str, starting: str | Mapping[int, int] = LATEST,
-                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+                         max_offsets_per_trigger: int | None = None,
+                         min_partitions: int | None = None) -> dict[str, str]:
     """Options of the ``kafka`` source for one topic.
 
     ``starting`` is ``earliest``, ``latest`` or a map from partition to the
@@ -69,6 +77,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str, starting: str | Map
         opts["startingOffsets"] = starting
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     opts["failOnDataLoss"] = "false"
     return opts
 
