@@ -95,3 +95,12 @@ SELECT "partition", count(*) AS records, count(event_time) AS timed_records, avg
 DLQ_DAILY_SUMMARY_SQL = f"""WITH {ENVELOPE}
 SELECT {utc_day()} AS day, count(*) AS dead_letters, count(DISTINCT customer_id) AS customers
 FROM env WHERE event_type = 'POISON_RECORD_CREATED' GROUP BY 1"""
+
+MALFORMED_RECORD_QUARANTINE_SQL = f"""WITH {ENVELOPE},
+r AS (SELECT "partition", "offset", CASE
+        WHEN value IS NULL THEN 'null_value'
+        WHEN j IS NULL THEN 'not_json_object'
+        WHEN event_type IS NULL THEN 'missing_event_type'
+        WHEN event_type NOT IN {_KNOWN} THEN 'unknown_event_type'
+        WHEN event_time IS NULL THEN 'bad_event_time' END AS reason, decode(value) AS raw_value FROM env)
+SELECT * FROM r WHERE reason IS NOT NULL"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope
+from orderflow.plans.sql_base import events
 from orderflow.schemas import BUSINESS_TYPES, DLQ_TOPIC, ORDER, ROUTES
 from orderflow.session import new_work_dir, prepare_session
 from orderflow.sources import sinks, topics
@@ -268,3 +269,15 @@ def events_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = _complete_run(spark, agg, "events_per_minute")
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "event_type", "records")
+
+
+# Reference SQL (DuckDB) for the jobs above whose final tables are fixed.
+ORDER_STATUS_UPSERT_SQL = "WITH " + events("event_type", "order_id", "status", "event_time") + """
+SELECT order_id,
+       CASE WHEN bool_or(event_type = 'ORDER_SHIPPED') THEN 'SHIPPED'
+            WHEN bool_or(event_type = 'PAYMENT_COMPLETED' AND status = 'SUCCESS') THEN 'PAID'
+            WHEN bool_or(event_type = 'PAYMENT_COMPLETED' AND status = 'FAILED') THEN 'PAYMENT_FAILED'
+            WHEN bool_or(event_type = 'PAYMENT_COMPLETED') THEN 'PAYMENT_PENDING' ELSE 'CREATED' END AS status,
+       bool_or(event_type = 'ORDER_CREATED') AS order_seen, max(event_time) AS last_event_time
+FROM ev WHERE order_id IS NOT NULL AND event_type IN ('ORDER_CREATED', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')
+GROUP BY order_id"""
