@@ -10,6 +10,8 @@ scalar aggregate; no node or edge list passes through the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,16 @@ from orderflow.operators.envelope import with_fields
 from orderflow.schemas import VIEW
 from orderflow.session import checkpoint_root
 
-BROADCAST_MAX_NODES = 2_000_000
+ROWS_PER_PARTITION = 250_000
+
 
+def partitions_for(spark, rows: int) -> int:
+    """Partitions for a loop over ``rows`` rows: enough to spread them, no more than the cores.
 
-def _node_side(state: DataFrame, nodes: int) -> DataFrame:
-    """Broadcast the per-node state when the node count (already counted) is bounded."""
-    return F.broadcast(state) if nodes <= BROADCAST_MAX_NODES else state
+    At least two, so that the layout stays a hash partitioning on the key,
+    which later joins on that key reuse instead of shuffling again.
+    """
+    return max(2, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
@@ -35,24 +41,36 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
     sum of b's edge weights. Every node has an edge, so no rank leaks and the
     ranks sum to 1. Iteration stops when the L1 change of the ranks falls below
     ``tol``; the remaining error is then at most ``tol * d / (1 - d)``.
+
+    The edge table is persisted hash-partitioned by source node and each new
+    rank vector comes out of its aggregation partitioned the same way, so an
+    iteration costs one shuffle (the contributions, by target node) and no
+    broadcast. The partition count follows the edge count.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     edges = edges.checkpoint()
     both = (edges.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"), "weight")
             .unionByName(edges.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"), "weight")))
-    out_weight = both.groupBy("src").agg(F.sum("weight").alias("total"))
-    directed = (both.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
-                .checkpoint().persist())
-    nodes_df = out_weight.select(F.col("src").alias("node"))
-    n = nodes_df.count()
+    out_weight = both.groupBy("src").agg(F.sum("weight").alias("total")).checkpoint()
+    stats = out_weight.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("w")).first()
+    n = stats["n"]
     if n == 0:
         return spark.createDataFrame([], "product_id string, rank double")
-    ranks = nodes_df.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    parts = partitions_for(spark, 2 * edges.count())
+    directed = (both.join(out_weight, "src")
+                .select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
+                .repartition(parts, "src").persist())
+    # Start from the undamped stationary distribution of the walk (weighted
+    # degree over total weight): closer to the fixed point than 1/N.
+    ranks = (out_weight.select(F.col("src").alias("node"), (F.col("total") / F.lit(float(stats["w"]))).alias("rank"))
+             .repartition(parts, "node").checkpoint())
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        contrib = (directed.join(_node_side(ranks.withColumnRenamed("node", "src"), n), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("s")))
+        contrib = (directed.join(ranks.withColumnRenamed("node", "src"), "src")
+                   .select(F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("c"))
+                   .repartition(parts, "node")
+                   .groupBy("node").agg(F.sum("c").alias("s")))
         new = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank"))
         if i % check_every == 0 or i == max_iter:
             new = new.checkpoint()
