@@ -90,29 +90,28 @@ def co_view_product_rank(records: DataFrame) -> DataFrame:
     return weighted_pagerank(co_view_weights(records))
 
 
-def connected_components(links: DataFrame, max_iter: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
     """Components of a bipartite node-hub graph: each node's smallest node in its component.
 
     ``links`` holds ``(node, hub)`` pairs; nodes sharing a hub are linked. Labels
     start as the node itself and alternate: a hub takes the smallest label of
-    its nodes, a node the smallest label of its hubs. It stops when no label
-    changes; the number of rounds is bounded by the component diameter.
+    its nodes, a node the smallest label of its hubs. Each round is written
+    once (a checkpoint, which also cuts the lineage) with a flag for labels that
+    moved; it stops when none moved, after at most the component diameter.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     links = links.distinct().checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         hub_label = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("label"))
-        node_label = (links.join(hub_label, "hub").groupBy("node").agg(F.min("label").alias("label")))
-        new = (labels.join(node_label.withColumnRenamed("label", "candidate"), "node", "left")
-               .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label")))
-        if i % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+        candidate = links.join(hub_label, "hub").groupBy("node").agg(F.min("label").alias("candidate"))
+        new = (labels.join(candidate, "node", "left")
+               .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"),
+                       F.coalesce(F.col("candidate") < F.col("label"), F.lit(False)).alias("moved"))
+               .checkpoint())
+        labels = new.select("node", "label")
+        if new.where("moved").isEmpty():
             break
     return labels
 
