@@ -4,11 +4,12 @@ A record is an event when its value is a JSON object with a non-null
 ``event_id``. Copies share the ``event_id``; the copy delivered first (earliest
 append timestamp, then lowest partition, then offset) stands for the event.
 
-The choice is one hash-partitioned aggregation on ``event_id``: the minimum of
-a struct whose leading fields are the delivery order. Event ids are random
-UUIDs, so the shuffle is evenly spread however skewed customers or products are.
-Callers decode only the fields they need before this step, so the shuffle
-carries a few short columns rather than the raw value bytes.
+The choice is a window on ``event_id`` ordered by delivery: one hash shuffle on
+the id and one sort, with no map-side sort (copies are rare, so combining them
+before the shuffle would save little). Event ids are random UUIDs, so the
+shuffle is evenly spread however skewed customers or products are. Callers
+decode only the fields they need before this step, so the shuffle carries a few
+short columns rather than the raw value bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderflow.functions.json_fields import decode_fields
 
@@ -25,15 +27,12 @@ DELIVERY_ORDER = ("timestamp", "partition", "offset")
 
 def first_delivery(decoded: DataFrame, copies: bool = False) -> DataFrame:
     """Keep the first delivered copy of each non-null ``event_id``."""
-    rest = [c for c in decoded.columns if c != "event_id" and c not in DELIVERY_ORDER]
-    packed = F.struct(*[F.col(c) for c in DELIVERY_ORDER], *[F.col(c) for c in rest])
-    aggs = [F.min(packed).alias("first")]
+    by_id = Window.partitionBy("event_id")
+    ordered = by_id.orderBy(*DELIVERY_ORDER)
+    ranked = decoded.where(F.col("event_id").isNotNull()).withColumn("__n", F.row_number().over(ordered))
     if copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = (decoded.where(F.col("event_id").isNotNull())
-           .groupBy("event_id").agg(*aggs)
-           .select("event_id", "first.*", *(["copies"] if copies else [])))
-    return out
+        ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(by_id))
+    return ranked.where(F.col("__n") == 1).drop("__n")
 
 
 def distinct_events(records: DataFrame, fields: Iterable[str], keep_position: bool = False) -> DataFrame:

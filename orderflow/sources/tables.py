@@ -8,6 +8,7 @@ declared record schema; the reference tables with their stored schemas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.schemas import RECORD_SCHEMA
 from orderflow.session import prepare_session
@@ -34,13 +35,16 @@ def spread_small_scan(records: DataFrame, min_partitions: int | None = None) ->
     A table held in one file with one row group is read by a single task, and
     every JSON value would then be parsed by one core. Such a scan is
     hash-partitioned on the record position (deterministic, so a retried task
-    sees the same rows). A large table already yields many splits and is
+    sees the same rows). Its rows are re-emitted by a one-row generator, which
+    keeps Spark from pushing filters on parsed fields below the repartition
+    into the single scan task. A large table already yields many splits and is
     returned unchanged, without a shuffle.
     """
     target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= target:
         return records
-    return records.repartition(target, "partition", "offset")
+    spread = records.repartition(target, "partition", "offset")
+    return spread.select(F.inline(F.array(F.struct(*[F.col(c) for c in records.columns]))))
 
 
 def load_records(spark: SparkSession, folder: str, name: str = EVENT_RECORDS) -> DataFrame:
