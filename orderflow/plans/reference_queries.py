@@ -76,3 +76,22 @@ FROM o LEFT JOIN p ON p.pid = {norm_id('o.customer_id')}
        LEFT JOIN product_catalog c ON c.product_id = o.product_id
        LEFT JOIN sites s ON s.site_id = o.store_id
 WHERE o.event_type = 'ORDER_CREATED'"""
+
+ORPHAN_REFERENCE_REPORT_SQL = "WITH " + events("event_type", "customer_id", "product_id", "store_id",
+                                               "warehouse_id") + f""",
+e AS (SELECT * FROM ev WHERE event_type IN ('PRODUCT_VIEWED', 'ORDER_CREATED', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')),
+pc AS (SELECT DISTINCT {norm_id('customer_id')} AS id FROM customer_profiles),
+checks AS (
+  SELECT 'customer' AS reference, event_type, count(*) FILTER (WHERE customer_id IS NOT NULL
+         AND {norm_id('customer_id')} NOT IN (SELECT id FROM pc)) AS orphans FROM e GROUP BY event_type
+  UNION ALL
+  SELECT 'product', event_type, count(*) FILTER (WHERE product_id IS NOT NULL
+         AND product_id NOT IN (SELECT product_id FROM product_catalog)) FROM e GROUP BY event_type
+  UNION ALL
+  SELECT 'store', event_type, count(*) FILTER (WHERE store_id IS NOT NULL
+         AND store_id NOT IN (SELECT site_id FROM sites)) FROM e WHERE event_type = 'ORDER_CREATED' GROUP BY event_type
+  UNION ALL
+  SELECT 'warehouse', event_type, count(*) FILTER (WHERE warehouse_id IS NOT NULL
+         AND warehouse_id NOT IN (SELECT site_id FROM sites)) FROM e WHERE event_type = 'ORDER_SHIPPED'
+  GROUP BY event_type)
+SELECT * FROM checks"""

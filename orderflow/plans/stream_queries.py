@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope
-from orderflow.plans.sql_base import events
+from orderflow.plans.sql_base import ENVELOPE, events, pair_condition
 from orderflow.schemas import BUSINESS_TYPES, DLQ_TOPIC, ORDER, ROUTES
 from orderflow.session import new_work_dir, prepare_session
 from orderflow.sources import sinks, topics
@@ -281,3 +281,45 @@ SELECT order_id,
        bool_or(event_type = 'ORDER_CREATED') AS order_seen, max(event_time) AS last_event_time
 FROM ev WHERE order_id IS NOT NULL AND event_type IN ('ORDER_CREATED', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')
 GROUP BY order_id"""
+
+TOPIC_STREAM_SCAN_SQL = "SELECT * FROM event_records"
+
+TOPIC_STREAM_SINK_SQL = "SELECT key, value FROM event_records"
+
+ROUTE_EVENTS_JOB_SQL = f"""WITH {ENVELOPE}
+SELECT CASE event_type WHEN 'PRODUCT_VIEWED' THEN 'views' WHEN 'ORDER_CREATED' THEN 'orders'
+            WHEN 'PAYMENT_COMPLETED' THEN 'payments' ELSE 'shipments' END AS destination,
+       key, value, "partition" AS source_partition, "offset" AS source_offset
+FROM env WHERE event_type IN ('PRODUCT_VIEWED', 'ORDER_CREATED', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')"""
+
+STREAM_FANOUT_SQL = f"""WITH {ENVELOPE},
+routed AS (SELECT CASE event_type WHEN 'PRODUCT_VIEWED' THEN 'views' WHEN 'ORDER_CREATED' THEN 'orders'
+                  WHEN 'PAYMENT_COMPLETED' THEN 'payments' WHEN 'ORDER_SHIPPED' THEN 'shipments'
+                  WHEN 'POISON_RECORD_CREATED' THEN 'events-dlq' END AS destination FROM env),
+pairs AS (SELECT count(*) AS n FROM env v JOIN env o ON {pair_condition()}
+          WHERE v.event_type = 'PRODUCT_VIEWED' AND o.event_type = 'ORDER_CREATED'),
+names AS (SELECT unnest(['views', 'orders', 'payments', 'shipments', 'conversions', 'events-dlq']) AS destination)
+SELECT names.destination,
+       CASE WHEN names.destination = 'conversions' THEN (SELECT n FROM pairs)
+            ELSE (SELECT count(*) FROM routed r WHERE r.destination = names.destination) END AS records
+FROM names"""
+
+JDBC_SINK_SQL = f"""WITH {ENVELOPE}
+SELECT o.customer_id, o.product_id, o.event_time AS order_time, count(*) AS views
+FROM env v JOIN env o ON {pair_condition()}
+WHERE v.event_type = 'PRODUCT_VIEWED' AND o.event_type = 'ORDER_CREATED'
+GROUP BY 1, 2, 3"""
+
+EVENTS_PER_MINUTE_SQL = f"""WITH {ENVELOPE}
+SELECT date_trunc('minute', event_time) AS window_start, date_trunc('minute', event_time) + INTERVAL 1 MINUTE
+       AS window_end, event_type, count(*) AS records
+FROM env WHERE event_type IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+ACTIVE_CUSTOMERS_SLIDING_SQL = f"""WITH {ENVELOPE},
+r AS (SELECT customer_id, epoch_us(event_time) AS t FROM env
+      WHERE event_type IN ('PRODUCT_VIEWED', 'ORDER_CREATED', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')
+        AND customer_id IS NOT NULL AND event_time IS NOT NULL),
+w AS (SELECT customer_id, (t // 300000000) * 300000000 - k * 300000000 AS s FROM r, (SELECT unnest([0, 1]) AS k))
+SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 600000000) AS window_end,
+       count(DISTINCT customer_id) AS active_customers
+FROM w GROUP BY s"""

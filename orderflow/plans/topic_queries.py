@@ -23,8 +23,8 @@ from orderflow.operators.envelope import parse_envelope as parse
 from orderflow.operators.envelope import stamp_processing_time as stamp
 from orderflow.operators.events import first_delivery
 from orderflow.operators.routing import route, select_poison as poison_rows
-from orderflow.plans.sql_base import ENVELOPE, norm_id
-from orderflow.schemas import ORDER, PAYMENT, POISON, ROUTES, SHIPMENT, VIEW
+from orderflow.plans.sql_base import ENVELOPE, RECORDS, field, norm_id, typed
+from orderflow.schemas import ORDER, PAYLOAD_FIELDS, PAYMENT, POISON, ROUTES, SHIPMENT, VIEW
 from orderflow.session import new_work_dir
 from orderflow.sources import topics
 from orderflow.sources.sinks import append_topic_batch
@@ -221,3 +221,17 @@ TOPIC_DUMP_SQL = """SELECT "partition", "offset", CAST("partition" AS VARCHAR) |
 PARTITION_OFFSET_SUMMARY_SQL = """SELECT "partition", min("offset") AS start_offset, max("offset") + 1 AS end_offset,
        max("offset") + 1 - min("offset") AS offset_span, count(DISTINCT "offset") AS record_count
 FROM event_records GROUP BY "partition\""""
+
+DECODE_PAYLOADS_SQL = f"""WITH {RECORDS}
+SELECT "partition", "offset", {', '.join(f'{typed(f)} AS {f}' for f in PAYLOAD_FIELDS)} FROM rec"""
+
+SCAN_FROM_POSITION_SQL = "SELECT * FROM event_records"
+
+TOPIC_BATCH_SINK_SQL = "SELECT key, value FROM event_records"
+
+PUBLISH_EVENTS_SQL = f"""WITH {RECORDS},
+d AS (SELECT {field('event_id')} AS event_id, CAST(json_extract(j, '$.customer_id') AS VARCHAR) AS key,
+             decode(value) AS value,
+             row_number() OVER (PARTITION BY {field('event_id')} ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM rec WHERE {field('event_id')} IS NOT NULL)
+SELECT event_id, CASE WHEN key = 'null' THEN NULL ELSE key END AS key, value FROM d WHERE rn = 1"""
