@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import conversions as conv
-from orderflow.operators.envelope import parse_envelope
+from orderflow.operators.envelope import parse_envelope, with_fields
+from orderflow.operators.reference import enrich_orders
 from orderflow.plans.sql_base import ENVELOPE, events, pair_condition
 from orderflow.schemas import BUSINESS_TYPES, DLQ_TOPIC, ORDER, ROUTES
 from orderflow.session import new_work_dir, prepare_session
 from orderflow.sources import sinks, topics
-from orderflow.sources.tables import EVENT_RECORDS, table_path
+from orderflow.sources.tables import (CUSTOMER_PROFILES, EVENT_RECORDS, PRODUCT_CATALOG, SITES, load_table,
+                                      table_path)
 from orderflow.streaming import jdbc, jobs
 from orderflow.streaming.runner import await_all, progress_table, run_until_batches
 
@@ -323,3 +325,25 @@ w AS (SELECT customer_id, (t // 300000000) * 300000000 - k * 300000000 AS s FROM
 SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 600000000) AS window_end,
        count(DISTINCT customer_id) AS active_customers
 FROM w GROUP BY s"""
+
+
+def enrich_stream_static_run(spark: SparkSession, topic_path: str, folder: str, work: str) -> DataFrame:
+    """Orders of the event stream joined with static customer, product and site tables.
+
+    A stream-static join: each micro-batch of orders is joined with the latest
+    profile versions and the (size-checked, broadcast) catalog and site tables;
+    every order row is kept.
+    """
+    fields = ["event_type", "order_id", "customer_id", "product_id", "event_time", "amount", "store_id"]
+    orders = with_fields(_stream(spark, topic_path).select("value"), fields).where(F.col("event_type") == ORDER)
+    enriched = enrich_orders(orders, load_table(spark, folder, CUSTOMER_PROFILES),
+                             load_table(spark, folder, PRODUCT_CATALOG), load_table(spark, folder, SITES))
+    out = enriched.select("order_id", "customer_id", "product_id", "event_time", "amount", "store_id",
+                          "segment", "city", "category", "list_price", "region_name")
+    q = jobs._file_sink(out, f"{work}/enriched", f"{work}/checkpoint", "enrich_orders", None)
+    await_all([q])
+    return spark.read.parquet(f"{work}/enriched")
+
+
+def enrich_stream_static(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return enrich_stream_static_run(spark, _events_path(sf_dir), sf_dir, new_work_dir(spark, "enrich"))
