@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.json_fields import decode_fields
-from orderflow.schemas import ENVELOPE_FIELDS, PAYLOAD_FIELDS, RECORD_COLUMNS
+from orderflow.schemas import ENVELOPE_FIELDS, PAYLOAD_FIELDS
 
 
 def parse_envelope(records: DataFrame) -> DataFrame:
@@ -45,7 +45,3 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     """Every payload field of every event type, typed, with the record position."""
     decoded = decode_fields(records.select("partition", "offset", "value"), PAYLOAD_FIELDS)
     return decoded.select("partition", "offset", *PAYLOAD_FIELDS)
-
-
-def record_columns() -> list[str]:
-    return list(RECORD_COLUMNS)

@@ -22,9 +22,6 @@ from orderflow.schemas import ORDER, PAYMENT, ROUTES, SHIPMENT, TOTAL_TYPE
 from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch
 from orderflow.streaming import jdbc
 
-ROUTED_COLUMNS = ("key", "value", "partition", "offset")
-
-
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: str | None,
                mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode(mode).option("path", path)
