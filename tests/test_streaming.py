@@ -126,3 +126,16 @@ def test_fanout_counts_every_destination(spark):
            stream_queries.stream_fanout_run(spark, f"{folder}/*", new_work_dir(spark, "fan")).collect()}
     assert out == {"views": 1, "orders": 1, "payments": 1, "shipments": 1, "conversions": 1, "events-dlq": 1}
     assert os.path.basename(folder)
+
+
+def test_jdbc_merge_keeps_keys_that_differ_by_trailing_space(spark):
+    work = new_work_dir(spark, "jdbc_space")
+    url = jdbc.embedded_derby_url(work)
+    keys = ["customer_id", "product_id", "order_time"]
+    cols = ("customer_id", "product_id", "order_time", "views")
+    jdbc.ensure_tables(spark, url, "conv", jobs.CONVERSION_TABLE_TYPES, keys)
+    batch = spark.createDataFrame([("c", "p", 1), ("c ", "p", 1)], "customer_id string, product_id string, views long") \
+        .withColumn("order_time", F.to_timestamp(F.lit("2026-09-01 10:00:00")))
+    assert jdbc.merge_batch(batch, 0, url, "conv", keys, cols, jobs.CONVERSION_TABLE_TYPES, ("views",))
+    got = sorted(r.customer_id for r in jdbc.read_table(spark, url, "conv").collect())
+    assert got == ["c", "c "]
