@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderflow.operators import conversions as conv
+from orderflow.operators.envelope import with_fields
 from orderflow.operators.events import distinct_events
 from orderflow.operators.sequences import latest_marker, previous_value
 from orderflow.schemas import BUSINESS_TYPES, ORDER, PAYMENT, SHIPMENT, TOTAL_TYPE, VIEW
@@ -269,7 +270,6 @@ def order_lifecycle_join(records: DataFrame) -> DataFrame:
     """(order, payment, shipment) triples sharing ``order_id`` with order <= payment <= shipment."""
     fields = ["event_type", "event_time", "order_id", "customer_id", "product_id", "amount",
               "payment_method", "status", "carrier", "warehouse_id"]
-    from orderflow.operators.envelope import with_fields
     rows = with_fields(records.select("value"), fields).drop("value")
     rows = rows.where(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
     orders = _of_type(rows, ORDER).select("order_id", "customer_id", "product_id", "amount",
@@ -282,3 +282,40 @@ def order_lifecycle_join(records: DataFrame) -> DataFrame:
     ops = op.join(ships, "order_id").where(F.col("shipment_time") >= F.col("payment_time"))
     return ops.select("order_id", "customer_id", "product_id", "amount", "order_time", "payment_time",
                       "payment_method", "status", "shipment_time", "carrier", "warehouse_id")
+
+
+def stream_order_lifecycle(records: DataFrame, watermark: str = "5 minutes",
+                           payment_within: str = "10 minutes", shipment_within: str = "24 hours") -> DataFrame:
+    """The order lifecycle on a stream: two chained watermarked interval joins on ``order_id``.
+
+    A payment joins an order it follows within ``payment_within``; a shipment
+    joins that pair if it follows the payment within ``shipment_within`` (equal
+    times match). The bounds let Spark expire buffered orders and payments.
+    A chained join input may carry one event-time column, so after the first
+    join the order time travels as plain microseconds and the payment time
+    stays the event time.
+    """
+    fields = ["event_type", "event_time", "order_id", "customer_id", "product_id", "amount",
+              "payment_method", "status", "carrier", "warehouse_id"]
+    rows = with_fields(records.select("value"), fields)
+    rows = rows.where(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
+    orders = (_of_type(rows, ORDER).select("order_id", "customer_id", "product_id", "amount",
+                                           F.col("event_time").alias("order_time"))
+              .withWatermark("order_time", watermark))
+    pays = (_of_type(rows, PAYMENT).select(F.col("order_id").alias("p_order_id"),
+                                           F.col("event_time").alias("payment_time"), "payment_method", "status")
+            .withWatermark("payment_time", watermark))
+    ships = (_of_type(rows, SHIPMENT).select(F.col("order_id").alias("s_order_id"),
+                                             F.col("event_time").alias("shipment_time"), "carrier", "warehouse_id")
+             .withWatermark("shipment_time", watermark))
+    paid = orders.join(pays, (F.col("order_id") == F.col("p_order_id"))
+                       & (F.col("payment_time") >= F.col("order_time"))
+                       & (F.col("payment_time") <= F.col("order_time") + F.expr(f"INTERVAL {payment_within}")))
+    paid = paid.select("order_id", "customer_id", "product_id", "amount",
+                       F.unix_micros("order_time").alias("order_time_us"), "payment_time", "payment_method", "status")
+    shipped = paid.join(ships, (F.col("order_id") == F.col("s_order_id"))
+                        & (F.col("shipment_time") >= F.col("payment_time"))
+                        & (F.col("shipment_time") <= F.col("payment_time") + F.expr(f"INTERVAL {shipment_within}")))
+    return shipped.select("order_id", "customer_id", "product_id", "amount",
+                          F.timestamp_micros("order_time_us").alias("order_time"), "payment_time", "payment_method",
+                          "status", "shipment_time", "carrier", "warehouse_id")

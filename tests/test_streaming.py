@@ -139,3 +139,16 @@ def test_jdbc_merge_keeps_keys_that_differ_by_trailing_space(spark):
     assert jdbc.merge_batch(batch, 0, url, "conv", keys, cols, jobs.CONVERSION_TABLE_TYPES, ("views",))
     got = sorted(r.customer_id for r in jdbc.read_table(spark, url, "conv").collect())
     assert got == ["c", "c "]
+
+
+def test_stream_lifecycle_equals_batch_within_bounds(spark, data_dir):
+    from orderflow.operators.commerce import order_lifecycle_join, stream_order_lifecycle
+    path = f"{data_dir}/sf0.001/event_records.parquet"
+    work = new_work_dir(spark, "lifecycle")
+    stream = stream_order_lifecycle(read_topic_stream(spark, path), payment_within="30 days",
+                                    shipment_within="30 days")
+    q = jobs._file_sink(stream, f"{work}/out", f"{work}/ck", None, None)
+    await_all([q])
+    got = sorted(map(tuple, spark.read.parquet(f"{work}/out").collect()))
+    want = sorted(map(tuple, order_lifecycle_join(spark.read.parquet(path)).collect()))
+    assert got == want and len(got) > 0
