@@ -45,11 +45,13 @@ def latest_marker(rows: DataFrame, keys: Sequence[str], time_col: str, marker: C
     itself counts. Rows with a null time get null.
     """
     order = [F.col(time_col)] + [F.col(c) for c in tie]
-    r = _bucketed(rows.withColumn("__m", marker), time_col, bucket_s)
+    base = _bucketed(rows.withColumn("__m", marker), time_col, bucket_s)
     within = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("__in", F.last(F.col("__m"), ignorenulls=True).over(within))
+    r = base.withColumn("__in", F.last(F.col("__m"), ignorenulls=True).over(within))
+    # The summary is taken from the rows before the window, so both branches
+    # share one shuffle on (key, bucket) and the window runs once.
     last_in_bucket = F.max(F.when(F.col("__m").isNotNull(), F.struct(*order, F.col("__m").alias("__v"))))
-    summary = r.groupBy(*keys, "__b").agg(last_in_bucket.alias("__s")).withColumn("__s", F.col("__s.__v"))
+    summary = base.groupBy(*keys, "__b").agg(last_in_bucket.alias("__s")).withColumn("__s", F.col("__s.__v"))
     summary = _prior_buckets(summary, keys, "__s", "__prior")
     joined = r.join(summary, [*keys, "__b"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__in"), F.col("__prior"))).drop("__m", "__in", "__prior", "__b")
@@ -63,11 +65,12 @@ def previous_value(rows: DataFrame, keys: Sequence[str], time_col: str, value: s
     by the caller.
     """
     order = [F.col(time_col)] + [F.col(c) for c in tie]
-    r = _bucketed(rows, time_col, bucket_s)
+    base = _bucketed(rows, time_col, bucket_s)
     within = Window.partitionBy(*keys, "__b").orderBy(*order)
-    r = r.withColumn("__lag", F.lag(F.struct(F.col(value).alias("__v"))).over(within))
+    r = base.withColumn("__lag", F.lag(F.struct(F.col(value).alias("__v"))).over(within))
     last_row = F.max(F.struct(*order, F.col(value).alias("__v")))
-    summary = r.groupBy(*keys, "__b").agg(last_row.alias("__s")).withColumn("__s", F.struct(F.col("__s.__v").alias("__v")))
+    summary = (base.groupBy(*keys, "__b").agg(last_row.alias("__s"))
+               .withColumn("__s", F.struct(F.col("__s.__v").alias("__v"))))
     summary = _prior_buckets(summary, keys, "__s", "__prior")
     joined = r.join(summary, [*keys, "__b"], "left")
     prev = F.when(F.col("__lag").isNotNull(), F.col("__lag.__v")).otherwise(F.col("__prior.__v"))
