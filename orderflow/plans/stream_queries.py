@@ -242,12 +242,19 @@ def _complete_run(spark: SparkSession, aggregate: DataFrame, name: str) -> DataF
 
 
 def active_customers_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct active customers per 10-minute window sliding every 5 minutes (streaming aggregate)."""
+    """Distinct active customers per 10-minute window sliding every 5 minutes (streaming aggregate).
+
+    Each row is placed in its two windows and de-duplicated on (window,
+    customer) in streaming state, which is spread over tasks by that pair;
+    the per-window aggregate then only counts. No window's customer set is
+    gathered into one state row.
+    """
     env = parse_envelope(_stream(spark, _events_path(sf_dir)).select("value"))
     rows = env.where(F.col("event_type").isin(*BUSINESS_TYPES) & F.col("customer_id").isNotNull()
                      & F.col("event_time").isNotNull())
-    agg = rows.groupBy(F.window("event_time", "10 minutes", "5 minutes").alias("w")).agg(
-        F.size(F.collect_set("customer_id")).cast("long").alias("active_customers"))
+    firsts = (rows.select(F.window("event_time", "10 minutes", "5 minutes").alias("w"), "customer_id")
+              .dropDuplicates(["w", "customer_id"]))
+    agg = firsts.groupBy("w").agg(F.count(F.lit(1)).alias("active_customers"))
     out = _complete_run(spark, agg, "active_customers")
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_customers")
 
