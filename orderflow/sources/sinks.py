@@ -34,7 +34,8 @@ def start_topic_stream(df: DataFrame, destination: str, checkpoint: str, query_n
     Only key and value are written by default. With ``keep_partition`` the
     record's ``partition`` column is written too, which a Kafka sink honours.
     ``trigger`` is ``None``/``available_now`` (process what is there, then
-    stop), ``once`` or a processing-time interval such as ``5 seconds``.
+    stop), ``once`` or a processing-time interval such as ``5 seconds``
+    (``0 seconds`` runs micro-batches back to back, for a long-running query).
     """
     cols = list(columns) + (["partition"] if keep_partition and "partition" not in columns else [])
     writer = df.select(*cols).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
