@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import quality, simhash
+from orderflow.llm import packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,29 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the near-duplicate group it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), "doc_id")
     return found.select(F.col("id").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of the pattern spans, and all spans."""
+    found = _table(spark, folder, "documents").select("doc_id", secrets.find_secrets("text").alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("found", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", *map(count, secrets.KINDS),
+                        F.sha2(_joined(by_pattern), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token pieces placed in sequences of at most 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), "doc_id", tokenizer_file()).withColumnRenamed("id", "doc_id")
