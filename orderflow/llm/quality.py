@@ -155,10 +155,10 @@ def fit_kinds(rows: DataFrame, regular_share: float = 0.75, steps: int = 5) -> D
 
 
 def assess(docs: DataFrame, carry: list[str], text: str = "text", outlier_p: float = 1e-6,
-           min_rows: int = 100) -> DataFrame:
-    """``carry`` columns of every document, and ``quality``: its counts and verdict.
+           min_rows: int = 100, result: str = "quality") -> DataFrame:
+    """``carry`` columns of every document, and ``result``: its counts and verdict.
 
-    ``docs`` has ``text``, ``lang`` and ``source``. ``quality`` is a struct of the
+    ``docs`` has ``text``, ``lang`` and ``source``. ``result`` is a struct of the
     ``COUNTS``, ``base_failed`` (under 50 words, or over half of them repeated),
     ``distance`` and ``kept``; it replaces a carried column of that name. A
     document is an outlier if a regular one of its kind lies as far off with a
@@ -183,5 +183,5 @@ def assess(docs: DataFrame, carry: list[str], text: str = "text", outlier_p: flo
     placed = rows.join(kinds, same_kind, "left").withColumn("distance", _distance())
     usual = F.coalesce(F.col("distance") <= chi2_quantile(1 - outlier_p, len(FEATURES)), F.lit(True))
     verdict = F.struct(*COUNTS, "base_failed", "distance", (~F.col("base_failed") & usual).alias("kept"))
-    return placed.select(*[F.col(f"carried_{i}").alias(c) for i, c in enumerate(carry) if c != "quality"],
-                         verdict.alias("quality"))
+    return placed.select(*[F.col(f"carried_{i}").alias(c) for i, c in enumerate(carry) if c != result],
+                         verdict.alias(result))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import packing, quality, secrets, simhash
+from orderflow.llm import mixing, packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as token pieces placed in sequences of at most 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), "doc_id", tokenizer_file()).withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a temperature mix uses, how often and when, with no source repeated more than twice."""
+    mixed = mixing.mix(_table(spark, folder, "documents"), "doc_id")
+    return mixed.select("doc_id", "source", "mix.visit", "mix.due", "mix.repeats")

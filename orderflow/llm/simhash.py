@@ -207,3 +207,17 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", shingle
     component = placed.groupBy("root").agg(F.min("least").alias("component"))
     return (marked.join(placed.join(component, "root").select("code", "component"), "code")
             .select("id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component"))
+
+
+def one_of_each(docs: DataFrame, id_column: str, text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Of a group without ids one text stays, and of rows with the same id and text one row.
+    """
+    digest = "text_digest_of_one"
+    marked = docs.withColumn(digest, F.xxhash64(text))
+    name = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(digest).alias("digest"))
+    found = near_duplicates(marked.select(name.alias("name"), F.col(text).alias("text")), "name", "text", shingle, radius)
+    kept = found.where("id = component").select(F.col("id.id").alias("kept_id"), F.col("id.digest").alias("kept_digest"))
+    same = (marked[digest] == kept["kept_digest"]) & marked[id_column].eqNullSafe(kept["kept_id"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, digest]).drop(digest)
