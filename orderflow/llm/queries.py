@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import mixing, packing, quality, secrets, simhash
+from orderflow.llm import html_text, mixing, packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a temperature mix uses, how often and when, with no source repeated more than twice."""
     mixed = mixing.mix(_table(spark, folder, "documents"), "doc_id")
     return mixed.select("doc_id", "source", "mix.visit", "mix.due", "mix.repeats")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every web page."""
+    return _table(spark, folder, "pages").select("page_id", "url", html_text.visible_text("html").alias("text"))
