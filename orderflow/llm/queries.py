@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import html_text, mixing, packing, quality, secrets, simhash
+from orderflow.llm import html_text, language_model, mixing, packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return _table(spark, folder, "pages").select("page_id", "url", html_text.visible_text("html").alias("text"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model that learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score(_table(spark, folder, "documents"), "doc_id", held_out).withColumnRenamed("id", "doc_id")
