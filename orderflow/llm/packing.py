@@ -8,13 +8,13 @@ their rank among pieces of their length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,13 +22,22 @@ from tokenizers import Tokenizer
 from orderflow.llm.tables import written
 
 #: How byte-level BPE vocabularies split a text before merging; merges never cross these splits.
-WORD_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD_SPLIT = re.compile(r" ?[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: Characters outside Latin script and its punctuation, on which regular expressions may differ from the tokenizer.
+UNUSUAL = re.compile("[^\t-\r -~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]")
 END = array("I", [0]).tobytes()
 CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 RANK_ROWS = 100_000
 
 
+def byte_characters() -> dict[int, str]:
+    """The characters that stand for bytes in a byte-level vocabulary: visible ones for themselves, others from 256 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class WordIds(dict):
     """Token ids of words, as bytes, computed once while there is room."""
 
@@ -36,9 +45,11 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model, self.characters = self.tokenizer.model, byte_characters()
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))
+        ids = array("I", [token.id for token in tokens]).tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -47,7 +58,10 @@ class WordIds(dict):
 
     def of_text(self, text: str | None) -> bytes:
         """Ids of a whole text and the end token, 4 bytes each."""
-        return b"".join(map(self.__getitem__, WORD_SPLIT.findall(text or ""))) + END
+        text = text or ""
+        if UNUSUAL.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + END
+        return b"".join(map(self.__getitem__, WORD_SPLIT.findall(text))) + END
 
 
 TOKENIZERS: dict[str, WordIds] = {}  # one for each vocabulary file, kept between the tasks of a worker
