@@ -28,6 +28,8 @@ from orderflow.schemas import AMOUNT_TYPE, PAYLOAD_TYPES
 # A plain decimal number: optional minus sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
+# A date and a time of day; less would be completed with today's date or midnight.
+FULL_TIME = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}"
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -37,11 +39,17 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 FIELD_MAP = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def field_map(text: Column) -> Column:
-    """The top-level names and values of a JSON object (values as JSON text); null otherwise."""
-    return F.from_json(text, FIELD_MAP)
+    """The top-level names and values of a JSON object (values as JSON text); null otherwise.
+
+    The text is read as the only element of an array, so that text after the
+    object makes it invalid.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{FIELD_MAP}>", STRICT)
+    return F.when(F.is_valid_utf8(text) & (F.size(elements) == 1), elements[0])
 
 
 def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
@@ -65,7 +73,7 @@ def typed_field(name: str, raw: Column) -> Column:
     """
     kind = PAYLOAD_TYPES.get(name, T.StringType())
     if isinstance(kind, T.TimestampType):
-        return F.try_to_timestamp(raw)
+        return F.when(raw.rlike(FULL_TIME), F.try_to_timestamp(raw))
     if isinstance(kind, T.IntegerType):
         return F.when(raw.rlike(PLAIN_INTEGER), raw.try_cast(T.IntegerType()))
     if isinstance(kind, T.DecimalType):

@@ -24,13 +24,13 @@ from orderflow.session import checkpoint_root
 ROWS_PER_PARTITION = 250_000
 
 
-def partitions_for(spark, rows: int) -> int:
-    """Partitions for a loop over ``rows`` rows: enough to spread them, no more than the cores.
+def partitions_for(rows: int) -> int:
+    """Partitions for a loop over ``rows`` rows, so that each holds a bounded number of them.
 
     At least two, so that the layout stays a hash partitioning on the key,
     which later joins on that key reuse instead of shuffling again.
     """
-    return max(2, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION)))
+    return max(2, math.ceil(rows / ROWS_PER_PARTITION))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
@@ -57,7 +57,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
     n = stats["n"]
     if n == 0:
         return spark.createDataFrame([], "product_id string, rank double")
-    parts = partitions_for(spark, 2 * edges.count())
+    parts = partitions_for(2 * edges.count())
     directed = (both.join(out_weight, "src")
                 .select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
                 .repartition(parts, "src").persist())
@@ -79,6 +79,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
             ranks = new
             if delta is not None and delta < tol:
                 break
+            if i == max_iter:
+                raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")
         else:
             ranks = new
     out = ranks.select(F.col("node").alias("product_id"), "rank").checkpoint()
@@ -90,7 +92,7 @@ def co_view_product_rank(records: DataFrame) -> DataFrame:
     return weighted_pagerank(co_view_weights(records))
 
 
-def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Components of a bipartite node-hub graph: each node's smallest node in its component.
 
     ``links`` holds ``(node, hub)`` pairs; nodes sharing a hub are linked. Labels
@@ -103,7 +105,7 @@ def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
     checkpoint_root(spark)
     links = links.distinct().checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         hub_label = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("label"))
         candidate = links.join(hub_label, "hub").groupBy("node").agg(F.min("label").alias("candidate"))
         new = (labels.join(candidate, "node", "left")
@@ -112,8 +114,7 @@ def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
                .checkpoint())
         labels = new.select("node", "label")
         if new.where("moved").isEmpty():
-            break
-    return labels
+            return labels
 
 
 def customer_identity_components(records: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ from orderflow.streaming.runner import await_all, progress_table, run_until_batc
 
 def _stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     prepare_session(spark)
-    return topics.read_topic_stream(spark, path, max_files_per_trigger,
-                                    min_partitions=spark.sparkContext.defaultParallelism)
+    return topics.read_topic_stream(spark, path, max_files_per_trigger)
 
 
 def _events_path(sf_dir: str) -> str:
@@ -167,12 +166,19 @@ def checkpoint_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checkpoint_resume_run(spark, _events_path(sf_dir), new_work_dir(spark, "resume"))
 
 
+DEAD_LETTERS = ("key string, event_type string, event_time timestamp, customer_id string, processing_time timestamp, "
+                "topic string, partition int, offset long")
+
+
 def dead_letter_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dead letters written per micro-batch to the events-dlq folder."""
     work = new_work_dir(spark, "dead_letters")
     q = jobs.start_dead_letters(_stream(spark, _events_path(sf_dir)), f"{work}/{DLQ_TOPIC}", f"{work}/checkpoint")
     await_all([q])
-    return spark.read.parquet(f"{work}/{DLQ_TOPIC}").select(
+    letters = f"{work}/{DLQ_TOPIC}"
+    if not sinks.path_exists(spark, letters):  # no batch had poison
+        return spark.createDataFrame([], DEAD_LETTERS)
+    return spark.read.parquet(letters).select(
         "key", "event_type", "event_time", "customer_id", "processing_time", "topic", "partition", "offset")
 
 

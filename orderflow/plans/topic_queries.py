@@ -8,6 +8,7 @@ session's checkpoint root and return what was written.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -27,7 +28,7 @@ from orderflow.plans.sql_base import ENVELOPE, RECORDS, field, norm_id, typed
 from orderflow.schemas import ORDER, PAYLOAD_FIELDS, PAYMENT, POISON, ROUTES, SHIPMENT, VIEW
 from orderflow.session import new_work_dir
 from orderflow.sources import topics
-from orderflow.sources.sinks import append_topic_batch
+from orderflow.sources.sinks import append_folder, append_topic_batch
 from orderflow.sources.tables import load_records
 
 log = logging.getLogger(__name__)
@@ -150,9 +151,9 @@ def topic_batch_sink(spark: SparkSession, sf_dir: str, destination: str | None =
                      batch_id: int | None = 0) -> DataFrame:
     """Append the key and value of every record to a destination folder, once per batch id."""
     target = destination or new_work_dir(spark, "batch_sink")
-    append_topic_batch(load_records(spark, sf_dir), target, batch_id=batch_id)
-    sub = f"{target.rstrip('/')}/batch_id={int(batch_id)}" if batch_id is not None else target
-    return spark.read.parquet(sub).select("key", "value")
+    name = uuid.uuid4().hex if batch_id is None else batch_id
+    append_topic_batch(load_records(spark, sf_dir), target, batch_id=name)
+    return spark.read.parquet(append_folder(target, name)).select("key", "value")
 
 
 def publishable_events(records: DataFrame) -> DataFrame:

@@ -5,13 +5,17 @@ micro-batch through its own log, so a restart on the same checkpoint never adds
 a row twice; a Kafka destination is at-least-once and may repeat the rows of the
 batch in progress at a stop.
 
-Bounded appends can carry a batch id. Each id is written to its own
-``batch_id=<id>`` sub-folder and marked committed only after its files are in
-place, so a retried batch id is skipped instead of appended twice.
+Every bounded append goes to an ``append=<name>`` sub-folder of its own, marked
+committed only after its files are in place. An append that names its source and
+batch is skipped when repeated. A new checkpoint numbers its batches from 0
+again, so a stream's source is its query id, which a checkpoint keeps.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,13 +64,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def append_topic_batch(df: DataFrame, destination: str, batch_id: int | None = None,
-                       kafka_servers: str | None = None, columns: tuple[str, ...] | None = KEY_VALUE) -> bool:
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that owns a checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def append_folder(destination: str, batch_id: int | str, source: str = "batch") -> str:
+    """Where an append to a folder puts its files."""
+    return f"{destination.rstrip('/')}/append={source}-{batch_id}"
+
+
+def append_topic_batch(df: DataFrame, destination: str, batch_id: int | str | None = None, kafka_servers: str | None = None,
+                       columns: tuple[str, ...] | None = KEY_VALUE, source: str = "batch") -> bool:
     """Append a bounded set of records to a topic or folder.
 
-    Returns False when the batch id was already committed and nothing was
-    written. Folder writes of one batch id overwrite only that id's own
-    sub-folder, so a half-written attempt is replaced, never duplicated.
+    Returns False when the batch id of this ``source`` was already committed and
+    nothing was written. Folder writes of one batch id overwrite only that id's
+    own sub-folder, so a half-written attempt is replaced, never duplicated.
     ``columns=None`` writes every column to a folder (a Kafka sink always
     takes key and value).
     """
@@ -74,10 +88,7 @@ def append_topic_batch(df: DataFrame, destination: str, batch_id: int | None = N
     if kafka_servers:
         out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", destination).save()
         return True
-    if batch_id is None:
-        out.write.mode("append").parquet(destination)
-        return True
-    target = f"{destination.rstrip('/')}/batch_id={int(batch_id)}"
+    target = append_folder(destination, uuid.uuid4().hex if batch_id is None else batch_id, source)
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return False
     out.write.mode("overwrite").parquet(target)

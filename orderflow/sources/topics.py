@@ -21,6 +21,7 @@ from orderflow.schemas import RECORD_SCHEMA
 
 EARLIEST = "earliest"
 LATEST = "latest"
+EARLIEST_OFFSET = -2  # Kafka's number for the earliest record of a partition
 
 
 def stream_glob(path: str) -> str:
@@ -61,17 +62,21 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str, starting: str | Mapping[int, int] = LATEST,
-                         max_offsets_per_trigger: int | None = None,
-                         min_partitions: int | None = None) -> dict[str, str]:
+                         max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+                         partitions: int | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:
     """Options of the ``kafka`` source for one topic.
 
     ``starting`` is ``earliest``, ``latest`` or a map from partition to the
     first offset to read; partitions missing from the map start at the
-    earliest record. ``max_offsets_per_trigger`` caps each micro-batch.
+    earliest record. Kafka wants an offset for every partition, so a map needs
+    ``partitions``, the topic's number of them, unless it names them all.
+    ``max_offsets_per_trigger`` caps each micro-batch. Records that expired
+    before they were read stop the query unless ``fail_on_data_loss`` is off.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic}
     if isinstance(starting, Mapping):
-        per_partition = {str(p): int(o) for p, o in starting.items()}
+        earliest = dict.fromkeys(range(partitions or 0), EARLIEST_OFFSET)
+        per_partition = {str(p): int(o) for p, o in sorted({**earliest, **starting}.items())}
         opts["startingOffsets"] = json.dumps({topic: per_partition})
     else:
         opts["startingOffsets"] = starting
@@ -79,15 +84,17 @@ def kafka_source_options(bootstrap_servers: str, topic: str, starting: str | Map
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     if min_partitions:
         opts["minPartitions"] = str(int(min_partitions))
-    opts["failOnDataLoss"] = "false"
+    opts["failOnDataLoss"] = str(fail_on_data_loss).lower()
     return opts
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting: str | Mapping[int, int] = LATEST,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, partitions: int | None = None,
+                      fail_on_data_loss: bool = True) -> DataFrame:
     """Read a Kafka topic as a stream; needs the Kafka connector on the class path."""
-    opts = kafka_source_options(bootstrap_servers, topic, starting, max_offsets_per_trigger)
+    opts = kafka_source_options(bootstrap_servers, topic, starting, max_offsets_per_trigger, partitions=partitions,
+                                fail_on_data_loss=fail_on_data_loss)
     return spark.readStream.format("kafka").options(**opts).load()
 
 

@@ -19,7 +19,7 @@ from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope, stamp_processing_time, with_fields
 from orderflow.operators.routing import route, select_poison
 from orderflow.schemas import ORDER, PAYMENT, ROUTES, SHIPMENT, TOTAL_TYPE
-from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch
+from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch, query_id
 from orderflow.streaming import jdbc
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: str | None,
@@ -90,11 +90,12 @@ DEAD_LETTER_COLUMNS = ("key", "value", "event_type", "event_time", "customer_id"
                        "topic", "partition", "offset")
 
 
-def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock: datetime | None = None) -> int:
+def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock: datetime | None = None,
+                       source: str = "batch") -> int:
     """One micro-batch of the dead-letter job; returns the number of poison rows.
 
     The batch is selected and counted once; a batch without poison writes
-    nothing; a batch id already written is skipped, so a replay adds nothing.
+    nothing; a batch id that this ``source`` has written is skipped, so a replay adds nothing.
     """
     poison = select_poison(parse_envelope(batch))
     count = poison.count()
@@ -104,20 +105,23 @@ def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock:
     value = json_object("event_type", "event_time", "customer_id", "processing_time", "topic", "partition", "offset")
     letters = stamped.select(F.col("customer_id").alias("key"), value.alias("value"), "event_type", "event_time",
                              "customer_id", "processing_time", "topic", "partition", "offset")
-    append_topic_batch(letters, destination, batch_id=batch_id, columns=DEAD_LETTER_COLUMNS)
+    append_topic_batch(letters, destination, batch_id=batch_id, columns=DEAD_LETTER_COLUMNS, source=source)
     return count
 
 
 def start_dead_letters(records: DataFrame, destination: str, checkpoint: str, trigger: str | None = None,
                        name: str | None = "dead_letters") -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_dead_letters(batch, batch_id, destination, source=query_id(batch.sparkSession, checkpoint))
+
     writer = (records.writeStream.option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))
-              .foreachBatch(lambda df, bid: write_dead_letters(df, bid, destination)))
+              .foreachBatch(write))
     return (writer.queryName(name) if name else writer).start()
 
 
 # Customer order summary upserted per micro-batch.
 SUMMARY_COLUMNS = ("customer_id", "orders", "total_amount", "first_order_at", "last_order_at", "products")
-SUMMARY_TYPES = ("customer_id VARCHAR(512), orders BIGINT, total_amount DECIMAL(18,2), "
+SUMMARY_TYPES = ("customer_id VARCHAR(32672), orders BIGINT, total_amount DECIMAL(18,2), "
                  "first_order_at TIMESTAMP, last_order_at TIMESTAMP, products BIGINT")
 
 
@@ -139,7 +143,7 @@ def customer_summary_updates(records: DataFrame) -> DataFrame:
 
 
 ORDER_STATUS_COLUMNS = ("order_id", "status", "order_seen", "last_event_time")
-ORDER_STATUS_TYPES = "order_id VARCHAR(512), status VARCHAR(32), order_seen BOOLEAN, last_event_time TIMESTAMP"
+ORDER_STATUS_TYPES = "order_id VARCHAR(32672), status VARCHAR(32), order_seen BOOLEAN, last_event_time TIMESTAMP"
 
 
 def order_status_updates(records: DataFrame) -> DataFrame:
@@ -181,14 +185,15 @@ def start_upsert(updates: DataFrame, url: str, table: str, keys: list[str], colu
     jdbc.ensure_tables(spark, url, table, column_types, keys, properties)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        jdbc.merge_batch(batch, batch_id, url, table, keys, columns, column_types, add, properties)
+        jdbc.merge_batch(batch, batch_id, url, table, keys, columns, column_types, add, properties,
+                         query_id(batch.sparkSession, checkpoint))
 
     writer = (updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .trigger(**_trigger_kwargs(trigger)).foreachBatch(merge))
     return (writer.queryName(name) if name else writer).start()
 
 
-CONVERSION_TABLE_TYPES = "customer_id VARCHAR(512), product_id VARCHAR(512), order_time TIMESTAMP, views BIGINT"
+CONVERSION_TABLE_TYPES = "customer_id VARCHAR(32672), product_id VARCHAR(32672), order_time TIMESTAMP, views BIGINT"
 
 
 def conversion_pair_counts(records: DataFrame, watermark: str = "5 seconds",
@@ -209,7 +214,8 @@ def start_jdbc_conversions(records: DataFrame, url: str, table: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         staged = batch.groupBy(*keys).agg(F.sum("views").alias("views"))
-        jdbc.merge_batch(staged, batch_id, url, table, keys, cols, CONVERSION_TABLE_TYPES, ("views",), properties)
+        jdbc.merge_batch(staged, batch_id, url, table, keys, cols, CONVERSION_TABLE_TYPES, ("views",), properties,
+                         query_id(batch.sparkSession, checkpoint))
 
     writer = (conversion_pair_counts(records).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger)).foreachBatch(merge))

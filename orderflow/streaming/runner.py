@@ -40,9 +40,9 @@ def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None)
 
 def run_until_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
     """Let a running query complete ``batches`` micro-batches, then stop it."""
-    deadline = time.monotonic() + timeout_s
-    while query.isActive:
-        done = [p for p in query.recentProgress if p.get("numInputRows") is not None]
+    deadline, done = time.monotonic() + timeout_s, set()
+    while query.isActive:  # the query itself remembers only its latest reports
+        done |= {p["batchId"] for p in query.recentProgress if p.get("numInputRows") is not None}
         if len(done) >= batches:
             break
         if query.exception() is not None:

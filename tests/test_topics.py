@@ -7,9 +7,10 @@ from helpers import records
 
 def test_kafka_options_for_positions_and_caps():
     opts = topics.kafka_source_options("broker:9092", "events", {0: 17, 2: 5}, max_offsets_per_trigger=5,
-                                       min_partitions=24)
+                                       min_partitions=24, partitions=3)
     assert opts["subscribe"] == "events"
-    assert json.loads(opts["startingOffsets"]) == {"events": {"0": 17, "2": 5}}
+    assert json.loads(opts["startingOffsets"]) == {"events": {"0": 17, "1": -2, "2": 5}}
+    assert opts["failOnDataLoss"] == "true"
     assert opts["maxOffsetsPerTrigger"] == "5" and opts["minPartitions"] == "24"
     assert topics.kafka_source_options("b", "t", "earliest")["startingOffsets"] == "earliest"
 
