@@ -26,7 +26,7 @@ from orderflow.llm.tables import written
 END = b""                  # the token after a text's last word
 CLASSES = 512              # outputs of the model; the last one stands for all other words
 DIMENSIONS = 24
-DICTIONARY = 200_000       # frequent words whose counts every task knows
+DICTIONARY = 100_000       # frequent words whose counts every task knows
 WARM_UP_TOKENS = 2_000_000 # about this many tokens give all tasks a common start
 ROUNDS = 2                 # the training texts are divided among rounds; tasks' models are averaged after each
 BATCH, NOISE, RATE = 4096, 64, 0.1
@@ -82,7 +82,10 @@ class Vocabulary:
 
 def vocabulary(word_counts: DataFrame) -> Vocabulary:
     n_tokens, n_words = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = word_counts.orderBy(F.desc("n"), "word").limit(DICTIONARY).toPandas()
+    rarer = 0  # the count below the dictionary's words, so that no task sends more than its share of them
+    if n_words > DICTIONARY:
+        rarer = word_counts.agg(F.percentile_approx("n", 1 - DICTIONARY / n_words, 10 * n_words // DICTIONARY + 10_000)).first()[0]
+    top = word_counts.where(F.col("n") > rarer).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
     if END not in words:  # no training text
         words, counts = [*words, END], np.r_[counts, 0]

@@ -15,7 +15,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 def _escaped(text: Column) -> Column:
     r"""Text in which no turn mark can stand: ``<|`` becomes ``<\|``, and a backslash is added where some are there already."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<$1\\|")
 
 
 def _opening(turn: Column) -> Column:
