@@ -223,9 +223,11 @@ class Page:
     def text(self, data: str) -> None:
         if not self.hidden:
             if self.count["pre"]:
-                *lines, last = data.split("\n")
+                *lines, last = data.replace("\r\n", "\n").split("\n")
                 self.out[-1].put(lines)
-                self.out[-1].line += [last] if last else []
+                if last:
+                    self.out[-1].start()
+                    self.out[-1].line.append(last)
             else:
                 self.out[-1].write(data)
 

@@ -136,6 +136,7 @@ def test_pages_keep_their_visible_layout():
     assert html_text.page_text(html) == "One\n\ntwo & three\n\n- a\n- b\n\nlong cell  1\nx          2\n\nend"
     assert html_text.page_text(None) == html_text.page_text("<!-- open") == ""
     assert html_text.page_text("a < b") == "a < b"
+    assert html_text.page_text("<p>a</p><pre>b  c</pre><p>d") == "a\n\nb  c\n\nd"
 
 
 # Licenses
