@@ -39,19 +39,28 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 FIELD_MAP = "map<string,string>"
+VARIANT_MAP = "map<string,variant>"  # keeps what kind of value each one is
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def field_map(text: Column) -> Column:
-    """The top-level names and values of a JSON object (values as JSON text); null otherwise.
+def field_map(text: Column, kind: str = FIELD_MAP) -> Column:
+    """The top-level names and values of a JSON object (values as JSON text, or variants); null otherwise.
 
     The text is read as the only element of an array, so that text after the
     object makes it invalid.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{FIELD_MAP}>", STRICT)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
     return F.when(F.is_valid_utf8(text) & (F.size(elements) == 1), elements[0])
 
 
+def value_kind(value: Column) -> Column:
+    """string, number, boolean, null, object or array, from a JSON value held as a variant."""
+    schema = F.schema_of_variant(value)
+    return (F.when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean")
+            .when(schema == "VOID", "null").when(schema.startswith("OBJECT"), "object")
+            .when(schema.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
                      names: Iterable[str] | None = None) -> DataFrame:
     """Add one string column per JSON field of the text column ``text``."""

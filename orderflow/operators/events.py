@@ -1,7 +1,7 @@
 """Distinct events: one row per ``event_id`` out of redelivered and repeated records.
 
 A record is an event when its value is a JSON object with a non-null
-``event_id``. Copies share the ``event_id``; the copy delivered first (earliest
+``event_id`` that is a string. Copies share the ``event_id``; the copy delivered first (earliest
 append timestamp, then lowest partition, then offset) stands for the event.
 
 The choice is a window on ``event_id`` ordered by delivery: one hash shuffle on
@@ -20,9 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderflow.functions.json_fields import decode_fields
+from orderflow.functions.json_fields import VARIANT_MAP, decode_fields, field_map, value_kind, value_text
 
 DELIVERY_ORDER = ("timestamp", "partition", "offset")
+# Text that a JSON number, boolean, object or array also has.
+MAYBE_NO_STRING = r"^(?:-?[0-9.]+(?:[eE][+-]?[0-9]+)?$|true$|false$|[\[{])"
+
+
+def with_event_id(decoded: DataFrame) -> DataFrame:
+    """Rows whose ``value`` has a string as ``event_id``; only doubtful ids are looked up a second time."""
+    kind = value_kind(field_map(value_text("value"), VARIANT_MAP)["event_id"])
+    is_string = F.when(F.col("event_id").rlike(MAYBE_NO_STRING), kind == "string").otherwise(True)
+    return decoded.where(F.col("event_id").isNotNull() & is_string)
 
 
 def first_delivery(decoded: DataFrame, copies: bool = False) -> DataFrame:
@@ -43,7 +52,7 @@ def distinct_events(records: DataFrame, fields: Iterable[str], keep_position: bo
     """
     wanted = ["event_id"] + [f for f in fields if f != "event_id"]
     decoded = decode_fields(records.select(*DELIVERY_ORDER, "value"), wanted)
-    events = first_delivery(decoded.drop("value"))
+    events = first_delivery(with_event_id(decoded).drop("value"))
     if keep_position:
         return events
     return events.drop(*DELIVERY_ORDER)

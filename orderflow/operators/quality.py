@@ -7,12 +7,12 @@ is one scan, one parse and one (map-side combined) shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.json_fields import decode_fields, field_map, value_text
+from orderflow.functions.json_fields import VARIANT_MAP, decode_fields, field_map, value_kind, value_text
 from orderflow.operators.envelope import parse_envelope
-from orderflow.operators.events import first_delivery
+from orderflow.operators.events import first_delivery, with_event_id
 from orderflow.operators.routing import OUTCOMES, outcome
 from orderflow.schemas import KNOWN_TYPES, POISON
 
@@ -26,15 +26,15 @@ def _lag_s():
 def dedup_events(records: DataFrame) -> DataFrame:
     """One row per event_id from its first delivery, with the number of copies."""
     decoded = decode_fields(records.select("timestamp", "partition", "offset", "value"),
-                            ["event_id", "event_type", "customer_id", "event_time"]).drop("value")
-    firsts = first_delivery(decoded, copies=True)
+                            ["event_id", "event_type", "customer_id", "event_time"])
+    firsts = first_delivery(with_event_id(decoded).drop("value"), copies=True)
     return firsts.select("event_id", "event_type", "customer_id", "event_time", "partition", "offset", "copies")
 
 
 def duplicate_event_report(records: DataFrame) -> DataFrame:
     """Events held by two or more records: copies, distinct positions, first and last append time."""
     decoded = decode_fields(records.select("timestamp", "partition", "offset", "value"), ["event_id"])
-    grouped = decoded.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+    grouped = with_event_id(decoded).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("partition", "offset").alias("distinct_positions"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
@@ -74,6 +74,11 @@ def malformed_record_quarantine(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason", value_text("value").alias("raw_value")))
 
 
+def processable_records(records: DataFrame) -> DataFrame:
+    """The records that :func:`malformed_record_quarantine` leaves, unchanged."""
+    return with_quarantine_reason(records).where(F.col("reason").isNull()).select(*records.columns)
+
+
 def unrouted_type_report(records: DataFrame) -> DataFrame:
     env = parse_envelope(records.select("value"))
     unrouted = env.where(F.col("event_type").isNull() | ~F.col("event_type").isin(*KNOWN_TYPES))
@@ -90,14 +95,6 @@ def topic_conservation_check(records: DataFrame) -> DataFrame:
             .select("outcome", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")))
 
 
-def value_kind(value: Column) -> Column:
-    """string, number, boolean, null, object or array, from a JSON value held as a variant."""
-    schema = F.schema_of_variant(value)
-    return (F.when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean")
-            .when(schema == "VOID", "null").when(schema.startswith("OBJECT"), "object")
-            .when(schema.startswith("ARRAY"), "array").otherwise("number"))
-
-
 def schema_drift_report(records: DataFrame) -> DataFrame:
     """Per event type, top-level field name and value kind: the number of records.
 
@@ -105,7 +102,7 @@ def schema_drift_report(records: DataFrame) -> DataFrame:
     repeated names in document order; only the first entry of a name counts.
     The event type is read from the same map by the envelope rules.
     """
-    fields = F.from_json(value_text("value"), "map<string,variant>")
+    fields = field_map(value_text("value"), VARIANT_MAP)
     objects = (records.select(fields.alias("__m")).where(F.col("__m").isNotNull())
                .select(F.try_variant_get(F.col("__m").getItem("event_type"), "$", "string").alias("event_type"),
                        F.map_keys("__m").alias("__names"), F.posexplode("__m").alias("__pos", "field", "__value")))

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.encoding import json_object
 from orderflow.functions.ids import normalize_id, position_label
-from orderflow.functions.json_fields import decode_fields, value_text
+from orderflow.functions.json_fields import VARIANT_MAP, decode_fields, field_map, value_text
 from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import decode_payloads as decode_all
 from orderflow.operators.envelope import parse_envelope as parse
 from orderflow.operators.envelope import stamp_processing_time as stamp
-from orderflow.operators.events import first_delivery
+from orderflow.operators.events import first_delivery, with_event_id
 from orderflow.operators.routing import route, select_poison as poison_rows
 from orderflow.plans.sql_base import ENVELOPE, RECORDS, field, norm_id, typed
 from orderflow.schemas import ORDER, PAYLOAD_FIELDS, PAYMENT, POISON, ROUTES, SHIPMENT, VIEW
@@ -159,11 +159,9 @@ def topic_batch_sink(spark: SparkSession, sf_dir: str, destination: str | None =
 def publishable_events(records: DataFrame) -> DataFrame:
     """Each distinct event once, keyed by the JSON text of its customer id."""
     decoded = decode_fields(records.select("timestamp", "partition", "offset", "value"), ["event_id", "customer_id"])
-    # The customer id as JSON: a quoted string, or digits when the payload has a number.
     text = value_text("value")
-    raw = F.regexp_extract(text, r'"customer_id"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*)', 1)
-    decoded = decoded.withColumn("key", F.when(F.col("customer_id").isNotNull(),
-                                               F.when(raw != "", raw)))
+    key = F.to_json(field_map(text, VARIANT_MAP)["customer_id"])
+    decoded = with_event_id(decoded).withColumn("key", F.when(F.col("customer_id").isNotNull(), key))
     events = first_delivery(decoded.select("event_id", "timestamp", "partition", "offset", "key",
                                            text.alias("value")))
     return events.select("event_id", "key", "value")

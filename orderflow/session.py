@@ -44,6 +44,7 @@ def build_session(app_name: str = "orderflow", master: str | None = None,
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings a job needs to a session it was handed."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # else an object with a repeated name isn't read
     return spark
 
 

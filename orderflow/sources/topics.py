@@ -98,6 +98,13 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return spark.readStream.format("kafka").options(**opts).load()
 
 
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str | Mapping[int, int] = EARLIEST,
+               partitions: int | None = None) -> DataFrame:
+    """The records that a Kafka topic holds now, for dumps and inspection; needs the Kafka connector on the class path."""
+    opts = kafka_source_options(bootstrap_servers, topic, starting, partitions=partitions)
+    return spark.read.format("kafka").options(**opts).load()
+
+
 def end_offsets(records: DataFrame) -> DataFrame:
     """Per partition, the next offset to be written (largest offset plus one)."""
     return records.groupBy("partition").agg((F.max("offset") + 1).alias("start_offset"))

@@ -19,7 +19,7 @@ from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope, stamp_processing_time, with_fields
 from orderflow.operators.routing import route, select_poison
 from orderflow.schemas import ORDER, PAYMENT, ROUTES, SHIPMENT, TOTAL_TYPE
-from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch, query_id
+from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch, query_id, start_topic_stream
 from orderflow.streaming import jdbc
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: str | None,
@@ -67,21 +67,28 @@ def start_complete_table(aggregate: DataFrame, destination: str, checkpoint: str
 
 
 def start_routes(records: DataFrame, out_root: str, checkpoint_root: str, orders_trigger: str | None = "5 seconds",
-                 trigger: str | None = None) -> dict[str, StreamingQuery]:
-    """The four routes, one query and one checkpoint each; orders on its own trigger."""
+                 trigger: str | None = None, kafka_servers: str | None = None) -> dict[str, StreamingQuery]:
+    """The four routes, one query and one checkpoint each; orders on its own trigger.
+
+    They write to folders under ``out_root``, or to the Kafka topics of the same names.
+    """
     started = {}
     for event_type, topic in ROUTES.items():
         t = orders_trigger if event_type == ORDER else trigger
-        started[topic] = start_route(records, event_type, f"{out_root}/{topic}", f"{checkpoint_root}/{topic}",
-                                     trigger=t, name=f"{topic}_route")
+        started[topic] = start_route(records, event_type, topic if kafka_servers else f"{out_root}/{topic}",
+                                     f"{checkpoint_root}/{topic}", trigger=t, name=f"{topic}_route",
+                                     kafka_servers=kafka_servers)
     return started
 
 
 def start_conversions(records: DataFrame, destination: str, checkpoint: str, trigger: str | None = None,
                       watermark: str = "5 seconds", window_s: float = conv.DEFAULT_WINDOW_S,
-                      encoded: bool = True, name: str | None = "conversions") -> StreamingQuery:
-    """The watermarked conversion join, appended to a folder (encoded records or plain rows)."""
+                      encoded: bool = True, name: str | None = "conversions",
+                      kafka_servers: str | None = None) -> StreamingQuery:
+    """The watermarked conversion join, appended to a folder (encoded records or plain rows) or a Kafka topic (encoded)."""
     pairs = conv.stream_conversions(parse_envelope(records), window_s, watermark)
+    if kafka_servers:
+        return start_topic_stream(conv.encode_conversions(pairs), destination, checkpoint, name, trigger, kafka_servers)
     out = conv.encode_conversions(pairs) if encoded else pairs
     return _file_sink(out, destination, checkpoint, name, trigger)
 
@@ -91,7 +98,7 @@ DEAD_LETTER_COLUMNS = ("key", "value", "event_type", "event_time", "customer_id"
 
 
 def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock: datetime | None = None,
-                       source: str = "batch") -> int:
+                       source: str = "batch", kafka_servers: str | None = None) -> int:
     """One micro-batch of the dead-letter job; returns the number of poison rows.
 
     The batch is selected and counted once; a batch without poison writes
@@ -105,14 +112,16 @@ def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock:
     value = json_object("event_type", "event_time", "customer_id", "processing_time", "topic", "partition", "offset")
     letters = stamped.select(F.col("customer_id").alias("key"), value.alias("value"), "event_type", "event_time",
                              "customer_id", "processing_time", "topic", "partition", "offset")
-    append_topic_batch(letters, destination, batch_id=batch_id, columns=DEAD_LETTER_COLUMNS, source=source)
+    append_topic_batch(letters, destination, batch_id=batch_id, kafka_servers=kafka_servers,
+                       columns=DEAD_LETTER_COLUMNS, source=source)
     return count
 
 
 def start_dead_letters(records: DataFrame, destination: str, checkpoint: str, trigger: str | None = None,
-                       name: str | None = "dead_letters") -> StreamingQuery:
+                       name: str | None = "dead_letters", kafka_servers: str | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_dead_letters(batch, batch_id, destination, source=query_id(batch.sparkSession, checkpoint))
+        write_dead_letters(batch, batch_id, destination, source=query_id(batch.sparkSession, checkpoint),
+                           kafka_servers=kafka_servers)
 
     writer = (records.writeStream.option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))
               .foreachBatch(write))
