@@ -18,7 +18,7 @@ BLOCK_BITS, LEVELS = 12, 3                 # a position has 12 bits for the bloc
 POSITIONS = 1 << BLOCK_BITS * LEVELS
 GRID = 16                                  # parts into which a search step divides the exponent's range
 
-N_WORDS = r"[^\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_weights(shares: DataFrame, target_entropy: float | None, repetition_limit: float) -> DataFrame:
@@ -43,8 +43,8 @@ def source_weights(shares: DataFrame, target_entropy: float | None, repetition_l
         high = high if first is None else first
         low = max([low, *(x for x in grid if x < high)])
     boost = F.pow(share, F.lit(high - 1))
-    least = shares.agg(F.min(boost).alias("least"))
-    return shares.crossJoin(F.broadcast(least)).select("source", "tokens", F.round(boost / F.col("least"), 9).alias("repeats"))
+    least = shares.agg(F.min(boost)).first()[0]
+    return shares.select("source", "tokens", F.round(boost / F.lit(least), 9).alias("repeats"))
 
 
 def _position(key: Column, visit: Column) -> Column:
@@ -96,7 +96,7 @@ def mix(docs: DataFrame, id_column: str, source: str = "source", text: str = "te
     column named like ``result`` is replaced; an empty table gives no rows.
     """
     key = F.xxhash64(F.col(id_column), F.lit("mix"))
-    counted = docs.select(F.col(source).alias("source"), key.alias("key"), F.coalesce(F.regexp_count(text, F.lit(N_WORDS)), F.lit(0)).alias("tokens"))
+    counted = docs.select(F.col(source).alias("source"), key.alias("key"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).alias("tokens"))
     rows = written(counted, "mix-tokens")
     shares = written(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix-shares")
     ends = budget_ends(rows, source_weights(shares.where("tokens > 0"), target_entropy, repetition_limit))
