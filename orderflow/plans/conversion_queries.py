@@ -15,12 +15,12 @@ from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope
 from orderflow.plans.sql_base import ENVELOPE, events, pair_condition, utc_day
 from orderflow.schemas import ORDER, VIEW
-from orderflow.sources.tables import load_records
+from orderflow.sources.tables import load_events
 
 
 def view_order_conversions(spark: SparkSession, sf_dir: str, window_s: float = conv.DEFAULT_WINDOW_S) -> DataFrame:
     """The order's customer, product and time, one row per (view, order) pair."""
-    return conv.conversions(parse_envelope(load_records(spark, sf_dir).select("value")), window_s)
+    return conv.conversions(parse_envelope(load_events(spark, sf_dir).select("value")), window_s)
 
 
 def encode_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def encode_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def views_without_order(spark: SparkSession, sf_dir: str, window_s: float = conv.DEFAULT_WINDOW_S) -> DataFrame:
     """View records (repeats kept) that no order followed within the window."""
-    env = parse_envelope(load_records(spark, sf_dir).select("partition", "offset", "value"))
+    env = parse_envelope(load_events(spark, sf_dir).select("partition", "offset", "value"))
     inputs = env.where(F.col("event_type").isin(conv.VIEW, conv.ORDER)).select(
         conv.side_of().alias("side"), "customer_id", "product_id", "event_time", "partition", "offset")
     out = conv.unmatched_views(inputs, window_s)
@@ -38,19 +38,19 @@ def views_without_order(spark: SparkSession, sf_dir: str, window_s: float = conv
 
 
 def conversion_rate_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return commerce.conversion_rate_by_product(load_records(spark, sf_dir))
+    return commerce.conversion_rate_by_product(load_events(spark, sf_dir))
 
 
 def conversion_rate_by_device(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return commerce.conversion_rate_by_device(load_records(spark, sf_dir))
+    return commerce.conversion_rate_by_device(load_events(spark, sf_dir))
 
 
 def funnel_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return commerce.funnel_daily(load_records(spark, sf_dir))
+    return commerce.funnel_daily(load_events(spark, sf_dir))
 
 
 def view_to_order_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return commerce.view_to_order_gaps(load_records(spark, sf_dir))
+    return commerce.view_to_order_gaps(load_events(spark, sf_dir))
 
 
 # Reference SQL (DuckDB) for the jobs above; tables are views under their names.

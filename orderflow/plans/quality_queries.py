@@ -8,24 +8,24 @@ from orderflow.operators import quality
 from orderflow.plans.sql_base import ENVELOPE, RECORDS, field, typed, utc_day
 from orderflow.session import new_work_dir
 from orderflow.sources.sinks import append_topic_batch
-from orderflow.sources.tables import load_records
+from orderflow.sources.tables import load_events
 
 
 def dedup_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.dedup_events(load_records(spark, sf_dir))
+    return quality.dedup_events(load_events(spark, sf_dir))
 
 
 def duplicate_event_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.duplicate_event_report(load_records(spark, sf_dir))
+    return quality.duplicate_event_report(load_events(spark, sf_dir))
 
 
 def late_event_report(spark: SparkSession, sf_dir: str, delay_s: float = 5.0) -> DataFrame:
-    return quality.late_event_report(load_records(spark, sf_dir), delay_s)
+    return quality.late_event_report(load_events(spark, sf_dir), delay_s)
 
 
 def malformed_record_quarantine(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Write bad records with a reason to ``quarantined`` and all others unchanged to ``passed``; return the bad ones."""
-    records, target = load_records(spark, sf_dir), destination or new_work_dir(spark, "quarantine")
+    records, target = load_events(spark, sf_dir), destination or new_work_dir(spark, "quarantine")
     bad = quality.malformed_record_quarantine(records)
     append_topic_batch(bad, f"{target}/quarantined", columns=None)
     append_topic_batch(quality.processable_records(records), f"{target}/passed", columns=None)
@@ -33,27 +33,27 @@ def malformed_record_quarantine(spark: SparkSession, sf_dir: str, destination: s
 
 
 def unrouted_type_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.unrouted_type_report(load_records(spark, sf_dir))
+    return quality.unrouted_type_report(load_events(spark, sf_dir))
 
 
 def topic_conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.topic_conservation_check(load_records(spark, sf_dir))
+    return quality.topic_conservation_check(load_events(spark, sf_dir))
 
 
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.schema_drift_report(load_records(spark, sf_dir))
+    return quality.schema_drift_report(load_events(spark, sf_dir))
 
 
 def hot_key_report(spark: SparkSession, sf_dir: str, min_share: float = 0.01) -> DataFrame:
-    return quality.hot_key_report(load_records(spark, sf_dir), min_share)
+    return quality.hot_key_report(load_events(spark, sf_dir), min_share)
 
 
 def partition_lag_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.partition_lag_report(load_records(spark, sf_dir))
+    return quality.partition_lag_report(load_events(spark, sf_dir))
 
 
 def dlq_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.dlq_daily_summary(load_records(spark, sf_dir))
+    return quality.dlq_daily_summary(load_events(spark, sf_dir))
 
 
 # Reference SQL (DuckDB) for the jobs above; tables are views under their names.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import reference
 from orderflow.plans.sql_base import RECORDS, events, norm_id, typed, utc_day
-from orderflow.sources.tables import CUSTOMER_PROFILES, PRODUCT_CATALOG, SITES, load_records, load_table
+from orderflow.sources.tables import CUSTOMER_PROFILES, PRODUCT_CATALOG, SITES, load_events, load_table
 
 
 def latest_customer_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,26 +14,26 @@ def latest_customer_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_stream_static(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reference.enrich_stream_static(load_records(spark, sf_dir), load_table(spark, sf_dir, CUSTOMER_PROFILES),
+    return reference.enrich_stream_static(load_events(spark, sf_dir), load_table(spark, sf_dir, CUSTOMER_PROFILES),
                                           load_table(spark, sf_dir, PRODUCT_CATALOG), load_table(spark, sf_dir, SITES))
 
 
 def orphan_reference_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reference.orphan_reference_report(load_records(spark, sf_dir),
+    return reference.orphan_reference_report(load_events(spark, sf_dir),
                                              load_table(spark, sf_dir, CUSTOMER_PROFILES),
                                              load_table(spark, sf_dir, PRODUCT_CATALOG), load_table(spark, sf_dir, SITES))
 
 
 def first_order_after_signup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reference.first_order_after_signup(load_records(spark, sf_dir), load_table(spark, sf_dir, CUSTOMER_PROFILES))
+    return reference.first_order_after_signup(load_events(spark, sf_dir), load_table(spark, sf_dir, CUSTOMER_PROFILES))
 
 
 def segment_revenue_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reference.segment_revenue_daily(load_records(spark, sf_dir), load_table(spark, sf_dir, CUSTOMER_PROFILES))
+    return reference.segment_revenue_daily(load_events(spark, sf_dir), load_table(spark, sf_dir, CUSTOMER_PROFILES))
 
 
 def views_by_category_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reference.views_by_category_daily(load_records(spark, sf_dir), load_table(spark, sf_dir, PRODUCT_CATALOG))
+    return reference.views_by_category_daily(load_events(spark, sf_dir), load_table(spark, sf_dir, PRODUCT_CATALOG))
 
 
 # Reference SQL (DuckDB) for the jobs above; tables are views under their names.

@@ -206,35 +206,29 @@ def stream_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_fanout_run(spark, _events_path(sf_dir), new_work_dir(spark, "fanout"))
 
 
-def _upsert_run(spark: SparkSession, updates: DataFrame, work: str, table: str, keys: list[str],
-                columns: tuple[str, ...], types: str, add: tuple[str, ...] = ()) -> DataFrame:
-    url = jdbc.embedded_derby_url(work)
-    q = jobs.start_upsert(updates, url, table, keys, columns, types, f"{work}/checkpoint", add=add, name=table)
-    await_all([q])
-    return jdbc.read_table(spark, url, table).select(*columns)
+def _summary_run(spark: SparkSession, events: DataFrame, summary: jdbc.EventSummary, table: str, url: str | None) -> DataFrame:
+    work = new_work_dir(spark, table)
+    url = url or jdbc.embedded_derby_url(spark, work)
+    await_all([jobs.start_summary(events, summary, url, table, f"{work}/checkpoint")])
+    return jdbc.read_table(spark, url, table).drop(jdbc.DIGEST)
 
 
-def customer_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-customer order summary kept in a relational table, merged per micro-batch."""
-    work = new_work_dir(spark, "summary_upsert")
-    updates = jobs.customer_summary_updates(_stream(spark, _events_path(sf_dir)))
-    out = _upsert_run(spark, updates, work, "customer_summary", ["customer_id"], jobs.SUMMARY_COLUMNS,
-                      jobs.SUMMARY_TYPES)
-    return out.select("customer_id", "orders", "total_amount", "first_order_at", "last_order_at", "products")
+def customer_summary_upsert(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """Per-customer order summary kept in a relational table; a local session may go without a database URL."""
+    events = jobs.customer_summary_events(_stream(spark, _events_path(sf_dir)))
+    return _summary_run(spark, events, jobs.CUSTOMER_SUMMARY, "customer_summary", url)
 
 
-def order_status_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current status of every order kept in a relational table, upserted per micro-batch."""
-    work = new_work_dir(spark, "status_upsert")
-    updates = jobs.order_status_updates(_stream(spark, _events_path(sf_dir)))
-    return _upsert_run(spark, updates, work, "order_status", ["order_id"], jobs.ORDER_STATUS_COLUMNS,
-                       jobs.ORDER_STATUS_TYPES)
+def order_status_upsert(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """Current status of every order kept in a relational table; a local session may go without a database URL."""
+    events = jobs.order_status_events(_stream(spark, _events_path(sf_dir)))
+    return _summary_run(spark, events, jobs.ORDER_STATUS, "order_status", url)
 
 
-def jdbc_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Conversions merged by key into a relational table; replayed batches change nothing."""
+def jdbc_sink(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """Conversions merged by key into a relational table; a local session may go without a database URL."""
     work = new_work_dir(spark, "jdbc_sink")
-    url = jdbc.embedded_derby_url(work)
+    url = url or jdbc.embedded_derby_url(spark, work)
     q = jobs.start_jdbc_conversions(_stream(spark, _events_path(sf_dir)), url, "conversions", f"{work}/checkpoint")
     await_all([q])
     return jdbc.read_table(spark, url, "conversions").select("customer_id", "product_id", "order_time", "views")
@@ -344,7 +338,7 @@ def enrich_stream_static_run(spark: SparkSession, topic_path: str, folder: str,
     """Orders of the event stream joined with static customer, product and site tables.
 
     A stream-static join: each micro-batch of orders is joined with the latest
-    profile versions and the (size-checked, broadcast) catalog and site tables;
+    profile versions, the catalog and the site table;
     every order row is kept.
     """
     fields = ["event_type", "order_id", "customer_id", "product_id", "event_time", "amount", "store_id"]

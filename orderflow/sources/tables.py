@@ -50,4 +50,9 @@ def spread_small_scan(records: DataFrame, min_partitions: int | None = None) ->
 def load_records(spark: SparkSession, folder: str, name: str = EVENT_RECORDS) -> DataFrame:
     """The raw records of a topic table, with the declared record schema."""
     prepare_session(spark)
-    return spread_small_scan(spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name)))
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name))
+
+
+def load_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the event records and their place in delivery, for jobs that decode them; a small table uses every core."""
+    return spread_small_scan(load_records(spark, folder).select("timestamp", "partition", "offset", "value"))

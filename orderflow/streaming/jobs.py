@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.encoding import json_object
 from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope, stamp_processing_time, with_fields
+from orderflow.operators.events import DELIVERY_ORDER, with_event_id
 from orderflow.operators.routing import route, select_poison
-from orderflow.schemas import ORDER, PAYMENT, ROUTES, SHIPMENT, TOTAL_TYPE
+from orderflow.schemas import ORDER, PAYMENT, ROUTES, SHIPMENT
 from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch, query_id, start_topic_stream
 from orderflow.streaming import jdbc
 
@@ -128,78 +129,72 @@ def start_dead_letters(records: DataFrame, destination: str, checkpoint: str, tr
     return (writer.queryName(name) if name else writer).start()
 
 
-# Customer order summary upserted per micro-batch.
-SUMMARY_COLUMNS = ("customer_id", "orders", "total_amount", "first_order_at", "last_order_at", "products")
-SUMMARY_TYPES = ("customer_id VARCHAR(32672), orders BIGINT, total_amount DECIMAL(18,2), "
-                 "first_order_at TIMESTAMP, last_order_at TIMESTAMP, products BIGINT")
+def earliest_copies(records: DataFrame, fields: list[str], key: str, counts: Column) -> DataFrame:
+    """Each event's earliest delivered copy so far, as a running aggregate of a stream (update mode).
 
+    The state holds one copy of every event id. A row is emitted when an event
+    gains a copy; its ``key`` is null if the earliest copy doesn't meet
+    ``counts``. Events of which no copy does are left out.
+    """
+    decoded = with_event_id(with_fields(records.select(*DELIVERY_ORDER, "value"), ["event_id", *fields]))
+    meets = F.coalesce(counts & F.col(key).isNotNull(), F.lit(False))
+    copies = decoded.select("event_id", meets.alias("meets"), F.struct(*DELIVERY_ORDER, meets.alias("meets"), *fields).alias("copy"))
+    events = copies.groupBy("event_id").agg(F.min("copy").alias("first"), F.max("meets").alias("ever")).where("ever")
+    return events.select("event_id", *[(F.when(F.col("first.meets"), F.col(f"first.{f}")) if f == key else F.col(f"first.{f}")).alias(f)
+                                       for f in fields])
 
-def customer_summary_updates(records: DataFrame) -> DataFrame:
-    """Running per-customer order summary of a stream (update mode).
 
-    Order events are de-duplicated by ``event_id`` in state, so a copy in a
-    later micro-batch changes nothing; the aggregate state then holds each
-    customer's running figures, and each micro-batch emits the changed rows.
-    """
-    orders = with_fields(records.select("value"), ["event_id", "event_type", "customer_id", "product_id",
-                                                    "amount", "event_time"])
-    orders = orders.where((F.col("event_type") == ORDER) & F.col("event_id").isNotNull()
-                          & F.col("customer_id").isNotNull()).dropDuplicates(["event_id"])
-    return orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
-        F.min("event_time").alias("first_order_at"), F.max("event_time").alias("last_order_at"),
-        F.size(F.collect_set("product_id")).cast("long").alias("products"))
+def _with_digests(events: DataFrame, key: str) -> DataFrame:
+    return events.select("*", jdbc.digest("event_id").alias("event_digest"), F.when(F.col(key).isNotNull(), jdbc.digest(key)).alias(jdbc.DIGEST))
 
 
-ORDER_STATUS_COLUMNS = ("order_id", "status", "order_seen", "last_event_time")
-ORDER_STATUS_TYPES = "order_id VARCHAR(32672), status VARCHAR(32), order_seen BOOLEAN, last_event_time TIMESTAMP"
+CUSTOMER_SUMMARY = jdbc.EventSummary(
+    event_columns="customer_id VARCHAR(32672), product CHAR(64), amount DECIMAL(12,2), event_time TIMESTAMP",
+    columns="customer_id VARCHAR(32672), orders BIGINT, total_amount DECIMAL(18,2), first_order_at TIMESTAMP, "
+            "last_order_at TIMESTAMP, products BIGINT",
+    expressions=('MIN("customer_id")', "COUNT(*)", 'SUM(CAST("amount" AS DECIMAL(18,2)))', 'MIN("event_time")', 'MAX("event_time")',
+                 'COUNT(DISTINCT "product")'))
 
 
-def order_status_updates(records: DataFrame) -> DataFrame:
-    """Running status of each order (update mode); independent of arrival order.
+def customer_summary_events(records: DataFrame) -> DataFrame:
+    """Order events of a stream as the customer summary needs them."""
+    fields = ["event_type", "customer_id", "product_id", "amount", "event_time"]
+    orders = earliest_copies(records, fields, "customer_id", F.col("event_type") == ORDER)
+    product = F.when(F.col("product_id").isNotNull(), F.sha2("product_id", 256))
+    return _with_digests(orders, "customer_id").withColumn("product", product)
 
-    The state per order is a set of flags and a maximum time, all commutative,
-    so any arrival order and any repeat of an event give the same status.
-    """
-    rows = with_fields(records.select("value"), ["event_id", "event_type", "order_id", "status", "event_time"])
-    rows = rows.where(F.col("event_type").isin(ORDER, PAYMENT, SHIPMENT) & F.col("order_id").isNotNull()
-                      & F.col("event_id").isNotNull())
-    def flag(cond):
-        return F.max(F.when(cond, 1).otherwise(0))
-
-    agg = rows.groupBy("order_id").agg(
-        flag(F.col("event_type") == SHIPMENT).alias("shipped"),
-        flag((F.col("event_type") == PAYMENT) & (F.col("status") == "SUCCESS")).alias("paid"),
-        flag((F.col("event_type") == PAYMENT) & (F.col("status") == "FAILED")).alias("failed"),
-        flag(F.col("event_type") == PAYMENT).alias("any_payment"),
-        flag(F.col("event_type") == ORDER).alias("ordered"),
-        F.max("event_time").alias("last_event_time"))
-    status = (F.when(F.col("shipped") == 1, "SHIPPED").when(F.col("paid") == 1, "PAID")
-              .when(F.col("failed") == 1, "PAYMENT_FAILED").when(F.col("any_payment") == 1, "PAYMENT_PENDING")
-              .otherwise("CREATED"))
-    return agg.select("order_id", status.alias("status"), (F.col("ordered") == 1).alias("order_seen"),
-                      "last_event_time")
-
-
-def start_upsert(updates: DataFrame, url: str, table: str, keys: list[str], columns: tuple[str, ...],
-                 column_types: str, checkpoint: str, trigger: str | None = None, add: tuple[str, ...] = (),
-                 name: str | None = None, properties: dict[str, str] | None = None,
-                 mode: str = "update") -> StreamingQuery:
-    """Merge each micro-batch of ``updates`` into a JDBC table by key.
-
-    With a stateful aggregation in update mode each micro-batch carries the
-    new running values of the changed keys, which replace the stored ones.
+
+ORDER_STATUS = jdbc.EventSummary(
+    event_columns="order_id VARCHAR(32672), stage INTEGER, ordered INTEGER, event_time TIMESTAMP",
+    columns="order_id VARCHAR(32672), status VARCHAR(32), order_seen BOOLEAN, last_event_time TIMESTAMP",
+    expressions=('MIN("order_id")', "CASE MAX(\"stage\") WHEN 4 THEN 'SHIPPED' WHEN 3 THEN 'PAID' WHEN 2 THEN 'PAYMENT_FAILED' "
+                 "WHEN 1 THEN 'PAYMENT_PENDING' ELSE 'CREATED' END", 'CASE WHEN MAX("ordered") = 1 THEN TRUE ELSE FALSE END', 'MAX("event_time")'))
+
+
+def order_status_events(records: DataFrame) -> DataFrame:
+    """Order, payment and shipment events of a stream, each with how far it brings its order."""
+    fields = ["event_type", "order_id", "status", "event_time"]
+    events = earliest_copies(records, fields, "order_id", F.col("event_type").isin(ORDER, PAYMENT, SHIPMENT))
+    stage = (F.when(F.col("event_type") == SHIPMENT, 4).when(F.col("event_type") != PAYMENT, 0)
+             .when(F.col("status") == "SUCCESS", 3).when(F.col("status") == "FAILED", 2).otherwise(1))
+    return _with_digests(events, "order_id").withColumns({"stage": stage, "ordered": (F.col("event_type") == ORDER).cast("int")})
+
+
+def start_summary(events: DataFrame, summary: jdbc.EventSummary, url: str, table: str, checkpoint: str, trigger: str | None = None,
+                  properties: dict[str, str] | None = None) -> StreamingQuery:
+    """Keep a summary table of a stream's events in a database.
+
+    Each micro-batch replaces the events that it changes and works out again
+    only the keys that these touch, so copies and late events in any order give
+    the result of the whole input.
     """
-    spark = updates.sparkSession
-    jdbc.ensure_tables(spark, url, table, column_types, keys, properties)
+    jdbc.ensure_summary_tables(events.sparkSession, url, table, summary, properties)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        jdbc.merge_batch(batch, batch_id, url, table, keys, columns, column_types, add, properties,
-                         query_id(batch.sparkSession, checkpoint))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        jdbc.refresh_summary(batch, batch_id, url, table, summary, properties, query_id(batch.sparkSession, checkpoint))
 
-    writer = (updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .trigger(**_trigger_kwargs(trigger)).foreachBatch(merge))
-    return (writer.queryName(name) if name else writer).start()
+    return (events.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))
+            .queryName(table).foreachBatch(refresh).start())
 
 
 CONVERSION_TABLE_TYPES = "customer_id VARCHAR(32672), product_id VARCHAR(32672), order_time TIMESTAMP, views BIGINT"
@@ -219,7 +214,7 @@ def start_jdbc_conversions(records: DataFrame, url: str, table: str, checkpoint:
     spark = records.sparkSession
     keys = ["customer_id", "product_id", "order_time"]
     cols = ("customer_id", "product_id", "order_time", "views")
-    jdbc.ensure_tables(spark, url, table, CONVERSION_TABLE_TYPES, keys, properties)
+    jdbc.ensure_tables(spark, url, table, CONVERSION_TABLE_TYPES, properties)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         staged = batch.groupBy(*keys).agg(F.sum("views").alias("views"))

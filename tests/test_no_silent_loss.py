@@ -36,9 +36,9 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_long_ids_and_other_queries_batches_are_merged(spark):
-    url = jdbc.embedded_derby_url(new_work_dir(spark, "long_ids"))
+    url = jdbc.embedded_derby_url(spark, new_work_dir(spark, "long_ids"))
     keys, columns = ["customer_id", "product_id", "order_time"], ("customer_id", "product_id", "order_time", "views")
-    jdbc.ensure_tables(spark, url, "pairs", jobs.CONVERSION_TABLE_TYPES, keys)
+    jdbc.ensure_tables(spark, url, "pairs", jobs.CONVERSION_TABLE_TYPES)
     batch = spark.createDataFrame([("c" * 600, "p", ORIGIN, 1)], "customer_id string, product_id string, order_time timestamp, views long")
     for source in ("one", "one", "other"):
         jdbc.merge_batch(batch, 0, url, "pairs", keys, columns, jobs.CONVERSION_TABLE_TYPES, ("views",), source=source)

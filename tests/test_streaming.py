@@ -96,10 +96,10 @@ def test_batch_sink_skips_repeated_batch_id(spark):
 
 def test_jdbc_merge_is_idempotent_per_batch(spark):
     work = new_work_dir(spark, "jdbc")
-    url = jdbc.embedded_derby_url(work)
+    url = jdbc.embedded_derby_url(spark, work)
     keys = ["customer_id", "product_id", "order_time"]
     cols = ("customer_id", "product_id", "order_time", "views")
-    jdbc.ensure_tables(spark, url, "conv", jobs.CONVERSION_TABLE_TYPES, keys)
+    jdbc.ensure_tables(spark, url, "conv", jobs.CONVERSION_TABLE_TYPES)
     batch = spark.createDataFrame([("c", "p", "2026-09-01 10:00:00", 2)],
                                   "customer_id string, product_id string, order_time string, views long") \
         .withColumn("order_time", F.to_timestamp("order_time"))
@@ -130,10 +130,10 @@ def test_fanout_counts_every_destination(spark):
 
 def test_jdbc_merge_keeps_keys_that_differ_by_trailing_space(spark):
     work = new_work_dir(spark, "jdbc_space")
-    url = jdbc.embedded_derby_url(work)
+    url = jdbc.embedded_derby_url(spark, work)
     keys = ["customer_id", "product_id", "order_time"]
     cols = ("customer_id", "product_id", "order_time", "views")
-    jdbc.ensure_tables(spark, url, "conv", jobs.CONVERSION_TABLE_TYPES, keys)
+    jdbc.ensure_tables(spark, url, "conv", jobs.CONVERSION_TABLE_TYPES)
     batch = spark.createDataFrame([("c", "p", 1), ("c ", "p", 1)], "customer_id string, product_id string, views long") \
         .withColumn("order_time", F.to_timestamp(F.lit("2026-09-01 10:00:00")))
     assert jdbc.merge_batch(batch, 0, url, "conv", keys, cols, jobs.CONVERSION_TABLE_TYPES, ("views",))
