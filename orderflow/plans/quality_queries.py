@@ -8,7 +8,7 @@ from orderflow.operators import quality
 from orderflow.plans.sql_base import ENVELOPE, RECORDS, field, typed, utc_day
 from orderflow.session import new_work_dir
 from orderflow.sources.sinks import append_topic_batch
-from orderflow.sources.tables import load_events
+from orderflow.sources.tables import load_events, load_records
 
 
 def dedup_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def late_event_report(spark: SparkSession, sf_dir: str, delay_s: float = 5.0) ->
 
 def malformed_record_quarantine(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Write bad records with a reason to ``quarantined`` and all others unchanged to ``passed``; return the bad ones."""
-    records, target = load_events(spark, sf_dir), destination or new_work_dir(spark, "quarantine")
+    records, target = load_records(spark, sf_dir), destination or new_work_dir(spark, "quarantine")
     bad = quality.malformed_record_quarantine(records)
     append_topic_batch(bad, f"{target}/quarantined", columns=None)
     append_topic_batch(quality.processable_records(records), f"{target}/passed", columns=None)

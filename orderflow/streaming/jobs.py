@@ -153,7 +153,7 @@ CUSTOMER_SUMMARY = jdbc.EventSummary(
     columns="customer_id VARCHAR(32672), orders BIGINT, total_amount DECIMAL(18,2), first_order_at TIMESTAMP, "
             "last_order_at TIMESTAMP, products BIGINT",
     expressions=('MIN("customer_id")', "COUNT(*)", 'SUM(CAST("amount" AS DECIMAL(18,2)))', 'MIN("event_time")', 'MAX("event_time")',
-                 'COUNT(DISTINCT "product")'))
+                 f"COUNT(DISTINCT NULLIF(\"product\", '{jdbc.NONE}'))"))
 
 
 def customer_summary_events(records: DataFrame) -> DataFrame:

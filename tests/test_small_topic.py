@@ -119,13 +119,14 @@ def test_dead_letters_carry_the_clock(spark, folder):
 @pytest.mark.parametrize("arrivals", [(10, 5), (5, 10)])
 def test_the_earliest_copy_counts_whenever_it_comes(spark, arrivals):
     topic, work = new_work_dir(spark, "copies"), new_work_dir(spark, "copies_summary")
-    copies = [event(ORDER, 0, "X", "P", "e", amount=1), event(ORDER, 0, "Y", "P", "e", amount=2)]
+    first = [event(ORDER, 0, "X", "P", "e", amount=1), event(ORDER, 1, "X", None, "n"), event(ORDER, 1, "T", "P", "t")]
+    second = [event(ORDER, 0, "Y", "P", "e", amount=2), event(VIEW, 1, "T", "P", "t")]
     url = jdbc.embedded_derby_url(spark, work)
-    for number, (value, second) in enumerate(zip(copies, arrivals)):
-        batch = records(spark, [value], start_offset=number, arrival=[ORIGIN + timedelta(seconds=second)])
+    for values, second_of_arrival in zip((first, second), arrivals):
+        batch = records(spark, values, partition=second_of_arrival, arrival=[ORIGIN + timedelta(seconds=second_of_arrival)] * len(values))
         batch.coalesce(1).write.mode("append").parquet(topic)
         events = jobs.customer_summary_events(read_topic_stream(spark, topic))
         await_all([jobs.start_summary(events, jobs.CUSTOMER_SUMMARY, url, "summary", f"{work}/checkpoint")])
     kept = jdbc.read_table(spark, url, "summary").drop(jdbc.DIGEST)
     assert told(kept) == told(customer_order_summary(spark.read.parquet(topic)))
-    assert [r.customer_id for r in kept.collect()] == ["Y" if arrivals[1] < arrivals[0] else "X"]
+    assert {r.customer_id for r in kept.collect()} == ({"X", "Y"} if arrivals[1] < arrivals[0] else {"X", "T"})
