@@ -1,12 +1,13 @@
 """Scores of whole texts under a small neural language model.
 
-A log-bilinear model predicts each word from the two before it. It knows the
-most frequent words and one class for all others, is trained by
-noise-contrastive estimation on every training text, and is normalised
-exactly. Words of the other class share its probability by their counts, so a
-text's probability covers all of its words. Word counts are taken over all
-training texts; a dictionary of bounded size holds the frequent ones, and the
-counts of rare words reach the texts by a join.
+A log-bilinear model predicts each word from the two before it. It knows every
+word that is frequent enough to learn from, so its vocabulary grows with the
+training texts, and has one output for all rarer words. A word's probability
+is that of its class, times its own within the class; so it is normalised
+exactly without adding up the whole vocabulary. Rare words share their output's
+probability by their counts, so a text's probability covers all of its words.
+Word counts are taken over all training texts; every task knows those of the
+frequent words, and the counts of others reach the texts by a join.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 from orderflow.llm.tables import written
 
 END = b""                  # the token after a text's last word
-CLASSES = 512              # outputs of the model; the last one stands for all other words
+LEARNED_COUNT = 100        # the model knows all words that occur this often in training
+LEARNED_WORDS = 511        # and at least so many of the most frequent ones
 DIMENSIONS = 24
-DICTIONARY = 100_000       # frequent words whose counts every task knows
+DICTIONARY = 100_000       # frequent words whose counts every task knows, besides those of the model
 WARM_UP_TOKENS = 2_000_000 # about this many tokens give all tasks a common start
 ROUNDS = 2                 # the training texts are divided among rounds; tasks' models are averaged after each
 BATCH, NOISE, RATE = 4096, 64, 0.1
 COUNTER_WORDS = 1_000_000
+SCORED_TOKENS = 16_384     # tokens whose probabilities are computed together
+BLOCK_ROWS = 4096          # rows of parameters that are averaged together
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -60,10 +64,11 @@ class Vocabulary:
     n_words: int
 
     def __post_init__(self):
-        self.classes = min(CLASSES, len(self.words) + 1)
+        learned = max(LEARNED_WORDS, int((self.counts >= LEARNED_COUNT).sum()))
+        self.n_outputs = min(learned, len(self.words)) + 1  # the last one stands for all other words
         self.rank = {word: i for i, word in enumerate(self.words)}
         self.rank_of_end = self.rank[END]
-        known = self.counts[:self.classes - 1]
+        known = self.counts[:self.n_outputs - 1]
         self.other_tokens, self.other_words = self.n_tokens - int(known.sum()), self.n_words - len(known)
 
     def ranks(self, text: bytes | None) -> tuple[list[bytes], np.ndarray]:
@@ -72,11 +77,11 @@ class Vocabulary:
         return words, np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
 
     def outputs(self, ranks: np.ndarray) -> np.ndarray:
-        return np.where((ranks < 0) | (ranks >= self.classes), self.classes - 1, ranks)
+        return np.where((ranks < 0) | (ranks >= self.n_outputs), self.n_outputs - 1, ranks)
 
-    def class_log_counts(self) -> np.ndarray:
+    def log_shares(self) -> np.ndarray:
         """Log shares of the model's outputs among the training tokens."""
-        tokens = np.r_[self.counts[:self.classes - 1], self.other_tokens].astype(float) + 0.5
+        tokens = np.r_[self.counts[:self.n_outputs - 1], self.other_tokens].astype(float) + 0.5
         return np.log(tokens / tokens.sum())
 
 
@@ -85,6 +90,7 @@ def vocabulary(word_counts: DataFrame) -> Vocabulary:
     rarer = 0  # the count below the dictionary's words, so that no task sends more than its share of them
     if n_words > DICTIONARY:
         rarer = word_counts.agg(F.percentile_approx("n", 1 - DICTIONARY / n_words, 10 * n_words // DICTIONARY + 10_000)).first()[0]
+        rarer = min(rarer, LEARNED_COUNT - 1)
     top = word_counts.where(F.col("n") > rarer).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
     if END not in words:  # no training text
@@ -92,39 +98,71 @@ def vocabulary(word_counts: DataFrame) -> Vocabulary:
     return Vocabulary(words, counts, int(n_tokens), int(n_words))
 
 
+def class_starts(shares: np.ndarray) -> np.ndarray:
+    """The first output of each class, and the number of outputs.
+
+    Classes are runs of about ``1 / sqrt(share)`` words of similar frequency,
+    which makes the sums over classes and over a class's words shortest on
+    average. The last output is a class of its own.
+    """
+    place = np.r_[0, np.cumsum(np.sqrt(shares[:-1]))][:-1].astype(int)
+    return np.r_[0, np.flatnonzero(np.diff(place)) + 1, len(shares) - 1, len(shares)]
+
+
+def log_softmax_of(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of one chosen column in each row of ``scores``, which are overwritten."""
+    scores -= scores.max(1, keepdims=True)
+    picked = scores[np.arange(len(scores)), chosen]
+    return picked - np.log(np.exp(scores, out=scores).sum(1))
+
+
 class LogBilinear:
-    """Parameters in one matrix: vectors of the last word, of the one before, and of the predicted one with its bias."""
+    """Parameters in one matrix: vectors of the last word, of the one before, and of predicted words and classes with their biases."""
 
-    def __init__(self, parameters: np.ndarray):
-        self.all = parameters
-        self.last, self.before, self.target = np.split(parameters, 3)
+    def __init__(self, parameters: np.ndarray, starts: np.ndarray):
+        self.all, self.starts, n = parameters, starts, starts[-1]
+        self.last, self.before, self.target, self.classes = np.split(parameters, [n, 2 * n, 3 * n])
+        self.class_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
 
     @classmethod
     def start(cls, log_shares: np.ndarray) -> LogBilinear:
-        n = len(log_shares)
-        parameters = np.random.default_rng(0).normal(0, 0.1, (3 * n, DIMENSIONS + 1))
+        n, shares = len(log_shares), np.exp(log_shares)
+        starts = class_starts(shares)
+        parameters = np.random.default_rng(0).normal(0, 0.1, (3 * n + len(starts) - 1, DIMENSIONS + 1))
         parameters[:2 * n, -1] = 1.0  # so that a product of vectors holds the bias
-        parameters[2 * n:, -1] = log_shares
-        return cls(parameters.astype(np.float32))
+        parameters[2 * n:, -1] = np.r_[log_shares, np.log(np.add.reduceat(shares, starts[:-1]))]
+        return cls(parameters.astype(np.float32), starts)
+
+    def context(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        context = self.last[last] + self.before[before]
+        context[:, -1] = 1.0
+        return context
 
     def train(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray, log_shares: np.ndarray, squares: np.ndarray,
               rng: np.random.Generator) -> None:
-        """One pass of noise-contrastive estimation: tell the words that came from words drawn by their shares."""
+        """One pass: tell the words that came from words drawn by their shares, and predict the classes that came.
+
+        The first is noise-contrastive estimation, whose cost doesn't depend on
+        the number of words; classes are few enough for their exact likelihood.
+        """
         order = rng.permutation(len(outputs))
         shares, n, log_shares = np.exp(log_shares), len(log_shares), log_shares.astype(np.float32)
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
             word, a, b = outputs[rows], last[rows], before[rows]
             noise = rng.choice(n, NOISE, p=shares)
-            context = self.last[a] + self.before[b]
-            context[:, -1] = 1.0
+            context = self.context(a, b)
             true = (context * self.target[word]).sum(1) - log_shares[word] - np.log(NOISE)
             false = context @ self.target[noise].T - log_shares[noise] - np.log(NOISE)
             pull, push = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
-            to_context = pull[:, None] * self.target[word] + push @ self.target[noise]
+            by_class = context @ self.classes.T
+            by_class = np.exp(by_class - by_class.max(1, keepdims=True))
+            by_class /= -by_class.sum(1, keepdims=True)
+            by_class[np.arange(len(rows)), self.class_of[word]] += 1
+            to_context = pull[:, None] * self.target[word] + push @ self.target[noise] + by_class @ self.classes
             to_context[:, -1] = 0.0
-            touched = np.r_[a, b + n, word + 2 * n, noise + 2 * n]
-            change = np.concatenate([to_context, to_context, pull[:, None] * context, push.T @ context])
+            touched = np.r_[a, b + n, word + 2 * n, noise + 2 * n, np.arange(3 * n, len(self.all))]
+            change = np.concatenate([to_context, to_context, pull[:, None] * context, push.T @ context, by_class.T @ context])
             by_row = np.argsort(touched, kind="stable")
             touched = touched[by_row]
             first = np.flatnonzero(np.r_[True, touched[1:] != touched[:-1]])
@@ -132,17 +170,21 @@ class LogBilinear:
             squares[touched] += change * change
             self.all[touched] += RATE * change / np.sqrt(squares[touched] + 1e-8)
 
-    def log_probabilities(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tables whose sum is the log-probability of a word: by last word, by the one before, and by both to normalise."""
-        last, before = self.last.astype(float), self.before.astype(float)
-        last[:, -1], before[:, -1] = 1.0, 0.0
-        by_last, by_before = last @ self.target.T, before @ self.target.T
-        norm = np.empty((len(last), len(before)))
-        for i, scores in enumerate(by_last):
-            both = by_before + scores
-            most = both.max(1, keepdims=True)
-            norm[i] = most[:, 0] + np.log(np.exp(both - most).sum(1))
-        return by_last, by_before, norm
+    def log_probabilities(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log-probability of each output after its two words: of its class, and of itself within the class."""
+        found = np.empty(len(outputs))
+        for start in range(0, len(outputs), SCORED_TOKENS):
+            part = slice(start, start + SCORED_TOKENS)
+            classes = self.class_of[outputs[part]]
+            order = np.argsort(classes, kind="stable")
+            words, classes, context = outputs[part][order], classes[order], self.context(last[part][order], before[part][order])
+            logs = log_softmax_of(context @ self.classes.T, classes)
+            ends = np.searchsorted(classes, np.arange(len(self.starts)))
+            for first, end, low, high in zip(self.starts, self.starts[1:], ends, ends[1:]):
+                if low < high and end - first > 1:
+                    logs[low:high] += log_softmax_of(context[low:high] @ self.target[first:end].T, words[low:high] - first)
+            found[start + order] = logs
+        return found
 
 
 def contexts(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,22 +196,26 @@ def fit(texts: DataFrame, known: Vocabulary) -> LogBilinear:
     """The model after every row of ``texts`` (``text``, ``round``) was learned from once.
 
     One task first learns from a small sample, since models that start apart
-    can't be averaged. In each round all tasks then train on their own texts
-    from the common parameters, and the results are averaged by tokens. Only
-    averages reach the driver.
+    can't be averaged. In each round one task for each core then trains on its
+    own texts from the common parameters, and the results are averaged by
+    tokens. Only averages reach the driver.
     """
-    log_shares, end = known.class_log_counts(), min(known.rank_of_end, known.classes - 1)
+    log_shares, end = known.log_shares(), min(known.rank_of_end, known.n_outputs - 1)
     model, context = LogBilinear.start(log_shares), texts.sparkSession.sparkContext
-    squares = np.ones_like(model.all)
+    squares, starts = np.ones_like(model.all), model.starts
     shared_words = context.broadcast(known)
-    names = [f"{kind}{i}" for kind in "vs" for i in range(DIMENSIONS + 1)]  # parameters and their sums of squared steps
+
+    def average(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(seen * np.frombuffer(values, np.float32).astype(float) for seen, values in zip(parts["seen"], parts["values"]))
+        return pd.DataFrame({"block": parts["block"][:1], "values": [(total / parts["seen"].sum()).astype(np.float32).tobytes()]})
+
     warm_up = texts.sample(min(1.0, WARM_UP_TOKENS / max(known.n_tokens, 1)), seed=0).repartition(1)
     for part in [warm_up, *(texts.where(F.col("round") == number) for number in range(ROUNDS))]:
         start = context.broadcast((model.all, squares))
 
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words, (parameters, sums), seen = shared_words.value, start.value, 0
-            local, sums, rng = LogBilinear(parameters.copy()), sums.copy(), np.random.default_rng(0)
+            local, sums, rng = LogBilinear(parameters.copy(), starts), sums.copy(), np.random.default_rng(0)
             for batch in batches:
                 outputs = [words.outputs(words.ranks(text)[1]) for text in batch["text"]]
                 if outputs:
@@ -177,14 +223,17 @@ def fit(texts: DataFrame, known: Vocabulary) -> LogBilinear:
                     local.train(np.concatenate(outputs), last, before, log_shares, sums, rng)
                     seen += len(last)
             if seen:
-                both = np.hstack([local.all, sums]).astype(float) * seen
-                yield pd.DataFrame(both, columns=names).assign(row=np.arange(len(both)), seen=float(seen))
+                both = np.hstack([local.all, sums])
+                for block, row in enumerate(range(0, len(both), BLOCK_ROWS)):
+                    yield pd.DataFrame({"block": [block], "seen": [float(seen)], "values": [both[row:row + BLOCK_ROWS].tobytes()]})
 
-        trained = part.select("text").mapInPandas(train, ", ".join([*(f"{c} double" for c in names), "row long", "seen double"]))
-        mean = trained.groupBy("row").agg(*[(F.sum(c) / F.sum("seen")).alias(c) for c in names]).orderBy("row").toPandas()
+        trained = part.select("text").coalesce(context.defaultParallelism).mapInPandas(train, "block long, seen double, values binary")
+        mean = trained.groupBy("block").applyInPandas(average, "block long, values binary").toPandas().sort_values("block")
+        start.destroy()
         if len(mean):
-            parameters, squares = np.hsplit(mean[names].to_numpy(np.float32), 2)
-            model = LogBilinear(parameters.copy())
+            both = np.frombuffer(b"".join(mean["values"]), np.float32).reshape(len(squares), -1)
+            parameters, squares = np.hsplit(both, 2)
+            model = LogBilinear(parameters.copy(), starts)
     return model
 
 
@@ -203,29 +252,31 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
     training = rows.where(~F.col("held_out"))
     counts = written(training.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     known = vocabulary(counts)
-    by_last, by_before, norm = fit(training, known).log_probabilities()
-    shared = docs.sparkSession.sparkContext.broadcast((known, by_last, by_before, norm))
+    model = fit(training, known)
+    shared = docs.sparkSession.sparkContext.broadcast((known, model.all, model.starts))
     kind = docs.schema[id_column].dataType.simpleString()
     all_mass = np.log10(known.n_tokens + 0.5 * (known.n_words + 1))
     other_mass = np.log10(known.other_tokens + 0.5 * (known.other_words + 1))
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, by_last, by_before, norm = shared.value
-        log_counts, others = np.log10(words.counts + 0.5), words.classes - 1
+        words, parameters, starts = shared.value
+        model, log_counts, others = LogBilinear(parameters, starts), np.log10(words.counts + 0.5), words.n_outputs - 1
         end = min(words.rank_of_end, others)
         for batch in batches:
-            found = []
+            found, in_texts = [], []
             for content in batch["text"]:
                 tokens, ranks = words.ranks(content)
                 outputs = words.outputs(ranks)
-                last, before = contexts(outputs, end)
-                model = (by_last[last, outputs] + by_before[before, outputs] - norm[last, before]).sum() / np.log(10)
+                in_texts.append((outputs, *contexts(outputs, end)))
                 in_dictionary = ranks >= 0
-                model += log_counts[ranks[in_dictionary & (outputs == others)]].sum() - (outputs == others).sum() * other_mass
+                within_others = log_counts[ranks[in_dictionary & (outputs == others)]].sum() - (outputs == others).sum() * other_mass
                 rare = [tokens[i] for i in np.flatnonzero(~in_dictionary)]
                 n_known = int((words.counts[ranks[in_dictionary]] > 0).sum())
-                found.append((len(tokens), n_known, log_counts[ranks[in_dictionary]].sum(), model, rare))
+                found.append((len(tokens), n_known, log_counts[ranks[in_dictionary]].sum(), within_others, rare))
             found = pd.DataFrame(found, columns=["n_tokens", "n_known", "base", "model", "rare"])
+            if in_texts:
+                logs = model.log_probabilities(*map(np.concatenate, zip(*in_texts)))
+                found["model"] += np.add.reduceat(logs, np.cumsum(found["n_tokens"]) - found["n_tokens"]) / np.log(10)
             yield pd.concat([batch[["id", "held_out"]].reset_index(drop=True), found], axis=1)
 
     scored = rows.select("id", "held_out", "text").mapInPandas(

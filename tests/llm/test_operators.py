@@ -105,9 +105,20 @@ def test_model_is_normalised_and_beats_word_counts_where_order_matters(spark):
     total = sum(counts.values())
     want = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in [*docs.first().text.split(), ""])
     assert min(abs(r.base_score - want) for r in rows) < 1e-6
-    model = language_model.LogBilinear.start(np.log(np.full(5, 0.2)))
-    by_last, by_before, norm = model.log_probabilities()
-    assert np.allclose(np.exp(by_last[:, None] + by_before[None] - norm[..., None]).sum(-1), 1)
+    model = language_model.LogBilinear.start(np.log(np.full(30, 1 / 30)))
+    outputs, last, before = (a.ravel() for a in np.indices((30, 30, 30)))
+    assert len(model.classes) < 10
+    assert np.allclose(np.exp(model.log_probabilities(outputs, last, before)).reshape(30, -1).sum(0), 1, atol=1e-5)
+
+
+def test_model_learns_the_order_of_all_words_that_are_frequent_enough(spark):
+    common, content = [f"c{i}" for i in range(600)], [f"w{i}" for i in range(40)]
+    rng = np.random.default_rng(0)
+    texts = [" ".join([*common, *rng.permutation(common), *content]) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, " ".join(content)), (-2, " ".join(content[::-1]))], "doc_id long, text string")
+    rows = {r.id: r for r in language_model.score(docs, "doc_id", F.col("doc_id") < 0).where("held_out").collect()}
+    assert abs(rows[-1].base_score - rows[-2].base_score) < 1e-6
+    assert rows[-1].score > rows[-2].score + 10
 
 
 # Quality rules
