@@ -1,8 +1,9 @@
 """License scans of file trees, in DataFrame operations only.
 
-License notices in files are compared with license templates by the cosine of
-their TF-IDF vectors. A license file speaks for its directory, and a file
-without a notice of its own takes the license of its nearest directory.
+An SPDX tag names a file's license. Other notices, wrapped over several lines
+or not, are compared with license templates by the cosine of their TF-IDF
+vectors. A license file speaks for its directory, and a file without a notice
+of its own takes the license of its nearest directory.
 """
 
 from __future__ import annotations
@@ -21,12 +22,19 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
                    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                         "option) any later version."),
     ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                          "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                          "option) any later version."),
     ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -43,6 +51,13 @@ TEMPLATES = [
 NOTICE = r"(?i)licen[sc]e|public domain|SPDX-|permission (?:is|to use)|redistribution and use"
 LICENSE_FILE = r"(?i)^(?:un)?licen[sc]e|^copying|^notice"
 LEAST_COSINE = 0.6
+#: Neighbouring comment lines with text, and the lines without text between paragraphs.
+COMMENT_LINES = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%|<!--)[^\nA-Za-z0-9]*+[A-Za-z0-9][^\n]*+\n?+)++"
+BETWEEN_PARAGRAPHS = r"\n[^\nA-Za-z0-9]*+(?=\n)"
+#: A tag with its expression, such as ``(MIT OR Apache-2.0)``.
+SPDX_ID = r"\(*[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?\)*"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # after it, license files show notices for others to use
 
 
 def _terms(text: Column) -> Column:
@@ -85,6 +100,12 @@ def notice_matches(notices: DataFrame, templates: list[tuple[str, str]]) -> Data
             .select("repo", "path", "best.license", "best.cosine"))
 
 
+def _notices(text: Column) -> Column:
+    """Lines, runs of comment lines, and paragraphs that may be license notices."""
+    parts = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0)), F.split(text, BETWEEN_PARAGRAPHS))
+    return F.array_distinct(F.filter(parts, lambda part: part.rlike(NOTICE)))
+
+
 def _ancestors(directory: Column) -> Column:
     """A directory and all above it up to the root, each with its depth."""
     parts = F.filter(F.split(directory, "/"), lambda p: p != "")
@@ -97,18 +118,20 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None) -> Da
 
     ``found_in`` is ``file`` for a notice in the file itself, the license
     directory for an inherited license (empty for the root), and null without
-    one. Of several licenses the closest match counts. Null repositories and
+    one. An SPDX tag counts before other notices, and of those the closest match. Null repositories and
     paths count as empty, null texts have no notice, repeated rows get the same
     answer, and carried columns named like a result are replaced.
     """
     templates = templates or TEMPLATES
     clean = [F.coalesce(c, F.lit("")).alias(c) for c in ("repo", "path")]
     name, directory = F.regexp_extract("path", "[^/]*$", 0), F.regexp_replace("path", "/*[^/]*$", "")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    notices = (files.where(F.col("text").rlike(NOTICE)).select(*clean, "text")
-               .select("repo", "path", F.explode(F.when(name.rlike(LICENSE_FILE), F.array_append(lines, F.col("text")))
-                                                 .otherwise(lines)).alias("notice")))
-    own = notice_matches(notices, templates)
+    noticed = files.where(F.col("text").rlike(NOTICE)).select(*clean, "text", F.regexp_extract("text", SPDX_TAG, 1).alias("tag"))
+    terms, found = F.substring_index("text", END_OF_TERMS, 1), _notices(F.col("text"))
+    notices = noticed.where(F.col("tag") == "").select("repo", "path", F.explode(
+        F.when(name.rlike(LICENSE_FILE), F.array_append(_notices(terms), F.col("text"))).otherwise(found)).alias("notice"))
+    tagged = noticed.where(F.col("tag") != "").select("repo", "path", F.col("tag").alias("license"), F.lit(1.0).alias("cosine"), F.lit(True).alias("by_tag"))
+    own = (notice_matches(notices, templates).withColumn("by_tag", F.lit(False)).unionByName(tagged).groupBy("repo", "path")
+           .agg(F.max(F.struct("by_tag", "cosine", "license")).alias("best")).select("repo", "path", "best.license", "best.cosine"))
     directories = (own.where(name.rlike(LICENSE_FILE)).groupBy("repo", directory.alias("directory"))
                    .agg(F.max(F.struct("cosine", "license")).alias("declared")))
     above = (files.select(*clean).select("repo", directory.alias("of")).distinct()

@@ -162,6 +162,24 @@ def test_files_take_the_license_of_the_nearest_directory(spark):
                    ("r", "a/y.py"): ("MIT", ""), ("r", "a/b/z.py"): ("Apache-2.0", "file"), ("other", "a/x.py"): (None, None), ("", ""): (None, None)}
 
 
+def test_wrapped_notices_tags_and_license_headings_are_read(spark):
+    mit = ("# Copyright 2020 Somebody\n#\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "# of this software and associated documentation files (the \"Software\"), to deal\n"
+           "# in the Software without restriction, including without limitation the rights\n"
+           "# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+           "# copies of the Software, and to permit persons to whom the Software is\n"
+           "# furnished to do so, subject to the following conditions:\nimport os\nprint(os.name)\n")
+    gpl = ("/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */\nint main() {}")
+    heading = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991\n"
+    shown = "\n                     END OF TERMS AND CONDITIONS\n\n" + gpl
+    files = {"a.py": mit, "b.c": gpl, "c.rs": "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}", "d.h": "/* SPDX-License-Identifier: GPL-2.0-only */",
+             "e.html": "<!-- SPDX-License-Identifier: Zlib-->", "old/COPYING": heading + shown, "old/x.c": "int x;"}
+    rows = licenses.scan(spark.createDataFrame([("r", *f) for f in files.items()], "repo string, path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {"a.py": "MIT", "b.c": "GPL-2.0-or-later", "c.rs": "MIT OR Apache-2.0", "d.h": "GPL-2.0-only",
+                                                 "e.html": "Zlib", "old/COPYING": "GPL-2.0-only", "old/x.c": "GPL-2.0-only"}
+
+
 # Fingerprints
 
 def test_likeness_is_near_the_shared_part_of_shingles(spark):
