@@ -27,9 +27,12 @@ from orderflow.schemas import AMOUNT_TYPE, PAYLOAD_TYPES
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+EXPONENT = r"^-?[0-9.]+[eE][+-]?[0-9]+$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
-# A date and a time of day; less would be completed with today's date or midnight.
-FULL_TIME = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}"
+# A date, a time of day and perhaps an offset from UTC: less would be completed
+# with today's date or midnight, and a region name isn't ISO-8601.
+FULL_TIME = (r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,9})?)?"
+             r"\s*(Z|[+-][0-9]{1,2}(:?[0-9]{2})?)?\s*$")
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -41,16 +44,20 @@ def value_text(value: Column | str = "value") -> Column:
 FIELD_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"  # keeps what kind of value each one is
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "end of value"
 
 
 def field_map(text: Column, kind: str = FIELD_MAP) -> Column:
     """The top-level names and values of a JSON object (values as JSON text, or variants); null otherwise.
 
-    The text is read as the only element of an array, so that text after the
-    object makes it invalid.
+    The text is read as the first of two elements of an array, of which the
+    second is a mark. Anything after the object, even text that closes the array
+    itself, moves or removes the mark and makes the value invalid.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
-    return F.when(F.is_valid_utf8(text) & (F.size(elements) == 1), elements[0])
+    mark = f',{{"{END_MARK}":"0"}}]'
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(mark)), f"array<{kind}>", STRICT)
+    whole = (F.size(elements) == 2) & elements[1][END_MARK].isNotNull()
+    return F.when(F.is_valid_utf8(text) & whole, elements[0])
 
 
 def value_kind(value: Column) -> Column:
@@ -71,13 +78,26 @@ def with_json_fields(df: DataFrame, text: str, fields: Iterable[str],
     return df.select(*keep, *[parsed.getItem(f).alias(n) for f, n in zip(fields, names)])
 
 
-def typed_field(name: str, raw: Column) -> Column:
-    """Convert the raw text of payload field ``name`` to its declared type.
+def decimal_field(name: str, raw: Column, text: Column) -> Column:
+    """A decimal of payload field ``name`` out of the value ``text``.
+
+    The map of names writes numbers from ten million on with an exponent and
+    may round them. Such a value is looked up again as a variant, which keeps
+    its digits and tells a number from a string.
+    """
+    plain = F.trim(raw)
+    exact = field_map(text, VARIANT_MAP)[name]
+    number = F.when(value_kind(exact) == "number", F.try_variant_get(exact, "$", AMOUNT_TYPE.simpleString()))
+    return F.when(plain.rlike(PLAIN_DECIMAL), plain.try_cast(AMOUNT_TYPE)).when(raw.rlike(EXPONENT), number)
+
+
+def typed_field(name: str, raw: Column, text: Column) -> Column:
+    """Convert the raw text of payload field ``name`` of the value ``text`` to its declared type.
 
     Times are ISO-8601 text in either the microsecond ``+00:00`` or the
     millisecond ``Z`` form; text that is not a timestamp gives null rather than
-    failing the job. ``quantity`` must be an integer and ``amount`` a plain
-    decimal number (a JSON number or a string holding one) that fits
+    failing the job. ``quantity`` must be an integer and ``amount`` a JSON
+    number, or a string holding a plain decimal number, that fits
     DECIMAL(12,2); anything else is null.
     """
     kind = PAYLOAD_TYPES.get(name, T.StringType())
@@ -86,8 +106,7 @@ def typed_field(name: str, raw: Column) -> Column:
     if isinstance(kind, T.IntegerType):
         return F.when(raw.rlike(PLAIN_INTEGER), raw.try_cast(T.IntegerType()))
     if isinstance(kind, T.DecimalType):
-        trimmed = F.trim(raw)
-        return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast(AMOUNT_TYPE))
+        return decimal_field(name, raw, text)
     return raw
 
 
@@ -98,6 +117,6 @@ def decode_fields(df: DataFrame, fields: Iterable[str], value: str = "value") ->
     with_text = df.withColumn(text, value_text(value))
     raw_names = [f"__raw_{f}" for f in fields]
     parsed = with_json_fields(with_text, text, fields, raw_names)
-    typed = [typed_field(f, F.col(r)).alias(f) for f, r in zip(fields, raw_names)]
+    typed = [typed_field(f, F.col(r), F.col(text)).alias(f) for f, r in zip(fields, raw_names)]
     keep = [c for c in df.columns if c not in fields]
     return parsed.select(*keep, *typed)
