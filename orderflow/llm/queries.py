@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import html_text, language_model, mixing, packing, quality, secrets, simhash
+from orderflow.llm import html_text, language_model, mixing, packing, quality, secrets, simhash, threshold_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a model that learned from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score(_table(spark, folder, "documents"), "doc_id", held_out).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, by inner products of components in 1024ths."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", threshold_search.whole_numbers("embedding", 1024).alias("numbers"))
+    found = threshold_search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, "vec_id", "numbers", 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
