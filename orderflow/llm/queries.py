@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import html_text, language_model, mixing, packing, quality, secrets, simhash, threshold_search
+from orderflow.llm import (collocations, html_text, language_model, mixing, packing, quality, secrets, simhash,
+                           threshold_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +76,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select("vec_id", threshold_search.whole_numbers("embedding", 1024).alias("numbers"))
     found = threshold_search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, "vec_id", "numbers", 10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words of every language whose words belong together most."""
+    return collocations.collocations(collocations.frequent_phrases(_table(spark, folder, "documents")))
