@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE_BLOCK = 16_384  # vectors
+CANDIDATE_BLOCK = 8_192  # vectors
 QUERY_BLOCK = 4_096
 FOUND = "query_id long, id long, score long"
 
@@ -55,7 +55,7 @@ class SortedLists:
         while depth < size:
             end = min(depth + step, size) if len(used) else size
             places = np.arange(depth, end)
-            met = np.where(falling[:, None], self.rising[used][:, size - 1 - places], self.rising[used][:, places])
+            met = self.rising[used[:, None], np.where(falling[:, None], size - 1 - places, places)]
             fresh = np.zeros(size, bool)
             fresh[met if end < size else slice(None)] = True
             fresh = np.flatnonzero(fresh & unseen)
@@ -79,8 +79,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, id_col: str, vector_col: st
     """
     def dealt(rows: DataFrame, own: str, block: int, other: str, others: int) -> DataFrame:
         numbered = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).dropna()
-        own_block = F.pmod(F.xxhash64("id"), F.lit(block)).alias(own)
-        return numbered.select("id", "vector", own_block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        own_block = F.pmod(F.xxhash64("id"), F.lit(block)).cast("int").alias(own)  # the same type on both sides
+        copies = numbered.select("id", "vector", own_block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        # A number of its own keeps Spark from joining these small but slow groups into one task.
+        return copies.repartition(4 * block * others, "query_block", "candidate_block")
 
     def blocks(rows: DataFrame, size: int) -> int:
         return -(-rows.count() // size) or 1
@@ -89,10 +91,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, id_col: str, vector_col: st
         if query_rows.empty or candidate_rows.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
         width = max(query_rows["vector"].map(len).max(), candidate_rows["vector"].map(len).max())
-        lists = SortedLists(candidate_rows["id"].to_numpy(), _matrix(candidate_rows["vector"], width))
-        found = [(q, *lists.best(v, k, q)) for q, v in zip(query_rows["id"], _matrix(query_rows["vector"], width))]
+        asked_rows, held_rows = _matrix(query_rows["vector"], width), _matrix(candidate_rows["vector"], width)
+        if float(np.abs(asked_rows).max(initial=0)) * float(np.abs(held_rows).max(initial=0)) * width < 2**53:
+            asked_rows, held_rows = asked_rows.astype(float), held_rows.astype(float)  # as exact, and faster
+        lists = SortedLists(candidate_rows["id"].to_numpy(), held_rows)
+        found = [(q, *lists.best(v, k, q)) for q, v in zip(query_rows["id"], asked_rows)]
         return pd.DataFrame({"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
-                             "id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
+                             "id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found]).astype(np.int64)})
 
     n_queries, n_candidates = blocks(queries, QUERY_BLOCK), blocks(candidates, CANDIDATE_BLOCK)
     asked = dealt(queries, "query_block", n_queries, "candidate_block", n_candidates).groupBy("query_block", "candidate_block")
