@@ -4,15 +4,16 @@ A phrase can be frequent only if the shorter phrases inside it are. So the
 documents needn't be searched level by level: a sample proposes the phrases that
 look frequent, under a lowered threshold, and one pass over all documents counts
 these and their border, which is every phrase that wasn't proposed while all
-shorter phrases inside it were. Both counts are exact. Should a phrase of the
-border prove frequent, longer phrases around it may be, too: it joins the
-proposals, and another pass counts what the border gains, until it holds no more
-surprises. The sample therefore decides how much is counted at a time and never
-what is found.
+shorter phrases inside it were. Should a phrase of the border prove frequent,
+longer phrases around it may be, too: it joins the proposals, and another pass
+counts what the border gains, until it holds no more surprises. The sample
+therefore decides how much is counted at a time and never what is found.
 
-Proposals are kept as bits of a table of fixed size that every task gets. Phrases
-that share a bit are counted without need, which does no harm. In a corpus that
-fills the table, a pass counts more phrases, but finds the same.
+Most phrases of the border are rare, so these passes count hashes. The phrases
+that they find frequent are then counted once more by their text, which is exact
+even where hashes agree. Proposals are kept as bits of a table of fixed size that
+every task gets. Phrases that share a bit are counted without need, which does no
+harm: in a corpus that fills the table, a pass counts more, but finds the same.
 
 Texts are split at ``. , ; : ! ?`` and line ends into pieces, and those at spaces
 and tabs into words; the letters A to Z count as small ones. No phrase reaches over
@@ -22,9 +23,10 @@ the end of a piece. A null text is empty, and a null language is ``und``.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -39,12 +41,11 @@ TOP = 2000  # phrases of a language
 CONTAINED_PERCENT = 50  # a phrase is dropped if so many of its occurrences are in one longer phrase
 SAMPLE_SHARE = 0.25
 SAMPLE_MARGIN = 0.8  # of the count that a frequent phrase would have in the sample
-SLOT_BITS = 27  # a table of 16 MB
+TABLE_BITS = 27  # 16 MB
 BUCKET = 32_768  # bits that one row of Spark's bitmap functions holds
-CHUNK_WORDS = 2_000_000  # that a task counts at a time; a longer text is a chunk of its own
+CHUNK_WORDS = 1_000_000  # that a task counts at a time; a longer text is a chunk of its own
 PIECE_END = b"\xff"  # a byte that UTF-8 doesn't use
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
-COUNTED = "lang string, words int, phrase string, slot long, proposed boolean, n long"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -65,36 +66,29 @@ class Chunk:
         self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
         self.size += len(words)
 
-    def levels(self, proposed: np.ndarray | None, max_words: int) -> Iterator[tuple]:
-        """Per phrase length: its distinct phrases' first places, slots and counts, and the slot of each place.
+    def numbered(self, max_words: int) -> np.ndarray:
+        """The word numbers of all texts, with room for a phrase at the end."""
+        return np.concatenate([*self.parts, np.zeros(max_words, np.int64)])
 
-        Only phrases are visited whose shorter phrases are ``proposed`` (all of them without a table).
-        """
-        ids = np.concatenate([*self.parts, np.zeros(max_words, np.int64)])
+    def visited(self, ids: np.ndarray, proposed: np.ndarray | None, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per phrase length the places of phrases whose shorter phrases are all ``proposed``, and the hashes of these phrases."""
         seed = xxhash.xxh32_intdigest(self.lang.encode())
-        hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.numbers], np.uint64)[ids]
-        rank, mixed = ids, hashes
-        places = np.flatnonzero(ids)
-        for words in range(1, max_words + 1):
-            if words > 1:
-                inside = np.zeros(len(ids), bool)
-                inside[places if proposed is None else places[has(proposed, slots[places])]] = True
-                places = np.flatnonzero(inside[:-1] & inside[1:])
-                ends = places + words - 1
-                mixed[places] = (mixed[places] ^ (mixed[places] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[ends]
-                keys = rank[places] * len(self.numbers) + ids[ends]
-            else:
-                keys, mixed = ids[places], hashes.copy()
-            slots = ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            rank = np.zeros(len(ids), np.int64)
-            rank[places] = inverse
-            yield words, ids, places[first], slots, counts
+        word = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.numbers], np.uint64)[ids]
+        places, hashes = np.flatnonzero(ids), word.copy()
+        yield 1, places, hashes[places]
+        for words in range(2, max_words + 1):
+            inside = np.zeros(len(ids), bool)
+            inside[places if proposed is None else places[has(proposed, hashes[places])]] = True
+            places = np.flatnonzero(inside[:-1] & inside[1:])
+            mixed = (hashes[places] + np.uint64(words)) * np.uint64(0x9E3779B97F4A7C15) ^ word[places + words - 1]
+            hashes[places] = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            yield words, places, hashes[places]
 
 
-def has(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Which slots are set in a table of bits."""
-    return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+def has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which phrases have their bit set in a table."""
+    bits = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -112,56 +106,70 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     yield from chunks.values()
 
 
-def _table(slots: DataFrame, table: np.ndarray | None = None) -> np.ndarray:
-    """A table of bits with the given ``slot`` values set, besides those of an earlier table."""
-    number = F.col("slot") + 1
-    rows = slots.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
-    out = np.zeros((1 << SLOT_BITS) // 8, np.uint8) if table is None else table.copy()
+def _table(hashes: DataFrame, table: np.ndarray | None = None) -> np.ndarray:
+    """A table with the bits of the phrases in column ``hash`` set, besides those of an earlier table."""
+    number = F.shiftrightunsigned("hash", 64 - TABLE_BITS) + 1
+    rows = hashes.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    out = np.zeros((1 << TABLE_BITS) // 8, np.uint8) if table is None else table.copy()
     for row in rows.toLocalIterator():
         at = (row.bucket - 1) * BUCKET // 8
         out[at:at + BUCKET // 8] |= np.frombuffer(row.bits, np.uint8)
     return out
 
 
-def _proposals(texts: DataFrame, min_count: int, max_words: int, share: float) -> np.ndarray:
-    """The phrases that look frequent in a sample, all but the longest."""
+def _hash_counts(texts: DataFrame, proposed: np.ndarray | None, before: np.ndarray | None, max_words: int) -> DataFrame:
+    """Counts of the proposals and their border by hash, without those that were counted with the table ``before``.
+
+    ``surprising`` tells phrases of the border that a longer phrase may hold.
+    """
+    context = texts.sparkSession.sparkContext
+    now, then = context.broadcast(proposed), context.broadcast(before)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            for _, _, first, slots, counts in chunk.levels(None, max_words - 1):
-                yield pa.RecordBatch.from_arrays([pa.array(slots[first]), pa.array(counts)], ["slot", "n"])
+            ids = chunk.numbered(max_words)
+            known = np.ones(len(ids), bool)  # places of phrases that were proposed before, at first those of no words
+            for words, places, hashes in chunk.visited(ids, now.value, max_words):
+                if then.value is not None:
+                    counted = known[places] & known[places + 1]
+                    known = np.zeros(len(ids), bool)
+                    known[places[counted & has(then.value, hashes)]] = True
+                    hashes = hashes[~counted]
+                hashes, counts = np.unique(hashes, return_counts=True)
+                border = np.full(len(hashes), words < max_words and now.value is not None)
+                if border.any():
+                    border = ~has(now.value, hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(border), pa.array(counts)], ["hash", "surprising", "n"])
 
-    lowered = max(1, int(SAMPLE_MARGIN * share * min_count))
-    seen = texts.sample(share, seed=1).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    return _table(seen.where(F.col("n") >= lowered))
+    counts = texts.mapInArrow(count, "hash long, surprising boolean, n long")
+    return counts.groupBy("hash", "surprising").agg(F.sum("n").alias("n"))
 
 
-def _counts(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None, max_words: int) -> DataFrame:
-    """Exact counts of the proposals and their border, without those that were counted ``before``."""
-    context = texts.sparkSession.sparkContext
-    now, then = context.broadcast(proposed), context.broadcast(before)
+def _phrase_counts(texts: DataFrame, frequent: np.ndarray, max_words: int) -> DataFrame:
+    """Exact counts, by text, of the phrases in a table, and of all words of each language."""
+    table = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            names = pa.array(list(chunk.numbers), pa.binary())
-            known = None  # places of phrases that were proposed before
-            for words, ids, first, slots, counts in chunk.levels(now.value, max_words):
-                if words == 1:
-                    total = [[chunk.lang], [0], [""], [0], [True], [int(counts.sum())]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(total, types)], columns)
-                if then.value is not None:
-                    counted = np.ones(len(ids), bool) if words == 1 else known & np.append(known[1:], False)
-                    known = counted & has(then.value, slots) & (ids > 0)
-                    new = ~counted[first]
-                    first, counts = first[new], counts[new]
+            names, ids = pa.array(list(chunk.numbers), pa.binary()), chunk.numbered(max_words)
+            yield rows(chunk.lang, 0, pa.array([""]), [np.count_nonzero(ids)])
+            rank = np.zeros(len(ids), np.int64)
+            for words, places, hashes in chunk.visited(ids, table.value, max_words):
+                places = places[has(table.value, hashes)]
+                kinds, keys = pd.factorize(rank[places] * len(names) + ids[places + words - 1])
+                rank[places] = kinds
+                first = np.empty(len(keys), np.int64)
+                first[kinds] = places
                 parts = [names.take(pa.array(ids[first + i])) for i in range(words)]
-                phrase = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-                own = [pa.array([chunk.lang] * len(first), pa.string()), pa.array(np.full(len(first), words, np.int32)), phrase]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(slots[first]), pa.array(has(now.value, slots[first])), pa.array(counts)], columns)
+                yield rows(chunk.lang, words, pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), np.bincount(kinds, minlength=len(keys)))
+
+    def rows(lang: str, words: int, phrases: pa.Array, counts: Sequence[int]) -> pa.RecordBatch:
+        size = len(phrases)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * size, pa.string()), pa.array([words] * size, pa.int32()), phrases,
+                                           pa.array(counts, pa.int64())], ["lang", "words", "phrase", "n"])
 
-    columns = [part.split()[0] for part in COUNTED.split(", ")]
-    types = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.bool_(), pa.int64()]
-    return (texts.mapInArrow(count, COUNTED).groupBy("lang", "words", "phrase")
-            .agg(F.first("slot").alias("slot"), F.first("proposed").alias("proposed"), F.sum("n").alias("n")))
+    counts = texts.mapInArrow(count, "lang string, words int, phrase string, n long")
+    return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
@@ -172,17 +180,17 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     ``words`` has the number of all words of a language.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    proposed, before, found = _proposals(texts, min_count, max_words, sample_share), None, None
+    lowered = max(1, int(SAMPLE_MARGIN * sample_share * min_count))
+    sampled = _hash_counts(texts.sample(sample_share, seed=1), None, None, max_words - 1)
+    proposed, before, frequent = _table(sampled.where(F.col("n") >= lowered)), None, None
     while True:
-        counts = _counts(texts, proposed, before, max_words)
-        if before is not None:  # all words were counted the first time
-            counts = counts.where(F.col("words") > 0)
-        new = written(counts.where((F.col("n") >= min_count) | (F.col("words") == 0)), "phrases")
-        found = new if found is None else found.unionByName(new)
-        surprises = new.where(~F.col("proposed") & (F.col("words") < max_words))
+        found = written(_hash_counts(texts, proposed, before, max_words).where(F.col("n") >= min_count), "phrase_hashes")
+        frequent = _table(found, frequent)
+        surprises = found.where("surprising")
         if surprises.isEmpty():
-            return found.select("lang", "words", "phrase", "n")
+            break
         before, proposed = proposed, _table(surprises, proposed)
+    return written(_phrase_counts(texts, frequent, max_words).where((F.col("n") >= min_count) | (F.col("words") == 0)), "phrases")
 
 
 def _part(first: Column | int, words: Column | int) -> Column:
