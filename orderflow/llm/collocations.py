@@ -42,8 +42,9 @@ CONTAINED_PERCENT = 50  # a phrase is dropped if so many of its occurrences are
 SAMPLE_SHARE = 0.25
 SAMPLE_MARGIN = 0.8  # of the count that a frequent phrase would have in the sample
 TABLE_BITS = 27  # 16 MB
+RANGES_PER_TASK = 16  # of hashes that are added up together
 BUCKET = 32_768  # bits that one row of Spark's bitmap functions holds
-CHUNK_WORDS = 1_000_000  # that a task counts at a time; a longer text is a chunk of its own
+CHUNK_WORDS = 500_000  # that a task counts at a time; a longer text is a chunk of its own
 PIECE_END = b"\xff"  # a byte that UTF-8 doesn't use
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
@@ -117,13 +118,17 @@ def _table(hashes: DataFrame, table: np.ndarray | None = None) -> np.ndarray:
     return out
 
 
-def _hash_counts(texts: DataFrame, proposed: np.ndarray | None, before: np.ndarray | None, max_words: int) -> DataFrame:
-    """Counts of the proposals and their border by hash, without those that were counted with the table ``before``.
+def _hash_counts(texts: DataFrame, proposed: np.ndarray | None, before: np.ndarray | None, max_words: int, min_count: int) -> DataFrame:
+    """Frequent hashes among the proposals and their border, without phrases that were counted with the table ``before``.
 
-    ``surprising`` tells phrases of the border that a longer phrase may hold.
+    ``surprising`` tells phrases of the border that a longer phrase may hold. A
+    task hands on sorted hashes in blocks, one for each range of hashes; there are
+    more ranges the more tasks there are, so that a range stays small.
     """
     context = texts.sparkSession.sparkContext
     now, then = context.broadcast(proposed), context.broadcast(before)
+    ranges = 1 << (RANGES_PER_TASK * texts.rdd.getNumPartitions() - 1).bit_length()
+    starts = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
@@ -135,14 +140,24 @@ def _hash_counts(texts: DataFrame, proposed: np.ndarray | None, before: np.ndarr
                     known = np.zeros(len(ids), bool)
                     known[places[counted & has(then.value, hashes)]] = True
                     hashes = hashes[~counted]
-                hashes, counts = np.unique(hashes, return_counts=True)
-                border = np.full(len(hashes), words < max_words and now.value is not None)
-                if border.any():
-                    border = ~has(now.value, hashes)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(border), pa.array(counts)], ["hash", "surprising", "n"])
-
-    counts = texts.mapInArrow(count, "hash long, surprising boolean, n long")
-    return counts.groupBy("hash", "surprising").agg(F.sum("n").alias("n"))
+                # The last bit marks the longest phrases.
+                hashes, counts = np.unique(hashes & ~np.uint64(1) | np.uint64(words == max_words), return_counts=True)
+                cuts = [0, *np.searchsorted(hashes, starts).tolist(), len(hashes)]
+                blocks = [(r, hashes[i:j].tobytes(), counts[i:j].astype(np.uint32).tobytes()) for r, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+                if blocks:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*blocks)], ["range", "hashes", "counts"])
+
+    def add(blocks: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(blocks["hashes"].to_pylist()), np.uint64)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        counts = np.add.reduceat(np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.uint32)[order], first, dtype=np.int64)
+        hashes, counts = hashes[first][counts >= min_count], counts[counts >= min_count]
+        border = np.zeros(len(hashes), bool) if now.value is None else ~has(now.value, hashes) & (hashes & np.uint64(1) == 0)
+        return pa.table({"hash": hashes.view(np.int64), "surprising": border})
+
+    return texts.mapInArrow(count, "range long, hashes binary, counts binary").groupBy("range").applyInArrow(add, "hash long, surprising boolean")
 
 
 def _phrase_counts(texts: DataFrame, frequent: np.ndarray, max_words: int) -> DataFrame:
@@ -181,10 +196,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     lowered = max(1, int(SAMPLE_MARGIN * sample_share * min_count))
-    sampled = _hash_counts(texts.sample(sample_share, seed=1), None, None, max_words - 1)
-    proposed, before, frequent = _table(sampled.where(F.col("n") >= lowered)), None, None
+    proposed, before, frequent = _table(_hash_counts(texts.sample(sample_share, seed=1), None, None, max_words - 1, lowered)), None, None
     while True:
-        found = written(_hash_counts(texts, proposed, before, max_words).where(F.col("n") >= min_count), "phrase_hashes")
+        found = written(_hash_counts(texts, proposed, before, max_words, min_count), "phrase_hashes")
         frequent = _table(found, frequent)
         surprises = found.where("surprising")
         if surprises.isEmpty():
