@@ -22,7 +22,6 @@ the end of a piece. A null text is empty, and a null language is ``und``.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -42,39 +41,44 @@ CONTAINED_PERCENT = 50  # a phrase is dropped if so many of its occurrences are
 SAMPLE_SHARE = 0.25
 SAMPLE_MARGIN = 0.8  # of the count that a frequent phrase would have in the sample
 TABLE_BITS = 27  # 16 MB
-RANGES_PER_TASK = 16  # of hashes that are added up together
+RANGE_BITS = 10  # at least 1024 ranges of hashes that are added up together, and one for each task
 BUCKET = 32_768  # bits that one row of Spark's bitmap functions holds
-CHUNK_WORDS = 500_000  # that a task counts at a time; a longer text is a chunk of its own
-PIECE_END = b"\xff"  # a byte that UTF-8 doesn't use
+CHUNK_BYTES = 16_000_000  # of text that a task counts at a time; a longer text is a chunk of its own
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """The words of a text in small letters, with a mark at every end of a piece."""
-    return (text or "").encode().translate(PREPARED).replace(b"\n", b" " + PIECE_END + b" ").split() + [PIECE_END]
-
-
 class Chunk:
-    """Some texts of one language as word numbers; number 0 ends a piece."""
+    """Some texts of one language."""
 
     def __init__(self, lang: str):
         self.lang, self.parts, self.size = lang, [], 0
-        self.numbers: dict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.numbers[PIECE_END]
 
-    def add(self, words: list[bytes]) -> None:
-        self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-        self.size += len(words)
+    def add(self, text: bytes) -> None:
+        self.parts.append(text.translate(PREPARED))
+        self.size += len(text) + 1
 
     def numbered(self, max_words: int) -> np.ndarray:
-        """The word numbers of all texts, with room for a phrase at the end."""
-        return np.concatenate([*self.parts, np.zeros(max_words, np.int64)])
+        """The words of all texts as numbers of ``names``; 0 ends a piece, and some follow the last word."""
+        text = np.frombuffer(b"\n".join([*self.parts, b"\n"]), np.uint8)
+        self.parts.clear()
+        ends_piece = text == ord("\n")
+        letter = ~ends_piece & (text != ord(" "))
+        edges = np.diff(letter, prepend=False).nonzero()[0]  # every word begins at one and ends before the next
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        places = np.append(0, np.cumsum(sizes))
+        buffers = [None, pa.py_buffer(places), pa.py_buffer(text[letter])]
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        self.names = pa.concat_arrays([pa.array([b""], pa.large_binary()), words.dictionary])
+        gaps = np.diff(np.cumsum(ends_piece)[starts], prepend=0) > 0
+        at = np.arange(len(starts)) + np.cumsum(gaps)
+        ids = np.zeros((at[-1] + 1 if len(at) else 0) + max_words, np.int64)
+        ids[at] = words.indices.to_numpy() + 1
+        return ids
 
     def visited(self, ids: np.ndarray, proposed: np.ndarray | None, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per phrase length the places of phrases whose shorter phrases are all ``proposed``, and the hashes of these phrases."""
         seed = xxhash.xxh32_intdigest(self.lang.encode())
-        word = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.numbers], np.uint64)[ids]
+        word = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.names.to_pylist()], np.uint64)[ids]
         places, hashes = np.flatnonzero(ids), word.copy()
         yield 1, places, hashes[places]
         for words in range(2, max_words + 1):
@@ -97,10 +101,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     held = 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = tokens(text)
-            (chunks.get(lang) or chunks.setdefault(lang, Chunk(lang))).add(words)
-            held += len(words)
-            if held >= CHUNK_WORDS:
+            chunk = chunks.get(lang) or chunks.setdefault(lang, Chunk(lang))
+            held -= chunk.size
+            chunk.add((text or "").encode())
+            held += chunk.size
+            if held >= CHUNK_BYTES:
                 largest = chunks.pop(max(chunks, key=lambda name: chunks[name].size))
                 held -= largest.size
                 yield largest
@@ -123,12 +128,12 @@ def _hash_counts(texts: DataFrame, proposed: np.ndarray | None, before: np.ndarr
 
     ``surprising`` tells phrases of the border that a longer phrase may hold. A
     task hands on sorted hashes in blocks, one for each range of hashes; there are
-    more ranges the more tasks there are, so that a range stays small.
+    as many ranges as tasks, so that a range is never larger than what a task counts.
     """
     context = texts.sparkSession.sparkContext
     now, then = context.broadcast(proposed), context.broadcast(before)
-    ranges = 1 << (RANGES_PER_TASK * texts.rdd.getNumPartitions() - 1).bit_length()
-    starts = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
+    bits = max(RANGE_BITS, texts.rdd.getNumPartitions().bit_length())
+    starts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
@@ -166,7 +171,8 @@ def _phrase_counts(texts: DataFrame, frequent: np.ndarray, max_words: int) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            names, ids = pa.array(list(chunk.numbers), pa.binary()), chunk.numbered(max_words)
+            ids = chunk.numbered(max_words)
+            names = chunk.names.cast(pa.large_string()).cast(pa.string())
             yield rows(chunk.lang, 0, pa.array([""]), [np.count_nonzero(ids)])
             rank = np.zeros(len(ids), np.int64)
             for words, places, hashes in chunk.visited(ids, table.value, max_words):
@@ -176,7 +182,7 @@ def _phrase_counts(texts: DataFrame, frequent: np.ndarray, max_words: int) -> Da
                 first = np.empty(len(keys), np.int64)
                 first[kinds] = places
                 parts = [names.take(pa.array(ids[first + i])) for i in range(words)]
-                yield rows(chunk.lang, words, pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), np.bincount(kinds, minlength=len(keys)))
+                yield rows(chunk.lang, words, pc.binary_join_element_wise(*parts, " "), np.bincount(kinds, minlength=len(keys)))
 
     def rows(lang: str, words: int, phrases: pa.Array, counts: Sequence[int]) -> pa.RecordBatch:
         size = len(phrases)
