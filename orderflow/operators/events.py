@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,11 +27,16 @@ DELIVERY_ORDER = ("timestamp", "partition", "offset")
 MAYBE_NO_STRING = r"^(?:-?[0-9.]+(?:[eE][+-]?[0-9]+)?$|true$|false$|[\[{])"
 
 
-def with_event_id(decoded: DataFrame) -> DataFrame:
-    """Rows whose ``value`` has a string as ``event_id``; only doubtful ids are looked up a second time."""
+def is_event() -> Column:
+    """Whether ``value`` has a string as ``event_id``; only doubtful ids are looked up a second time."""
     kind = value_kind(field_map(value_text("value"), VARIANT_MAP)["event_id"])
     is_string = F.when(F.col("event_id").rlike(MAYBE_NO_STRING), kind == "string").otherwise(True)
-    return decoded.where(F.col("event_id").isNotNull() & is_string)
+    return F.coalesce(F.col("event_id").isNotNull() & is_string, F.lit(False))
+
+
+def with_event_id(decoded: DataFrame) -> DataFrame:
+    """Rows that are events."""
+    return decoded.where(is_event())
 
 
 def first_delivery(decoded: DataFrame, copies: bool = False) -> DataFrame:

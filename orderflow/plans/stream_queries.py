@@ -7,20 +7,23 @@ root, one sub-folder per query, so every call is an independent run.
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope, with_fields
-from orderflow.operators.reference import enrich_orders
-from orderflow.plans.sql_base import ENVELOPE, events, pair_condition
+from orderflow.plans.sql_base import ENVELOPE, pair_condition
 from orderflow.schemas import BUSINESS_TYPES, DLQ_TOPIC, ORDER, ROUTES
 from orderflow.session import new_work_dir, prepare_session
 from orderflow.sources import sinks, topics
 from orderflow.sources.tables import (CUSTOMER_PROFILES, EVENT_RECORDS, PRODUCT_CATALOG, SITES, load_table,
                                       table_path)
-from orderflow.streaming import jdbc, jobs
-from orderflow.streaming.runner import await_all, progress_table, run_until_batches
+from orderflow.streaming import jdbc, jobs, profiles, progress
+from orderflow.streaming.router import ROUTED, start_router
+from orderflow.streaming.runner import await_all, run_until_batches
 
 
 def _stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,22 +55,19 @@ def count_batches(records: DataFrame, destination: str, checkpoint: str):
             .trigger(availableNow=True).foreachBatch(record).queryName("rate_limited_scan").start())
 
 
-def rate_limited_scan_run(spark: SparkSession, topic_path: str, work: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a file-bound topic at most ``max_files_per_trigger`` files per micro-batch.
-
-    A topic folder written with at most N records per file (see
-    :func:`orderflow.sources.sinks.append_topic_batch`) is thus read at most N
-    records per micro-batch; a Kafka topic takes ``maxOffsetsPerTrigger``
-    instead (:func:`orderflow.sources.topics.kafka_source_options`).
-    """
-    q = count_batches(_stream(spark, topic_path, max_files_per_trigger), f"{work}/batches", f"{work}/checkpoint")
+def rate_limited_scan_run(spark: SparkSession, topic_path: str, work: str, max_records: int = 5) -> DataFrame:
+    """Read a file-bound topic at most ``max_records`` records per micro-batch, however its files hold them."""
+    segments = topics.start_segments(_stream(spark, topic_path), f"{work}/segments", f"{work}/segmenting", max_records)
+    await_all([segments])
+    q = count_batches(topics.read_segments(spark, f"{work}/segments"), f"{work}/batches", f"{work}/checkpoint")
     await_all([q])
     return spark.read.parquet(f"{work}/batches").select("batch_id", "records")
 
 
 def rate_limited_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per micro-batch record counts of a rate-limited read of the events topic (one file per batch)."""
-    return rate_limited_scan_run(spark, _events_path(sf_dir), new_work_dir(spark, "rate_limited"))
+    """Records per micro-batch of the events topic, capped at a fiftieth of its records."""
+    max_records = max(5, -(-topics.read_topic(spark, _events_path(sf_dir)).count() // 50))
+    return rate_limited_scan_run(spark, _events_path(sf_dir), new_work_dir(spark, "rate_limited"), max_records)
 
 
 def topic_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,23 +82,18 @@ def topic_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def console_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print each micro-batch of raw records; returns the run's progress reports."""
     work = new_work_dir(spark, "console")
-    q = sinks.start_console_stream(_stream(spark, _events_path(sf_dir)), f"{work}/checkpoint", query_name="console")
-    await_all([q])
-    return progress_table(spark, q)
+    with progress.recording(spark, f"{work}/progress"):
+        await_all([sinks.start_console_stream(_stream(spark, _events_path(sf_dir)), f"{work}/checkpoint", query_name="console")])
+    return spark.read.parquet(f"{work}/progress").where((F.col("report") == progress.BATCH) & (F.col("query_name") == "console"))
 
 
 def route_events_run(spark: SparkSession, topic_path: str, work: str, bounded: bool = True) -> DataFrame:
-    """The routing job: four routes, one checkpoint each; orders every 5 seconds unless bounded."""
-    records = _stream(spark, topic_path)
-    started = jobs.start_routes(records, f"{work}/topics", f"{work}/checkpoints",
-                                orders_trigger=None if bounded else "5 seconds")
-    await_all(started.values())
-    parts = [spark.read.parquet(f"{work}/topics/{topic}").select(F.lit(topic).alias("destination"), "*")
+    """The routing job: one query parses each record once for all four topics, every 5 seconds unless bounded."""
+    q = start_router(_stream(spark, topic_path), f"{work}/topics", f"{work}/checkpoint", trigger=None if bounded else "5 seconds")
+    await_all([q])
+    parts = [spark.read.parquet(f"{work}/topics/{topic}").select(F.lit(topic).alias("destination"), *ROUTED)
              for topic in ROUTES.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("destination", "key", "value", "source_partition", "source_offset")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def route_events_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,13 +135,6 @@ def append_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("customer_id", "product_id", "event_time")
 
 
-def late_event_handling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per micro-batch of the watermarked join: input rows, rows dropped as late, and join state rows."""
-    _, q = conversions_run(spark, _events_path(sf_dir), new_work_dir(spark, "late"), encoded=False)
-    return progress_table(spark, q).select("batch_id", "num_input_rows", "watermark",
-                                           "rows_dropped_by_watermark", "state_rows")
-
-
 def checkpoint_resume_run(spark: SparkSession, topic_path: str, work: str, first_run_batches: int = 1,
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Run the conversion join, stop it after ``first_run_batches`` micro-batches, resume on the checkpoint."""
@@ -186,12 +174,14 @@ FANOUT_DESTINATIONS = (*ROUTES.values(), "conversions", DLQ_TOPIC)
 
 
 def stream_fanout_run(spark: SparkSession, topic_path: str, work: str) -> DataFrame:
-    """Six queries from one source definition; rows each destination received."""
+    """Routes, dead letters and conversions from one source definition; rows each destination received.
+
+    One query serves the four routes and the dead letters. The conversion join
+    keeps state and is a query of its own.
+    """
     records = _stream(spark, topic_path)
-    started = list(jobs.start_routes(records, f"{work}/out", f"{work}/checkpoints", orders_trigger=None).values())
-    started.append(jobs.start_conversions(records, f"{work}/out/conversions", f"{work}/checkpoints/conversions"))
-    started.append(jobs.start_dead_letters(records, f"{work}/out/{DLQ_TOPIC}", f"{work}/checkpoints/{DLQ_TOPIC}"))
-    await_all(started)
+    await_all([start_router(records, f"{work}/out", f"{work}/checkpoints/routes", trigger=None, dead_letters=True),
+               jobs.start_conversions(records, f"{work}/out/conversions", f"{work}/checkpoints/conversions")])
     counts = None
     for dest in FANOUT_DESTINATIONS:
         path = f"{work}/out/{dest}"
@@ -206,25 +196,6 @@ def stream_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_fanout_run(spark, _events_path(sf_dir), new_work_dir(spark, "fanout"))
 
 
-def _summary_run(spark: SparkSession, events: DataFrame, summary: jdbc.EventSummary, table: str, url: str | None) -> DataFrame:
-    work = new_work_dir(spark, table)
-    url = url or jdbc.embedded_derby_url(spark, work)
-    await_all([jobs.start_summary(events, summary, url, table, f"{work}/checkpoint")])
-    return jdbc.read_table(spark, url, table).drop(jdbc.DIGEST)
-
-
-def customer_summary_upsert(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
-    """Per-customer order summary kept in a relational table; a local session may go without a database URL."""
-    events = jobs.customer_summary_events(_stream(spark, _events_path(sf_dir)))
-    return _summary_run(spark, events, jobs.CUSTOMER_SUMMARY, "customer_summary", url)
-
-
-def order_status_upsert(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
-    """Current status of every order kept in a relational table; a local session may go without a database URL."""
-    events = jobs.order_status_events(_stream(spark, _events_path(sf_dir)))
-    return _summary_run(spark, events, jobs.ORDER_STATUS, "order_status", url)
-
-
 def jdbc_sink(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
     """Conversions merged by key into a relational table; a local session may go without a database URL."""
     work = new_work_dir(spark, "jdbc_sink")
@@ -234,6 +205,35 @@ def jdbc_sink(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataF
     return jdbc.read_table(spark, url, "conversions").select("customer_id", "product_id", "order_time", "views")
 
 
+def monitored_run(spark: SparkSession, topic_path: str, work: str, interval_s: float = 5.0) -> DataFrame:
+    """Run six queries over a topic while a table takes their progress every ``interval_s`` seconds; a summary of each.
+
+    A query that fails is reported with its error, and the others go on.
+    """
+    with progress.recording(spark, f"{work}/progress", interval_s):
+        records = progress.counted(_stream(spark, topic_path))
+        started = list(jobs.start_routes(records, f"{work}/out", f"{work}/checkpoints", orders_trigger=None).values())
+        started.append(jobs.start_conversions(records, f"{work}/out/conversions", f"{work}/checkpoints/conversions"))
+        started.append(jobs.start_dead_letters(records, f"{work}/out/{DLQ_TOPIC}", f"{work}/checkpoints/{DLQ_TOPIC}"))
+        for q in started:
+            while q.isActive:
+                q.exception()  # noticed in the table, not raised here
+                time.sleep(0.1)
+    rows = spark.read.parquet(f"{work}/progress").where(F.col("query_id").isin([str(q.id) for q in started]))
+    asked, batch = F.col("report").isin(progress.STARTED, progress.POLLED), F.col("report") == progress.BATCH
+    return rows.groupBy("query_name").agg(
+        F.count_if(asked).alias("reports"), F.count_if(asked & F.col("batch_id").isNull()).alias("waiting_reports"),
+        F.countDistinct(F.when(batch & (F.col("records_read") > 0), F.col("batch_id"))).alias("batches"),
+        F.coalesce(F.sum(F.when(batch, F.col("records_read"))), F.lit(0)).alias("input_rows"),
+        F.max(F.when(F.col("report").isin(progress.FINISHED, progress.FAILED), F.col("report"))).alias("status"),
+        F.max("error").alias("error"))
+
+
+def stream_monitor_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Progress of the four routes, the conversion join and the dead-letter job, recorded while they run."""
+    return monitored_run(spark, _events_path(sf_dir), new_work_dir(spark, "monitor")).drop("error")
+
+
 def _complete_run(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
     work = new_work_dir(spark, name)
     q = jobs.start_complete_table(aggregate, f"{work}/table", f"{work}/checkpoint", name=name)
@@ -281,16 +281,6 @@ def events_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above whose final tables are fixed.
-ORDER_STATUS_UPSERT_SQL = "WITH " + events("event_type", "order_id", "status", "event_time") + """
-SELECT order_id,
-       CASE WHEN bool_or(event_type = 'ORDER_SHIPPED') THEN 'SHIPPED'
-            WHEN bool_or(event_type = 'PAYMENT_COMPLETED' AND status = 'SUCCESS') THEN 'PAID'
-            WHEN bool_or(event_type = 'PAYMENT_COMPLETED' AND status = 'FAILED') THEN 'PAYMENT_FAILED'
-            WHEN bool_or(event_type = 'PAYMENT_COMPLETED') THEN 'PAYMENT_PENDING' ELSE 'CREATED' END AS status,
-       bool_or(event_type = 'ORDER_CREATED') AS order_seen, max(event_time) AS last_event_time
-FROM ev WHERE order_id IS NOT NULL AND event_type IN ('ORDER_CREATED', 'PAYMENT_COMPLETED', 'ORDER_SHIPPED')
-GROUP BY order_id"""
-
 TOPIC_STREAM_SCAN_SQL = "SELECT * FROM event_records"
 
 TOPIC_STREAM_SINK_SQL = "SELECT key, value FROM event_records"
@@ -334,22 +324,19 @@ SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 600000000) AS w
 FROM w GROUP BY s"""
 
 
-def enrich_stream_static_run(spark: SparkSession, topic_path: str, folder: str, work: str) -> DataFrame:
-    """Orders of the event stream joined with static customer, product and site tables.
+ENRICHED = ["order_id", "customer_id", "product_id", "event_time", "amount", "store_id", "segment", "city", "category", "list_price", "region_name"]
 
-    A stream-static join: each micro-batch of orders is joined with the latest
-    profile versions, the catalog and the site table;
-    every order row is kept.
-    """
-    fields = ["event_type", "order_id", "customer_id", "product_id", "event_time", "amount", "store_id"]
-    orders = with_fields(_stream(spark, topic_path).select("value"), fields).where(F.col("event_type") == ORDER)
-    enriched = enrich_orders(orders, load_table(spark, folder, CUSTOMER_PROFILES),
-                             load_table(spark, folder, PRODUCT_CATALOG), load_table(spark, folder, SITES))
-    out = enriched.select("order_id", "customer_id", "product_id", "event_time", "amount", "store_id",
-                          "segment", "city", "category", "list_price", "region_name")
-    q = jobs._file_sink(out, f"{work}/enriched", f"{work}/checkpoint", "enrich_orders", None)
+
+def enrich_stream_static_run(spark: SparkSession, topic_path: str, folder: str, work: str) -> DataFrame:
+    """Orders of the event stream with attributes of their customer, product and store; every order row is kept."""
+    exports = profiles.read_profile_stream(spark, table_path(folder, CUSTOMER_PROFILES))
+    await_all([profiles.start_profile_table(exports, f"{work}/profiles", f"{work}/profiles-checkpoint")])
+    orders = with_fields(_stream(spark, topic_path).select("value"), ["event_type", *ENRICHED[:6]]).where(F.col("event_type") == ORDER)
+    q = profiles.start_enrichment(orders.drop("value"), f"{work}/profiles", exports.schema.add(profiles.KEY, "string"),
+                                  load_table(spark, folder, PRODUCT_CATALOG), load_table(spark, folder, SITES),
+                                  f"{work}/enriched", f"{work}/checkpoint", ENRICHED)
     await_all([q])
-    return spark.read.parquet(f"{work}/enriched")
+    return spark.read.parquet(f"{work}/enriched").select(*ENRICHED)
 
 
 def enrich_stream_static(spark: SparkSession, sf_dir: str) -> DataFrame:

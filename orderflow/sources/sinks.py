@@ -19,15 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-KEY_VALUE = ("key", "value")
-
+from orderflow.sources.triggers import trigger_options
 
-def _trigger_kwargs(trigger: str | None) -> dict:
-    if trigger in (None, "available_now"):
-        return {"availableNow": True}
-    if trigger == "once":
-        return {"once": True}
-    return {"processingTime": trigger}
+KEY_VALUE = ("key", "value")
 
 
 def start_topic_stream(df: DataFrame, destination: str, checkpoint: str, query_name: str | None = None,
@@ -45,7 +39,7 @@ def start_topic_stream(df: DataFrame, destination: str, checkpoint: str, query_n
     writer = df.select(*cols).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(**_trigger_kwargs(trigger))
+    writer = writer.trigger(**trigger_options(trigger))
     if kafka_servers:
         return (writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
                 .option("topic", destination).start())
@@ -100,7 +94,7 @@ def start_console_stream(df: DataFrame, checkpoint: str, query_name: str | None
     """Print each micro-batch to the driver's console."""
     writer = (df.writeStream.format("console").outputMode("append")
               .option("checkpointLocation", checkpoint).option("numRows", rows)
-              .option("truncate", str(truncate).lower()).trigger(**_trigger_kwargs(trigger)))
+              .option("truncate", str(truncate).lower()).trigger(**trigger_options(trigger)))
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()

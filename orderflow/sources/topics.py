@@ -15,9 +15,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.ids import position_label
 from orderflow.schemas import RECORD_SCHEMA
+from orderflow.sources.triggers import trigger_options
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -61,6 +63,22 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return stream
 
 
+def start_segments(records: DataFrame, folder: str, checkpoint: str, max_records: int, trigger: str | None = None) -> StreamingQuery:
+    """Cut a file-bound topic into segments of at most ``max_records`` records, for :func:`read_segments`.
+
+    A file is the least that a file stream hands to a micro-batch. This stream
+    copies each record once into files that are small enough, also after a
+    restart. A Kafka topic needs no segments: it takes ``max_offsets_per_trigger``.
+    """
+    return (records.writeStream.format("parquet").option("path", folder).option("maxRecordsPerFile", int(max_records))
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).queryName("segments").start())
+
+
+def read_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a segmented topic as a stream with one segment in each micro-batch; the folder may still grow."""
+    return read_topic_stream(spark, folder, max_files_per_trigger=1)
+
+
 def kafka_source_options(bootstrap_servers: str, topic: str, starting: str | Mapping[int, int] = LATEST,
                          max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
                          partitions: int | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:

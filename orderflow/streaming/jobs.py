@@ -1,4 +1,4 @@
-"""The streaming jobs: routing, conversions, dead letters, fan-out and upserts.
+"""The streaming jobs: routing, conversions and dead letters.
 
 Every job takes a streaming DataFrame of raw records (any topic source: Kafka
 or a folder of Parquet records), destination folders or topics, and a
@@ -10,23 +10,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.encoding import json_object
 from orderflow.operators import conversions as conv
-from orderflow.operators.envelope import parse_envelope, stamp_processing_time, with_fields
-from orderflow.operators.events import DELIVERY_ORDER, with_event_id
+from orderflow.operators.envelope import parse_envelope, stamp_processing_time
 from orderflow.operators.routing import route, select_poison
-from orderflow.schemas import ORDER, PAYMENT, ROUTES, SHIPMENT
-from orderflow.sources.sinks import _trigger_kwargs, append_topic_batch, query_id, start_topic_stream
+from orderflow.schemas import ORDER, ROUTES
+from orderflow.sources.sinks import append_topic_batch, query_id, start_topic_stream
+from orderflow.sources.triggers import trigger_options
 from orderflow.streaming import jdbc
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: str | None,
                mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode(mode).option("path", path)
-              .option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger)))
+              .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
     if name:
         writer = writer.queryName(name)
     return writer.start()
@@ -45,7 +45,7 @@ def start_route(records: DataFrame, event_type: str, destination: str, checkpoin
     if kafka_servers:
         writer = (routed.select("key", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", kafka_servers).option("topic", destination)
-                  .option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger)))
+                  .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
         return (writer.queryName(name) if name else writer).start()
     out = routed if full_rows else routed.select("key", "value", F.col("partition").alias("source_partition"),
                                                  F.col("offset").alias("source_offset"))
@@ -63,7 +63,7 @@ def start_complete_table(aggregate: DataFrame, destination: str, checkpoint: str
         batch.write.mode("overwrite").parquet(destination)
 
     writer = (aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .trigger(**_trigger_kwargs(trigger)).foreachBatch(replace))
+              .trigger(**trigger_options(trigger)).foreachBatch(replace))
     return (writer.queryName(name) if name else writer).start()
 
 
@@ -98,24 +98,33 @@ DEAD_LETTER_COLUMNS = ("key", "value", "event_type", "event_time", "customer_id"
                        "topic", "partition", "offset")
 
 
-def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock: datetime | None = None,
-                       source: str = "batch", kafka_servers: str | None = None) -> int:
-    """One micro-batch of the dead-letter job; returns the number of poison rows.
+def append_dead_letters(poison: DataFrame, batch_id: int, destination: str, clock: datetime | None = None,
+                        source: str = "batch", kafka_servers: str | None = None) -> int:
+    """Write the dead letters of a micro-batch's poison rows and return their number; without any, nothing is written.
 
-    The batch is selected and counted once; a batch without poison writes
-    nothing; a batch id that this ``source`` has written is skipped, so a replay adds nothing.
+    The few poison rows are kept between counting and writing. A batch id that
+    this ``source`` has written is skipped, so a replay adds nothing.
     """
-    poison = select_poison(parse_envelope(batch))
-    count = poison.count()
-    if count == 0:
-        return 0
-    stamped = stamp_processing_time(poison, clock)
-    value = json_object("event_type", "event_time", "customer_id", "processing_time", "topic", "partition", "offset")
-    letters = stamped.select(F.col("customer_id").alias("key"), value.alias("value"), "event_type", "event_time",
-                             "customer_id", "processing_time", "topic", "partition", "offset")
-    append_topic_batch(letters, destination, batch_id=batch_id, kafka_servers=kafka_servers,
-                       columns=DEAD_LETTER_COLUMNS, source=source)
-    return count
+    poison = poison.persist()
+    try:
+        count = poison.count()
+        if count == 0:
+            return 0
+        stamped = stamp_processing_time(poison, clock)
+        value = json_object("event_type", "event_time", "customer_id", "processing_time", "topic", "partition", "offset")
+        letters = stamped.select(F.col("customer_id").alias("key"), value.alias("value"), "event_type", "event_time",
+                                 "customer_id", "processing_time", "topic", "partition", "offset")
+        append_topic_batch(letters, destination, batch_id=batch_id, kafka_servers=kafka_servers,
+                           columns=DEAD_LETTER_COLUMNS, source=source)
+        return count
+    finally:
+        poison.unpersist()
+
+
+def write_dead_letters(batch: DataFrame, batch_id: int, destination: str, clock: datetime | None = None,
+                       source: str = "batch", kafka_servers: str | None = None) -> int:
+    """One micro-batch of raw records of the dead-letter job; returns the number of poison rows."""
+    return append_dead_letters(select_poison(parse_envelope(batch)), batch_id, destination, clock, source, kafka_servers)
 
 
 def start_dead_letters(records: DataFrame, destination: str, checkpoint: str, trigger: str | None = None,
@@ -124,79 +133,11 @@ def start_dead_letters(records: DataFrame, destination: str, checkpoint: str, tr
         write_dead_letters(batch, batch_id, destination, source=query_id(batch.sparkSession, checkpoint),
                            kafka_servers=kafka_servers)
 
-    writer = (records.writeStream.option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))
+    writer = (records.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger))
               .foreachBatch(write))
     return (writer.queryName(name) if name else writer).start()
 
 
-def earliest_copies(records: DataFrame, fields: list[str], key: str, counts: Column) -> DataFrame:
-    """Each event's earliest delivered copy so far, as a running aggregate of a stream (update mode).
-
-    The state holds one copy of every event id. A row is emitted when an event
-    gains a copy; its ``key`` is null if the earliest copy doesn't meet
-    ``counts``. Events of which no copy does are left out.
-    """
-    decoded = with_event_id(with_fields(records.select(*DELIVERY_ORDER, "value"), ["event_id", *fields]))
-    meets = F.coalesce(counts & F.col(key).isNotNull(), F.lit(False))
-    copies = decoded.select("event_id", meets.alias("meets"), F.struct(*DELIVERY_ORDER, meets.alias("meets"), *fields).alias("copy"))
-    events = copies.groupBy("event_id").agg(F.min("copy").alias("first"), F.max("meets").alias("ever")).where("ever")
-    return events.select("event_id", *[(F.when(F.col("first.meets"), F.col(f"first.{f}")) if f == key else F.col(f"first.{f}")).alias(f)
-                                       for f in fields])
-
-
-def _with_digests(events: DataFrame, key: str) -> DataFrame:
-    return events.select("*", jdbc.digest("event_id").alias("event_digest"), F.when(F.col(key).isNotNull(), jdbc.digest(key)).alias(jdbc.DIGEST))
-
-
-CUSTOMER_SUMMARY = jdbc.EventSummary(
-    event_columns="customer_id VARCHAR(32672), product CHAR(64), amount DECIMAL(12,2), event_time TIMESTAMP",
-    columns="customer_id VARCHAR(32672), orders BIGINT, total_amount DECIMAL(18,2), first_order_at TIMESTAMP, "
-            "last_order_at TIMESTAMP, products BIGINT",
-    expressions=('MIN("customer_id")', "COUNT(*)", 'SUM(CAST("amount" AS DECIMAL(18,2)))', 'MIN("event_time")', 'MAX("event_time")',
-                 f"COUNT(DISTINCT NULLIF(\"product\", '{jdbc.NONE}'))"))
-
-
-def customer_summary_events(records: DataFrame) -> DataFrame:
-    """Order events of a stream as the customer summary needs them."""
-    fields = ["event_type", "customer_id", "product_id", "amount", "event_time"]
-    orders = earliest_copies(records, fields, "customer_id", F.col("event_type") == ORDER)
-    product = F.when(F.col("product_id").isNotNull(), F.sha2("product_id", 256))
-    return _with_digests(orders, "customer_id").withColumn("product", product)
-
-
-ORDER_STATUS = jdbc.EventSummary(
-    event_columns="order_id VARCHAR(32672), stage INTEGER, ordered INTEGER, event_time TIMESTAMP",
-    columns="order_id VARCHAR(32672), status VARCHAR(32), order_seen BOOLEAN, last_event_time TIMESTAMP",
-    expressions=('MIN("order_id")', "CASE MAX(\"stage\") WHEN 4 THEN 'SHIPPED' WHEN 3 THEN 'PAID' WHEN 2 THEN 'PAYMENT_FAILED' "
-                 "WHEN 1 THEN 'PAYMENT_PENDING' ELSE 'CREATED' END", 'CASE WHEN MAX("ordered") = 1 THEN TRUE ELSE FALSE END', 'MAX("event_time")'))
-
-
-def order_status_events(records: DataFrame) -> DataFrame:
-    """Order, payment and shipment events of a stream, each with how far it brings its order."""
-    fields = ["event_type", "order_id", "status", "event_time"]
-    events = earliest_copies(records, fields, "order_id", F.col("event_type").isin(ORDER, PAYMENT, SHIPMENT))
-    stage = (F.when(F.col("event_type") == SHIPMENT, 4).when(F.col("event_type") != PAYMENT, 0)
-             .when(F.col("status") == "SUCCESS", 3).when(F.col("status") == "FAILED", 2).otherwise(1))
-    return _with_digests(events, "order_id").withColumns({"stage": stage, "ordered": (F.col("event_type") == ORDER).cast("int")})
-
-
-def start_summary(events: DataFrame, summary: jdbc.EventSummary, url: str, table: str, checkpoint: str, trigger: str | None = None,
-                  properties: dict[str, str] | None = None) -> StreamingQuery:
-    """Keep a summary table of a stream's events in a database.
-
-    Each micro-batch replaces the events that it changes and works out again
-    only the keys that these touch, so copies and late events in any order give
-    the result of the whole input.
-    """
-    jdbc.ensure_summary_tables(events.sparkSession, url, table, summary, properties)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        jdbc.refresh_summary(batch, batch_id, url, table, summary, properties, query_id(batch.sparkSession, checkpoint))
-
-    return (events.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))
-            .queryName(table).foreachBatch(refresh).start())
-
-
 CONVERSION_TABLE_TYPES = "customer_id VARCHAR(32672), product_id VARCHAR(32672), order_time TIMESTAMP, views BIGINT"
 
 
@@ -222,5 +163,5 @@ def start_jdbc_conversions(records: DataFrame, url: str, table: str, checkpoint:
                          query_id(batch.sparkSession, checkpoint))
 
     writer = (conversion_pair_counts(records).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger)).foreachBatch(merge))
+              .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).foreachBatch(merge))
     return writer.queryName("conversions_jdbc").start()

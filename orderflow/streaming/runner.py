@@ -1,4 +1,4 @@
-"""Starting, awaiting and reporting streaming queries.
+"""Awaiting and stopping streaming queries.
 
 A bounded run uses the ``availableNow`` trigger: the query processes what the
 source holds when it starts (in as many micro-batches as the source's rate
@@ -11,7 +11,6 @@ from __future__ import annotations
 import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -51,22 +50,3 @@ def run_until_batches(query: StreamingQuery, batches: int, timeout_s: float = 60
             break
         time.sleep(0.1)
     query.stop()
-
-
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """The query's recent progress reports as rows (batch id, rows, watermark and state figures)."""
-    rows = []
-    for p in query.recentProgress:
-        ops = p.get("stateOperators") or []
-        rows.append((
-            p.get("name"), p.get("id"), p.get("runId"), p.get("batchId"), p.get("timestamp"),
-            p.get("numInputRows"), p.get("inputRowsPerSecond"), p.get("processedRowsPerSecond"),
-            (p.get("durationMs") or {}).get("triggerExecution"),
-            (p.get("eventTime") or {}).get("watermark"),
-            sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops),
-            sum(int(o.get("numRowsTotal", 0)) for o in ops),
-        ))
-    schema = ("query_name string, query_id string, run_id string, batch_id long, batch_timestamp string, "
-              "num_input_rows long, input_rows_per_second double, processed_rows_per_second double, "
-              "trigger_ms long, watermark string, rows_dropped_by_watermark long, state_rows long")
-    return spark.createDataFrame(rows, schema)

@@ -12,8 +12,9 @@ from orderflow.plans import commerce_queries, conversion_queries, quality_querie
 from orderflow.schemas import ORDER, PAYMENT, POISON, SHIPMENT, VIEW
 from orderflow.session import new_work_dir
 from orderflow.sources.topics import read_topic_stream
-from orderflow.streaming import jdbc, jobs
+from orderflow.streaming import jdbc
 from orderflow.streaming.runner import await_all
+from orderflow.streaming.summaries import CUSTOMER_SUMMARY, start_summary
 
 FIRST_ORDER = event(ORDER, 10, "A", "P1", "o1", order_id="O1", amount=20.5, store_id="S1")
 VALUES = [
@@ -125,8 +126,7 @@ def test_the_earliest_copy_counts_whenever_it_comes(spark, arrivals):
     for values, second_of_arrival in zip((first, second), arrivals):
         batch = records(spark, values, partition=second_of_arrival, arrival=[ORIGIN + timedelta(seconds=second_of_arrival)] * len(values))
         batch.coalesce(1).write.mode("append").parquet(topic)
-        events = jobs.customer_summary_events(read_topic_stream(spark, topic))
-        await_all([jobs.start_summary(events, jobs.CUSTOMER_SUMMARY, url, "summary", f"{work}/checkpoint")])
+        await_all([start_summary(read_topic_stream(spark, topic), CUSTOMER_SUMMARY, url, "summary", f"{work}/checkpoint")])
     kept = jdbc.read_table(spark, url, "summary").drop(jdbc.DIGEST)
     assert told(kept) == told(customer_order_summary(spark.read.parquet(topic)))
     assert {r.customer_id for r in kept.collect()} == ({"X", "Y"} if arrivals[1] < arrivals[0] else {"X", "T"})
