@@ -8,21 +8,30 @@ exactly without adding up the whole vocabulary. Rare words share their output's
 probability by their counts, so a text's probability covers all of its words.
 Word counts are taken over all training texts; every task knows those of the
 frequent words, and the counts of others reach the texts by a join.
+
+Both the frequent words and the model's parameters are tables in the shared
+checkpoint folder. Tasks read them there and write what they learned, so neither
+passes through the driver, however large they become.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import repeat
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.tables import written
+from orderflow.session import new_work_dir
 
 END = b""                  # the token after a text's last word
 LEARNED_COUNT = 100        # the model knows all words that occur this often in training
@@ -34,7 +43,7 @@ ROUNDS = 2                 # the training texts are divided among rounds; tasks'
 BATCH, NOISE, RATE = 4096, 64, 0.1
 COUNTER_WORDS = 1_000_000
 SCORED_TOKENS = 16_384     # tokens whose probabilities are computed together
-BLOCK_ROWS = 4096          # rows of parameters that are averaged together
+BLOCK_ROWS = 512           # rows of parameters that are averaged together
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -69,7 +78,7 @@ class Vocabulary:
         self.rank = {word: i for i, word in enumerate(self.words)}
         self.rank_of_end = self.rank[END]
         known = self.counts[:self.n_outputs - 1]
-        self.other_tokens, self.other_words = self.n_tokens - int(known.sum()), self.n_words - len(known)
+        self.other_tokens, self.other_words = self.n_tokens - int(known.sum()), self.n_words - int((known > 0).sum())
 
     def ranks(self, text: bytes | None) -> tuple[list[bytes], np.ndarray]:
         """A text's words and their ranks, -1 outside the dictionary."""
@@ -85,17 +94,42 @@ class Vocabulary:
         return np.log(tokens / tokens.sum())
 
 
-def vocabulary(word_counts: DataFrame) -> Vocabulary:
+@dataclass(frozen=True)
+class Stored:
+    """Where the frequent words and the parameters lie, and totals over all training tokens."""
+
+    words: str
+    n_tokens: int
+    n_words: int
+    parameters: str | None = None  # none: the model has learned nothing yet
+
+
+def stored_rows(path: str) -> pd.DataFrame:
+    """A table of the shared folder, read by a task."""
+    place = urlparse(path)
+    files, path = (LocalFileSystem(), place.path) if place.scheme in ("", "file") else FileSystem.from_uri(path)
+    return pq.read_table(path, filesystem=files).to_pandas()
+
+
+@lru_cache(maxsize=1)
+def known_words(words: str, n_tokens: int, n_words: int) -> Vocabulary:
+    top = stored_rows(words).sort_values(["n", "word"], ascending=[False, True])
+    words, counts = top["word"].to_list(), top["n"].to_numpy(np.int64)
+    if END not in words:  # no training text
+        words, counts = [*words, END], np.r_[counts, 0]
+    return Vocabulary(words, counts, n_tokens, n_words)
+
+
+def frequent_words(word_counts: DataFrame) -> Stored:
+    """Store the words of the model and the dictionary."""
     n_tokens, n_words = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     rarer = 0  # the count below the dictionary's words, so that no task sends more than its share of them
     if n_words > DICTIONARY:
         rarer = word_counts.agg(F.percentile_approx("n", 1 - DICTIONARY / n_words, 10 * n_words // DICTIONARY + 10_000)).first()[0]
         rarer = min(rarer, LEARNED_COUNT - 1)
-    top = word_counts.where(F.col("n") > rarer).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words, counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
-    if END not in words:  # no training text
-        words, counts = [*words, END], np.r_[counts, 0]
-    return Vocabulary(words, counts, int(n_tokens), int(n_words))
+    path = new_work_dir(word_counts.sparkSession, "frequent-words")
+    word_counts.where(F.col("n") > rarer).write.parquet(path)
+    return Stored(path, int(n_tokens), int(n_words))
 
 
 def class_starts(shares: np.ndarray) -> np.ndarray:
@@ -192,49 +226,56 @@ def contexts(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[end, outputs[:-1]], np.r_[end, end, outputs[:-2]][:len(outputs)]
 
 
-def fit(texts: DataFrame, known: Vocabulary) -> LogBilinear:
+@lru_cache(maxsize=1)
+def model_of(stored: Stored) -> tuple[LogBilinear, np.ndarray]:
+    """The stored model, or an untrained one, and the squares of its changes."""
+    model = LogBilinear.start(known_words(stored.words, stored.n_tokens, stored.n_words).log_shares())
+    if stored.parameters is None:
+        return model, np.ones_like(model.all)
+    blocks = stored_rows(stored.parameters).sort_values("block")
+    both = np.frombuffer(b"".join(blocks["values"]), np.float32).reshape(len(model.all), -1)
+    parameters, squares = np.hsplit(both, 2)
+    return LogBilinear(parameters, model.starts), squares
+
+
+def fit(texts: DataFrame, stored: Stored) -> Stored:
     """The model after every row of ``texts`` (``text``, ``round``) was learned from once.
 
     One task first learns from a small sample, since models that start apart
     can't be averaged. In each round one task for each core then trains on its
     own texts from the common parameters, and the results are averaged by
-    tokens. Only averages reach the driver.
+    tokens, block by block.
     """
-    log_shares, end = known.log_shares(), min(known.rank_of_end, known.n_outputs - 1)
-    model, context = LogBilinear.start(log_shares), texts.sparkSession.sparkContext
-    squares, starts = np.ones_like(model.all), model.starts
-    shared_words = context.broadcast(known)
+    spark = texts.sparkSession
 
     def average(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(seen * np.frombuffer(values, np.float32).astype(float) for seen, values in zip(parts["seen"], parts["values"]))
         return pd.DataFrame({"block": parts["block"][:1], "values": [(total / parts["seen"].sum()).astype(np.float32).tobytes()]})
 
-    warm_up = texts.sample(min(1.0, WARM_UP_TOKENS / max(known.n_tokens, 1)), seed=0).repartition(1)
-    for part in [warm_up, *(texts.where(F.col("round") == number) for number in range(ROUNDS))]:
-        start = context.broadcast((model.all, squares))
-
+    def learned(part: DataFrame, start: Stored) -> Stored:
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            words, (parameters, sums), seen = shared_words.value, start.value, 0
-            local, sums, rng = LogBilinear(parameters.copy(), starts), sums.copy(), np.random.default_rng(0)
+            words, (model, squares), seen = known_words(start.words, start.n_tokens, start.n_words), model_of(start), 0
+            end, log_shares = min(words.rank_of_end, words.n_outputs - 1), words.log_shares()
+            local, sums, rng = LogBilinear(model.all.copy(), model.starts), squares.copy(), np.random.default_rng(0)
             for batch in batches:
                 outputs = [words.outputs(words.ranks(text)[1]) for text in batch["text"]]
                 if outputs:
                     last, before = map(np.concatenate, zip(*(contexts(o, end) for o in outputs)))
                     local.train(np.concatenate(outputs), last, before, log_shares, sums, rng)
                     seen += len(last)
-            if seen:
-                both = np.hstack([local.all, sums])
-                for block, row in enumerate(range(0, len(both), BLOCK_ROWS)):
-                    yield pd.DataFrame({"block": [block], "seen": [float(seen)], "values": [both[row:row + BLOCK_ROWS].tobytes()]})
+            for block, row in enumerate(range(0, len(sums) if seen else 0, BLOCK_ROWS)):
+                both = np.hstack([local.all[row:row + BLOCK_ROWS], sums[row:row + BLOCK_ROWS]])
+                yield pd.DataFrame({"block": [block], "seen": [float(seen)], "values": [both.tobytes()]})
+
+        path = new_work_dir(spark, "language-model")
+        trained = part.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInPandas(train, "block long, seen double, values binary")
+        trained.groupBy("block").applyInPandas(average, "block long, values binary").write.parquet(path)
+        return start if spark.read.parquet(path).isEmpty() else replace(start, parameters=path)
 
-        trained = part.select("text").coalesce(context.defaultParallelism).mapInPandas(train, "block long, seen double, values binary")
-        mean = trained.groupBy("block").applyInPandas(average, "block long, values binary").toPandas().sort_values("block")
-        start.destroy()
-        if len(mean):
-            both = np.frombuffer(b"".join(mean["values"]), np.float32).reshape(len(squares), -1)
-            parameters, squares = np.hsplit(both, 2)
-            model = LogBilinear(parameters.copy(), starts)
-    return model
+    stored = learned(texts.sample(min(1.0, WARM_UP_TOKENS / max(stored.n_tokens, 1)), seed=0).repartition(1), stored)
+    for number in range(ROUNDS):
+        stored = learned(texts.where(F.col("round") == number), stored)
+    return stored
 
 
 def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text") -> DataFrame:
@@ -251,16 +292,14 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
                        F.pmod(F.xxhash64(F.col(id_column)), F.lit(ROUNDS)).alias("round"))
     training = rows.where(~F.col("held_out"))
     counts = written(training.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    known = vocabulary(counts)
-    model = fit(training, known)
-    shared = docs.sparkSession.sparkContext.broadcast((known, model.all, model.starts))
+    stored = fit(training, frequent_words(counts))
     kind = docs.schema[id_column].dataType.simpleString()
-    all_mass = np.log10(known.n_tokens + 0.5 * (known.n_words + 1))
-    other_mass = np.log10(known.other_tokens + 0.5 * (known.other_words + 1))
+    all_mass = np.log10(stored.n_tokens + 0.5 * (stored.n_words + 1))
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, parameters, starts = shared.value
-        model, log_counts, others = LogBilinear(parameters, starts), np.log10(words.counts + 0.5), words.n_outputs - 1
+        words, (model, _) = known_words(stored.words, stored.n_tokens, stored.n_words), model_of(stored)
+        log_counts, others = np.log10(words.counts + 0.5), words.n_outputs - 1
+        other_mass = np.log10(words.other_tokens + 0.5 * (words.other_words + 1))
         end = min(words.rank_of_end, others)
         for batch in batches:
             found, in_texts = [], []
@@ -287,5 +326,5 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
     rare_log = F.coalesce("rare_log", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(known.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(stored.n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + rare_log - F.col("n_tokens") * F.lit(float(all_mass))).alias("base_score"), (F.col("model") + rare_log).alias("score"))

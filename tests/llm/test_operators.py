@@ -121,6 +121,13 @@ def test_model_learns_the_order_of_all_words_that_are_frequent_enough(spark):
     assert rows[-1].score > rows[-2].score + 10
 
 
+def test_texts_have_scores_without_any_training_text(spark):
+    docs = spark.createDataFrame([(1, "some new words"), (2, None), (3, "")], "doc_id long, text string")
+    rows = language_model.score(docs, "doc_id", F.lit(True)).collect()
+    assert [(r.train_tokens, r.n_known) for r in rows] == [(0, 0)] * 3
+    assert all(math.isfinite(r.score) and math.isfinite(r.base_score) and r.score <= 1e-9 for r in rows)
+
+
 # Quality rules
 
 def test_counts_follow_their_definitions():
