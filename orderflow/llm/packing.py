@@ -44,7 +44,7 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.characters = self.tokenizer.model, byte_characters()
 
     def __missing__(self, word: str) -> bytes:
@@ -59,7 +59,7 @@ class WordIds(dict):
     def of_text(self, text: str | None) -> bytes:
         """Ids of a whole text and the end token, 4 bytes each."""
         text = text or ""
-        if UNUSUAL.search(text):
+        if UNUSUAL.search(text) or any(token in text for token in self.added):  # an added token is no word
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + END
         return b"".join(map(self.__getitem__, WORD_SPLIT.findall(text))) + END
 

@@ -162,8 +162,9 @@ def assess(docs: DataFrame, carry: list[str], text: str = "text", outlier_p: flo
     ``COUNTS``, ``base_failed`` (under 50 words, or over half of them repeated),
     ``distance`` and ``kept``; it replaces a carried column of that name. A
     document is an outlier if a regular one of its kind lies as far off with a
-    probability below ``outlier_p``. Kinds under ``min_rows`` documents are
-    judged with their language, and small languages together.
+    probability below ``outlier_p``. Every source is judged around its own
+    medians; one under ``min_rows`` documents shares the spread of its
+    language's small sources, and small languages share theirs.
 
     A null text counts as empty and fails; null languages and sources are kinds
     of their own; equal rows get equal verdicts; an empty table gives none.
@@ -174,13 +175,16 @@ def assess(docs: DataFrame, carry: list[str], text: str = "text", outlier_p: flo
     rows = counted.select("*", "counts.*")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = written(rows.drop("counts").withColumns(_features()).withColumn("base_failed", base_failed), "quality-counts")
-    fitted_on = written(with_kind(rows.where(~F.col("base_failed")).select("lang", "source", *FEATURES), min_rows),
-                        "quality-features")
+    judged = rows.where(~F.col("base_failed")).select("lang", "source", *FEATURES)
+    medians = F.array(*[F.percentile_approx(n, 0.5) for n in FEATURES])
+    own = written(judged.groupBy(F.col("lang").alias("own_lang"), F.col("source").alias("own_source")).agg(medians.alias("own")), "quality-centres")
+    same_source = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
+    off_own = [(F.col(n) - F.col("own")[i]).alias(n) for i, n in enumerate(FEATURES)]
+    fitted_on = written(with_kind(judged.join(own, same_source).select("lang", "source", *off_own), min_rows), "quality-features")
     model = fit_kinds(fitted_on)
-    kinds = fitted_on.select("lang", "source", "kind").distinct().join(model, "kind", "left").drop("kind")
-    kinds = kinds.select(F.col("lang").alias("kind_lang"), F.col("source").alias("kind_source"), "centre", "inverse")
-    same_kind = rows["lang"].eqNullSafe(kinds["kind_lang"]) & rows["source"].eqNullSafe(kinds["kind_source"])
-    placed = rows.join(kinds, same_kind, "left").withColumn("distance", _distance())
+    kinds = fitted_on.select("lang", "source", "kind").distinct().join(model, "kind").join(own, same_source)
+    kinds = written(kinds.select("own_lang", "own_source", F.zip_with("centre", "own", lambda c, o: c + o).alias("centre"), "inverse"), "quality-kinds")
+    placed = rows.join(kinds, same_source, "left").withColumn("distance", _distance())
     usual = F.coalesce(F.col("distance") <= chi2_quantile(1 - outlier_p, len(FEATURES)), F.lit(True))
     verdict = F.struct(*COUNTS, "base_failed", "distance", (~F.col("base_failed") & usual).alias("kept"))
     return placed.select(*[F.col(f"carried_{i}").alias(c) for i, c in enumerate(carry) if c != result],

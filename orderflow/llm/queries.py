@@ -18,8 +18,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether the quality rules keep it."""
     found = quality.assess(_table(spark, folder, "documents"), ["doc_id"])
-    return found.select("doc_id", *[f"quality.{c}" for c in quality.COUNTS], "quality.base_failed", "quality.distance",
-                        "quality.kept")
+    counts = [f"quality.{c}" for c in quality.COUNTS if c != "n_lines"]
+    return found.select("doc_id", *counts, "quality.base_failed", "quality.kept", "quality.n_lines", "quality.distance")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("found", lambda s: s["kind"] != "literal")
-    return found.select("doc_id", *map(count, secrets.KINDS),
-                        F.sha2(_joined(by_pattern), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
+    return found.select("doc_id", *[count(kind) for kind in secrets.KINDS if kind != "literal"],
+                        F.sha2(_joined(by_pattern), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"), count("literal"))
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

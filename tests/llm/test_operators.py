@@ -146,6 +146,14 @@ def test_outliers_go_and_regular_documents_stay(spark):
     assert verdicts[901].base_failed and not verdicts[900].base_failed
 
 
+def test_a_small_source_of_another_style_is_kept(spark):
+    rng = np.random.default_rng(1)
+    prose = [(i, " ".join("w" * (n % 6) + str(n) for n in rng.integers(100, 999, 120)), "en", f"prose{i % 3}", "x") for i in range(240)]
+    code = [(1000 + i, " ".join(f"$x{n}|{n + i}" for n in rng.integers(0, 10**6, 120)), "en", "code", "x") for i in range(60)]
+    verdicts = {r.doc_id: r.quality.kept for r in quality.assess(spark.createDataFrame(prose + code, DOCS), ["doc_id"]).collect()}
+    assert len(verdicts) == 300 and all(verdicts.values())
+
+
 # Web pages. The markup is deliberately broken for the test.
 
 def test_pages_keep_their_visible_layout():

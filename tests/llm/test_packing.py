@@ -10,11 +10,10 @@ VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.jso
 
 
 @pytest.mark.parametrize("text", [
-    "It's  a test,\n\n we'll see... 42 x_y __ é ü!  ", "", " ", "\n", "½ and ² and Ⅷ", "日本語 text 123", "a\x1cb\x85c", "<|endoftext|>",
+    "It's  a test,\n\n we'll see... 42 x_y __ é ü!  ", "", " ", "\n", "½ and ² and Ⅷ", "日本語 text 123", "a\x1cb\x85c", "<|endoftext|>", "one<|endoftext|>two",
     "é combining", "🙂 emoji", "'sold 'tis I'VE", "tabs\t\tand\r\nlines \n x", "ſ µ ª º"])
 def test_word_ids_are_the_tokenizers(text):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     ids = np.frombuffer(WordIds(VOCABULARY).of_text(text), np.uint32).tolist()
     assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
