@@ -43,7 +43,7 @@ SAMPLE_MARGIN = 0.8  # of the count that a frequent phrase would have in the sam
 TABLE_BITS = 27  # 16 MB
 RANGE_BITS = 10  # at least 1024 ranges of hashes that are added up together, and one for each task
 BUCKET = 32_768  # bits that one row of Spark's bitmap functions holds
-CHUNK_BYTES = 16_000_000  # of text that a task counts at a time; a longer text is a chunk of its own
+CHUNK_BYTES = 6_000_000  # of text that a task counts at a time; a longer text is a chunk of its own
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
 

@@ -180,14 +180,15 @@ class LogBilinear:
         the number of words; classes are few enough for their exact likelihood.
         """
         order = rng.permutation(len(outputs))
-        shares, n, log_shares = np.exp(log_shares), len(log_shares), log_shares.astype(np.float32)
+        up_to, n, log_shares = np.exp(log_shares).cumsum(), len(log_shares), log_shares.astype(np.float32)
+        log_noise = float(np.log(NOISE))  # a plain number leaves the arrays in single precision
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
             word, a, b = outputs[rows], last[rows], before[rows]
-            noise = rng.choice(n, NOISE, p=shares)
+            noise = np.minimum(up_to.searchsorted(rng.random(NOISE) * up_to[-1], side="right"), n - 1)
             context = self.context(a, b)
-            true = (context * self.target[word]).sum(1) - log_shares[word] - np.log(NOISE)
-            false = context @ self.target[noise].T - log_shares[noise] - np.log(NOISE)
+            true = (context * self.target[word]).sum(1) - log_shares[word] - log_noise
+            false = context @ self.target[noise].T - log_shares[noise] - log_noise
             pull, push = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
             by_class = context @ self.classes.T
             by_class = np.exp(by_class - by_class.max(1, keepdims=True))
