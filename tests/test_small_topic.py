@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from helpers import ORIGIN, event, records
 
 from orderflow.operators.commerce import customer_order_summary
-from orderflow.plans import commerce_queries, conversion_queries, quality_queries, reference_queries, stream_queries, topic_queries
+from orderflow.plans import (commerce_queries, conversion_queries, quality_queries, reference_queries, serving_queries,
+                             stream_queries, topic_queries)
 from orderflow.schemas import ORDER, PAYMENT, POISON, SHIPMENT, VIEW
 from orderflow.session import new_work_dir
 from orderflow.sources.topics import read_topic_stream
@@ -82,8 +83,8 @@ REPORTS = {
     stream_queries.approx_distinct_customers_stream: ["2026-09-01 | 2"],
     stream_queries.events_per_minute: sorted(f"2026-09-01 10:00:00 | 2026-09-01 10:01:00 | {t} | {n}"
                                              for t, n in ((VIEW, 2), (ORDER, 3), (PAYMENT, 2), (SHIPMENT, 1), (POISON, 1))),
-    stream_queries.customer_summary_upsert: SUMMARY,
-    stream_queries.order_status_upsert: ["O1 | SHIPPED | true | 2026-09-01 10:00:50", "O2 | PAID | true | 2026-09-01 10:00:40",
+    serving_queries.customer_summary_upsert: SUMMARY,
+    serving_queries.order_status_upsert: ["O1 | SHIPPED | true | 2026-09-01 10:00:50", "O2 | PAID | true | 2026-09-01 10:00:40",
                                          "O3 | CREATED | true | None"],
     stream_queries.jdbc_sink: ["A | P1 | 2026-09-01 10:00:10 | 2"],
 }
