@@ -3,6 +3,10 @@
 Every stage but the last takes and returns documents (``doc_id``, ``text``,
 ``lang``, ``source``, ``n_chars``); the last returns where each token piece lies.
 A stage's result is written before the next one starts.
+
+Null texts count as empty, and so fail the quality rules. Texts of any length
+are read whole, equal rows are treated alike, further columns are carried
+along, and an empty table goes through all stages as one.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and documents of small sources up to twice."""
-    return mixing.mix(docs, "doc_id", result="mix_place").drop("mix_place")
+    return mixing.mix(docs, "doc_id", tokenizer_file(), result="mix_place").drop("mix_place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ list items with their marks, table cells in aligned columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -32,9 +33,8 @@ ENDS = ({tag: ({"li"}, {"ul", "ol", "menu", "dir"} | CELLS) for tag in ("li",)}
 ENDS_PARAGRAPH = (BLOCKS - {"option", "html", "body", "caption", "legend"}, {"p"}, CELLS | {"caption", "button", "object"})
 SPACE = re.compile(r"[ \t\n\r\f]+")
 STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-DEPTH = 512       # deeper elements are not opened; their text is still shown
-WIDEST_PAD = 40   # longer cells don't widen their column
-
+NESTED = 100       # list items and cells inside so many others start new lines, but aren't indented or aligned any further
+MOST_PADDING = 100  # a table whose columns would need this many times its text in spaces is written without them
 
 RAW_TEXT = {"script", "style", "textarea", "title", "iframe", "noframes", "xmp"}
 TAG = re.compile(r"""<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.I)
@@ -93,7 +93,7 @@ class Lines:
 
     def start(self) -> None:
         if not self.line:
-            if self.gap and self.lines:
+            if self.gap and self.lines and self.lines[-1]:
                 self.lines.append("")
             self.gap = False
             if self.mark:
@@ -105,6 +105,12 @@ class Lines:
             self.lines.append("".join(self.line))
         self.line, self.space, self.gap = [], False, self.gap or gap
 
+    def break_line(self) -> None:
+        """End the line even if it is empty."""
+        self.start()
+        self.lines.append("".join(self.line))
+        self.line, self.space = [], False
+
     def put(self, lines: list[str]) -> None:
         """Finished lines, kept as they are."""
         for line in lines:
@@ -118,15 +124,24 @@ class Lines:
         return self.lines
 
 
+@dataclass
+class Cell:
+    """Text of a table cell, and how many columns and rows it covers."""
+
+    lines: list[str]
+    columns: int
+    rows: int
+
+
 class Page:
     """Writes a page's visible text while its tags are read."""
 
     def __init__(self, html: str):
-        self.open: list[tuple[str, bool]] = []   # tag, and whether it or anything around it is hidden
-        self.count = Counter()
+        self.open: list[tuple] = []              # tag, whether it or anything around it is hidden, columns and rows if it has a text of its own
+        self.places = defaultdict(list)          # where the open elements of each tag stand in ``open``
         self.out = [Lines()]                     # the page, and a text for each list item and cell being written
         self.lists: list[int | None] = []        # next number of each open list, None if it has bullets
-        self.tables: list[list[list[list[str]]]] = []
+        self.tables: list[list[list[Cell]]] = []
         for kind, content, attributes in tokens(html):
             if kind == "text":
                 self.text(unescape(content))
@@ -151,11 +166,14 @@ class Page:
         if tag in VOID:
             if not hidden:
                 self.void(tag, named)
-        elif len(self.open) < DEPTH:
-            self.open.append((tag, hidden))
-            self.count[tag] += 1
+        else:
+            own_text = not hidden and (tag == "li" or tag in CELLS) and len(self.out) <= NESTED
+            self.places[tag].append(len(self.open))
+            self.open.append((tag, hidden, (span(named, "colspan"), span(named, "rowspan")) if own_text else None))
             if not hidden:
                 self.begin(tag, named)
+            if own_text:
+                self.out.append(Lines())
 
     def end_tag(self, tag: str) -> None:
         barrier = set() if tag in ("table", "body", "html") else {"table"} if tag in CELLS | ROW_GROUPS | {"tr"} else CELLS
@@ -163,25 +181,23 @@ class Page:
 
     def end_nearest(self, tags: set[str], barrier: set[str]) -> None:
         """End the innermost open element of ``tags`` and all inside it, unless a barrier lies between."""
-        if any(self.count[tag] for tag in tags):
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in tags:
-                    while len(self.open) > i:
-                        self.end_last()
-                    return
-                if self.open[i][0] in barrier:
-                    return
+        innermost, between = self.innermost(tags), self.innermost(barrier)
+        if innermost >= max(between, 0):
+            while len(self.open) > innermost:
+                self.end_last()
+
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def end_last(self) -> None:
-        tag, hidden = self.open.pop()
-        self.count[tag] -= 1
+        tag, hidden, spans = self.open.pop()
+        self.places[tag].pop()
         if not hidden:
-            self.finish(tag)
+            self.finish(tag, spans)
 
     def void(self, tag: str, named: dict[str, str]) -> None:
         if tag == "br":
-            self.out[-1].start()
-            self.out[-1].end_line()
+            self.out[-1].break_line()
         elif tag == "hr":
             self.out[-1].end_line(gap=True)
         elif tag == "img" and named.get("alt"):
@@ -197,11 +213,11 @@ class Page:
             self.tables.append([])
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
-        elif tag == "li" or tag in CELLS:
-            self.out.append(Lines())
 
-    def finish(self, tag: str) -> None:
-        if tag == "li":
+    def finish(self, tag: str, spans: tuple[int, int] | None) -> None:
+        if (tag == "li" or tag in CELLS) and not spans:
+            self.out[-1].end_line()
+        elif tag == "li":
             lines, mark = self.out.pop().result(), "- "
             if self.lists and self.lists[-1] is not None:
                 mark, self.lists[-1] = f"{self.lists[-1]}. ", self.lists[-1] + 1
@@ -210,7 +226,7 @@ class Page:
             lines = self.out.pop().result()
             if self.tables:
                 self.tables[-1] = self.tables[-1] or [[]]
-                self.tables[-1][-1].append(lines)
+                self.tables[-1][-1].append(Cell(lines, *spans))
             else:
                 self.out[-1].put(lines)
         elif tag == "table":
@@ -222,7 +238,7 @@ class Page:
 
     def text(self, data: str) -> None:
         if not self.hidden:
-            if self.count["pre"]:
+            if self.places["pre"]:
                 *lines, last = data.replace("\r\n", "\n").split("\n")
                 self.out[-1].put(lines)
                 if last:
@@ -232,18 +248,51 @@ class Page:
                 self.out[-1].write(data)
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells, each a list of lines, start in the same columns."""
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths += [0] * (i + 1 - len(widths))
-            widths[i] = max([widths[i], *(len(line) for line in cell if len(line) <= WIDEST_PAD)])
+def span(named: dict[str, str], attribute: str) -> int:
+    """Columns or rows that a cell says it covers, 1 to 1000."""
+    number = named.get(attribute, "")
+    return min(max(int(number), 1), 1000) if re.fullmatch("[0-9]{1,9}", number) else 1
+
+
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, Cell]]]:
+    """First and last column of each cell, after those that cells of earlier rows still cover."""
+    columns, covered, found = max(map(len, rows), default=0), {}, []
+    for number, row in enumerate(rows):
+        column, places = 0, []
+        for cell in row:
+            while covered.get(column, 0) > number:
+                column += 1
+            last = max(column, min(column + cell.columns, columns) - 1)
+            places.append((column, last, cell))
+            if cell.rows > 1:
+                covered.update(dict.fromkeys(range(column, last + 1), number + cell.rows))
+            column = last + 1
+        found.append(places)
+    return found
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table whose cells start in the same columns, two spaces apart."""
+    rows, starts = placed(rows), [0]
+    followed = defaultdict(list)  # cells with another one after them, by their last column
+    for places in rows:
+        for (first, last, cell), after in zip(places, places[1:]):
+            followed[after[0] - 1].append((first, max(map(len, cell.lines), default=0)))
+    for column in range(max((places[-1][0] for places in rows if places), default=0)):
+        starts.append(max([starts[-1], *(starts[first] + width + 2 for first, width in followed[column])]))
+    n_lines = sum(max(len(cell.lines) for *_, cell in places) for places in rows if places)
+    if starts[-1] * n_lines > MOST_PADDING * (10_000 + sum(len(line) for places in rows for *_, cell in places for line in cell.lines)):
+        starts = [0] * len(starts)
     lines = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(parts).rstrip(" "))
+    for places in rows:
+        for k in range(max((len(cell.lines) for *_, cell in places), default=0)):
+            parts, length = [], 0
+            for first, _, cell in places:
+                gap = max(starts[first] - length, 2 if first else 0)
+                text = cell.lines[k] if k < len(cell.lines) else ""
+                parts += [" " * gap, text]
+                length += gap + len(text)
+            lines.append("".join(parts).rstrip(" "))
     return lines
 
 
@@ -253,7 +302,11 @@ def page_text(html: str | None) -> str:
 
 
 def visible_text(html: Column | str) -> Column:
-    """Visible text of a column of HTML; broken markup is read the way browsers mend it."""
+    """Visible text of a column of HTML; broken markup is read the way browsers mend it.
+
+    Null and empty pages give an empty text. Pages are read whole, however long
+    they are and however deeply their elements are nested.
+    """
     def render(pages: pd.Series) -> pd.Series:
         return pd.Series([page_text(p) for p in pages], dtype=object)
     return F.pandas_udf(render, "string")(html)

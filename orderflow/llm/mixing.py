@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.llm.packing import n_tokens
 from orderflow.llm.tables import written
 
 BLOCK_BITS, LEVELS = 12, 3                 # a position has 12 bits for the block and 24 for the place inside it
 POSITIONS = 1 << BLOCK_BITS * LEVELS
 GRID = 16                                  # parts into which a search step divides the exponent's range
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def source_weights(shares: DataFrame, target_entropy: float | None, repetition_limit: float) -> DataFrame:
     """``(source, tokens, repeats)``: how often to go through each source of ``shares(source, tokens)``.
@@ -83,7 +82,7 @@ def _as_key(ends: DataFrame) -> DataFrame:
     return ends.withColumnRenamed("source", "in_source")
 
 
-def mix(docs: DataFrame, id_column: str, source: str = "source", text: str = "text",
+def mix(docs: DataFrame, id_column: str, tokenizer_file: str, source: str = "source", text: str = "text",
         target_entropy: float | None = None, repetition_limit: float = 2.0, result: str = "mix") -> DataFrame:
     """Documents as often as the mix uses them, with a struct ``result`` of ``visit``, ``due`` and ``repeats``.
 
@@ -91,21 +90,22 @@ def mix(docs: DataFrame, id_column: str, source: str = "source", text: str = "te
     is the document's place in the whole mix: in its order, any stretch holds
     the sources in their weights. ``target_entropy`` is in nats over sources.
 
-    Tokens are words here. Documents without words are used in every full pass.
-    A null source is a source like others; repeated rows are used alike; a
-    column named like ``result`` is replaced; an empty table gives no rows.
+    Tokens are those of a tokenizer's vocabulary file. Documents without tokens
+    are used in every full pass. A null source is a source like others; repeated
+    rows are used alike; only a column named like ``result`` is replaced; an
+    empty table gives no rows.
     """
     key = F.xxhash64(F.col(id_column), F.lit("mix"))
-    counted = docs.select(F.col(source).alias("source"), key.alias("key"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).alias("tokens"))
+    counted = docs.select(F.col(source).alias("source"), key.alias("key"), n_tokens(text, tokenizer_file).alias("tokens"))
     rows = written(counted, "mix-tokens")
     shares = written(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix-shares")
     ends = budget_ends(rows, source_weights(shares.where("tokens > 0"), target_entropy, repetition_limit))
-    ends = ends.select(F.col("source").alias("mix_source"), F.col("repeats").alias("mix_repeats"), F.col("end").alias("mix_end"))
-    repeats = F.coalesce("mix_repeats", F.lit(1.0))
+    repeats = F.coalesce("repeats", F.lit(1.0))
     full = F.floor(repeats)
-    last = F.when(_position(key, full) < F.col("mix_end"), full).otherwise(full - 1)
+    last = F.when(_position(F.col("key"), full) < F.col("end"), full).otherwise(full - 1)
     visits = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda visit: F.struct(
-        visit.alias("visit"), ((visit + _position(key, visit) / POSITIONS) / repeats).alias("due"), repeats.alias("repeats")))
+        visit.alias("visit"), ((visit + _position(F.col("key"), visit) / POSITIONS) / repeats).alias("due"), repeats.alias("repeats")))
     columns = [c for c in docs.columns if c != result]
-    return (docs.join(ends, docs[source].eqNullSafe(ends["mix_source"]), "left")
-            .select(*[docs[c] for c in columns], F.explode(visits).alias(result)))
+    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in columns]).alias("row"), F.col(source).alias("source"), key.alias("key"))
+    return (whole.join(_as_key(ends), F.col("source").eqNullSafe(F.col("in_source")), "left")
+            .select(*[F.col(f"row.`{c}`") for c in columns], F.explode(visits).alias(result)))

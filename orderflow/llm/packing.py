@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -67,6 +67,20 @@ class WordIds(dict):
 TOKENIZERS: dict[str, WordIds] = {}  # one for each vocabulary file, kept between the tasks of a worker
 
 
+def word_ids_of(tokenizer_file: str) -> WordIds:
+    if tokenizer_file not in TOKENIZERS:
+        TOKENIZERS[tokenizer_file] = WordIds(tokenizer_file)
+    return TOKENIZERS[tokenizer_file]
+
+
+def n_tokens(text: Column | str, tokenizer_file: str) -> Column:
+    """Tokens of a whole text, without an end token; null and empty texts have none."""
+    def count(texts: pd.Series) -> pd.Series:
+        word_ids = word_ids_of(tokenizer_file)
+        return pd.Series([len(word_ids.of_text(t)) // 4 - 1 for t in texts], dtype="int64")
+    return F.pandas_udf(count, "long")(text)
+
+
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces: whole sequences, after a first one that may be shorter."""
     first = n_tokens % capacity or capacity
@@ -78,9 +92,7 @@ def token_pieces(docs: DataFrame, id_column: str, text: str, tokenizer_file: str
     kind = docs.schema[id_column].dataType.simpleString()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if tokenizer_file not in TOKENIZERS:
-            TOKENIZERS[tokenizer_file] = WordIds(tokenizer_file)
-        word_ids = TOKENIZERS[tokenizer_file]
+        word_ids = word_ids_of(tokenizer_file)
         for batch in batches:
             rows = []
             for row_id, content in zip(batch["id"], batch["text"]):

@@ -24,13 +24,15 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 COUNT_TYPE = ", ".join(f"{name} long" for name in COUNTS)
 
-#: Statistic vector and, for each entry, the least standard deviation used: smaller differences are not a fault.
-FEATURES = {
-    "word_length": 0.05,     # log of the mean characters of a word
-    "symbol_share": 0.05,    # symbols for each word
-    "dup_line_share": 0.15,  # lines that equal an earlier one
-    "repeat_share": 0.10,    # words in repeated three-word windows
-}
+FEATURES = (
+    "word_length",     # log of the mean characters of a word
+    "symbol_share",    # symbols for each word
+    "dup_line_share",  # lines that equal an earlier one
+    "repeat_share",    # words in repeated three-word windows
+)
+PASSAGE = 10          # repeated words come in passages of about so many
+FINEST_WORDS = 1000   # longer texts aren't measured more finely than one of so many words
+FINEST_LINES = 100
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -86,32 +88,39 @@ def _features() -> dict[str, Column]:
     }
 
 
-def inverses(covariance: pd.Series) -> pd.Series:
-    """Inverses of row-wise k x k covariance matrices, after adding the least variances."""
-    k = len(FEATURES)
-    matrices = np.stack(covariance.to_list()).reshape(-1, k, k) + np.diag(np.square(list(FEATURES.values())))
-    return pd.Series(list(np.linalg.inv(matrices).reshape(-1, k * k)))
+def _noise() -> Column:
+    """Variances of the features that chance alone may cause in a text of this length.
+
+    A share of ``n`` parts has a standard error of at most ``0.5 / sqrt(n)``,
+    and so has the mean word length if words vary by half of it.
+    """
+    words = F.least(F.greatest("n_words", F.lit(1)), F.lit(FINEST_WORDS))
+    lines = F.least(F.greatest("n_lines", F.lit(1)), F.lit(FINEST_LINES))
+    return F.array(*[F.lit(0.25) / parts for parts in (words, words, lines, words / PASSAGE)])
 
 
-def _inverse(covariance: Column | str) -> Column:
-    return F.pandas_udf(inverses, "array<double>")(covariance)
+def distances(off: pd.Series, covariance: pd.Series, noise: pd.Series) -> pd.Series:
+    """Squared Mahalanobis distances, with each text's noise added to the covariance of its kind."""
+    if off.empty:
+        return pd.Series(dtype=float)
+    off, noise = np.stack(off.to_list()), np.stack(noise.to_list())
+    matrices = np.stack(covariance.to_list()).reshape(-1, len(FEATURES), len(FEATURES)) + noise[:, :, None] * np.eye(len(FEATURES))
+    return pd.Series((off * np.linalg.solve(matrices, off[:, :, None])[:, :, 0]).sum(1))
 
 
 def _distance() -> Column:
-    """Squared Mahalanobis distance of the feature columns from ``centre`` under ``inverse``."""
-    names = list(FEATURES)
-    off = [F.col(n) - F.col("centre")[i] for i, n in enumerate(names)]
-    return sum((off[i] * off[j] * F.col("inverse")[i * len(names) + j]
-                for i in range(len(names)) for j in range(len(names))), F.lit(0.0))
+    """Squared distance of the feature columns from ``centre``; null without a centre."""
+    k = len(FEATURES)
+    off = F.array(*[F.coalesce(F.col(n) - F.col("centre")[i], F.lit(0.0)) for i, n in enumerate(FEATURES)])
+    covariance = F.coalesce("covariance", F.array_repeat(F.lit(0.0), k * k))
+    return F.when(F.col("centre").isNotNull(), F.pandas_udf(distances, "double")(off, covariance, "noise"))
 
 
 def _estimate(rows: DataFrame, scale: float) -> DataFrame:
-    """Centre and inverse covariance of each kind's rows."""
-    names = list(FEATURES)
-    moments = rows.groupBy("kind").agg(
-        F.array(*[F.avg(n) for n in names]).alias("centre"),
-        F.array(*[F.covar_pop(a, b) * scale for a in names for b in names]).alias("covariance"))
-    return moments.select("kind", "centre", _inverse("covariance").alias("inverse"))
+    """Centre and covariance of each kind's rows."""
+    return rows.groupBy("kind").agg(
+        F.array(*[F.avg(n) for n in FEATURES]).alias("centre"),
+        F.array(*[F.covar_pop(a, b) * scale for a in FEATURES for b in FEATURES]).alias("covariance"))
 
 
 def with_kind(rows: DataFrame, min_rows: int) -> DataFrame:
@@ -121,33 +130,35 @@ def with_kind(rows: DataFrame, min_rows: int) -> DataFrame:
     for wider in levels[1:]:
         small = (rows.groupBy("kind").agg(F.count(F.lit(1)).alias("in_kind")).where(F.col("in_kind") < min_rows)
                  .select("kind", F.lit(True).alias("small")))
+        small = written(small, "quality-small-kinds")
         rows = rows.join(small, "kind", "left").withColumn("kind", F.when(F.col("small"), wider).otherwise(F.col("kind"))
                                                            ).drop("small")
     return rows
 
 
 def fit_kinds(rows: DataFrame, regular_share: float = 0.75, steps: int = 5) -> DataFrame:
-    """Minimum-covariance-determinant estimates: ``(kind, centre, inverse)``.
+    """Minimum-covariance-determinant estimates: ``(kind, centre, covariance)``.
 
-    ``rows`` has ``kind`` and the feature columns. The start is each kind's
+    ``rows`` has ``kind``, ``noise`` and the feature columns. The start is each kind's
     medians and quartile ranges. A concentration step keeps the share of rows
     nearest to the current centre and estimates again from those, which never
     raises the covariance determinant; a last step takes every row that the
     result calls regular. All rows of a kind take part in each step, as sums
     and sketches combined before they are shuffled.
     """
-    names, dof = list(FEATURES), len(FEATURES)
+    names, dof = FEATURES, len(FEATURES)
     quartiles = rows.groupBy("kind").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names])
     spread = [F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) for n in names]
     model = quartiles.select(
         "kind", F.array(*[F.col(n)[1] for n in names]).alias("centre"),
-        _inverse(F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(dof) for j in range(dof)])).alias("inverse"))
+        F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(dof) for j in range(dof)]).alias("covariance"))
     cut = chi2_quantile(regular_share, dof)
     truncated = regular_share / chi2_cdf(cut, dof + 2)  # a truncated normal sample looks this much too narrow
     for _ in range(steps):
         model = written(model, "quality-model")
         placed = rows.join(model, "kind").withColumn("distance", _distance())
         limit = placed.groupBy("kind").agg(F.percentile_approx("distance", regular_share).alias("limit"))
+        limit = written(limit, "quality-limits")  # small files, so that Spark broadcasts them instead of shuffling the rows of a frequent kind
         model = _estimate(placed.join(limit, "kind").where(F.col("distance") <= F.col("limit")), truncated)
     model = written(model, "quality-model")
     regular = rows.join(model, "kind").where(_distance() <= chi2_quantile(0.975, dof))
@@ -174,16 +185,16 @@ def assess(docs: DataFrame, carry: list[str], text: str = "text", outlier_p: flo
                           F.pandas_udf(count_texts, COUNT_TYPE)(text).alias("counts"))
     rows = counted.select("*", "counts.*")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = written(rows.drop("counts").withColumns(_features()).withColumn("base_failed", base_failed), "quality-counts")
-    judged = rows.where(~F.col("base_failed")).select("lang", "source", *FEATURES)
+    rows = written(rows.drop("counts").withColumns({**_features(), "noise": _noise(), "base_failed": base_failed}), "quality-counts")
+    judged = rows.where(~F.col("base_failed")).select("lang", "source", "noise", *FEATURES)
     medians = F.array(*[F.percentile_approx(n, 0.5) for n in FEATURES])
     own = written(judged.groupBy(F.col("lang").alias("own_lang"), F.col("source").alias("own_source")).agg(medians.alias("own")), "quality-centres")
     same_source = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
     off_own = [(F.col(n) - F.col("own")[i]).alias(n) for i, n in enumerate(FEATURES)]
-    fitted_on = written(with_kind(judged.join(own, same_source).select("lang", "source", *off_own), min_rows), "quality-features")
+    fitted_on = written(with_kind(judged.join(own, same_source).select("lang", "source", "noise", *off_own), min_rows), "quality-features")
     model = fit_kinds(fitted_on)
     kinds = fitted_on.select("lang", "source", "kind").distinct().join(model, "kind").join(own, same_source)
-    kinds = written(kinds.select("own_lang", "own_source", F.zip_with("centre", "own", lambda c, o: c + o).alias("centre"), "inverse"), "quality-kinds")
+    kinds = written(kinds.select("own_lang", "own_source", F.zip_with("centre", "own", lambda c, o: c + o).alias("centre"), "covariance"), "quality-kinds")
     placed = rows.join(kinds, same_source, "left").withColumn("distance", _distance())
     usual = F.coalesce(F.col("distance") <= chi2_quantile(1 - outlier_p, len(FEATURES)), F.lit(True))
     verdict = F.struct(*COUNTS, "base_failed", "distance", (~F.col("base_failed") & usual).alias("kept"))

@@ -39,9 +39,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    by_pattern = F.filter("found", lambda s: s["kind"] != "literal")
-    return found.select("doc_id", *[count(kind) for kind in secrets.KINDS if kind != "literal"],
-                        F.sha2(_joined(by_pattern), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"), count("literal"))
+    by_pattern = F.filter("found", lambda s: s["kind"].isin(*secrets.PATTERN_KINDS))
+    return found.select("doc_id", *map(count, secrets.PATTERN_KINDS), F.sha2(_joined(by_pattern), 256).alias("base_sha256"),
+                        _joined(F.col("found")).alias("spans"), count("literal"), count("key_block"))
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -56,7 +56,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a temperature mix uses, how often and when, with no source repeated more than twice."""
-    mixed = mixing.mix(_table(spark, folder, "documents"), "doc_id")
+    mixed = mixing.mix(_table(spark, folder, "documents"), "doc_id", tokenizer_file())
     return mixed.select("doc_id", "source", "mix.visit", "mix.due", "mix.repeats")
 
 

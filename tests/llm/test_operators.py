@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import (fingerprints, html_text, language_model, licenses, mixing, preferences, quality, secrets, simhash)
 from orderflow.llm.components import component_roots
+from orderflow.llm.queries import tokenizer_file
 
 PROSE = " ".join(f"word{i % 97} and{i % 31}" for i in range(40))
+TOKENIZER = tokenizer_file()
 DOCS = "doc_id long, text string, lang string, source string, quality string"
 
 
@@ -43,6 +45,39 @@ def test_a_constant_is_found_under_the_sensitive_name_it_reaches():
     assert secrets.redacted(text, "#") == 'part = "#"\nwhole = part + "#"\ndb_password = whole\ncolour = "abc123def456"'
 
 
+@pytest.mark.parametrize("text", [
+    'password: str = "q9Zx81kdLp02"', 'var token string = "q9Zx81kdLp02"', 'const apiKey: string = "q9Zx81kdLp02"', 'pwd: Dict[str, str] = "q9Zx81kdLp02"',
+    'x = "-----BEGIN RSA PRIVATE KEY-----\nq9Zx81kdLp02\n-----END RSA PRIVATE KEY-----"', 'password = """\nq9Zx81kdLp02\n"""', 'signing_key =\n    "q9Zx81kdLp02"',
+    '<add key="signing_key" value="q9Zx81kdLp02"/>', '- name: DB_PWD\n  value: q9Zx81kdLp02', 'ERROR: db_pwd = "q9Zx81kdLp02"',
+    'a = "' + "k" * 5000 + '"\ndb_pwd = a + "part1" + "q9Zx81kdLp02"'])
+def test_secrets_are_redacted_however_they_are_assigned(text):
+    assert "q9Zx81kdLp02" not in secrets.redacted(text, "#")
+
+
+def test_passphrases_are_secrets_and_messages_are_none():
+    assert found('passphrase = "correct horse battery staple"') == [("literal", "correct horse battery staple")]
+    assert found('password_error = "Wrong again, try later"') == found('pwd = "Enter your password"') == []
+
+
+def test_patterns_match_a_plain_search_of_every_start():
+    def plain(text, whole):
+        spans, at = [], 0
+        while at < len(text):
+            ends = [end for end in range(at + 1, len(text) + 1) if whole(text[at:end])]
+            if ends:
+                spans.append((at, max(ends)))
+            at = max(ends, default=at + 1)
+        return spans
+
+    rng = np.random.default_rng(4)
+    parts = ["token", "API_key", '"', "'", " ", ":", "=", "abc-12", "x/", "AKIA", "A" * 9, "0F", "0f" * 7, "é", "\n"]
+    for _ in range(150):
+        text = "".join(rng.choice(parts, 14))
+        got = secrets.secret_spans(text)
+        assert [(a, b) for a, b, k in got if k == 1] == plain(text, lambda t: re.fullmatch("AKIA[A-Z0-9]+", t) and len(t) >= 20)
+        assert [(a, b) for a, b, k in got if k == 2] == plain(text, lambda t: re.fullmatch("[0-9a-f]+", t) and len(t) >= 24)
+
+
 # Preference pairs. The chat turns are made up for the test.
 
 def test_pairs_share_one_prompt_and_join_to_whole_conversations(spark):
@@ -154,6 +189,15 @@ def test_a_small_source_of_another_style_is_kept(spark):
     assert len(verdicts) == 300 and all(verdicts.values())
 
 
+def test_a_repetitive_text_goes_where_no_other_repeats(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, "\n".join(" ".join(f"w{n}" for n in rng.integers(0, 10**6, 10)) for _ in range(30)), "en", "a", "x") for i in range(150)]
+    lines = rows[0][1].split("\n")
+    rows.append((900, "\n".join(lines + ["the same five words again"] * 30), "en", "a", "x"))  # a third of its words, and half of its lines
+    verdicts = {r.doc_id: r.quality for r in quality.assess(spark.createDataFrame(rows, DOCS), ["doc_id"]).collect()}
+    assert {d for d, v in verdicts.items() if not v.kept} == {900} and not verdicts[900].base_failed
+
+
 # Web pages. The markup is deliberately broken for the test.
 
 def test_pages_keep_their_visible_layout():
@@ -165,8 +209,33 @@ def test_pages_keep_their_visible_layout():
     assert html_text.page_text("<p>a</p><pre>b  c</pre><p>d") == "a\n\nb  c\n\nd"
 
 
+def test_depth_and_wide_cells_do_not_change_what_is_shown():
+    assert html_text.page_text("<font>" * 600 + "seen<script>var hidden=1;</script>") == "seen"
+    wide = "w" * 60
+    assert html_text.page_text(f"<table><tr><td>{wide}<td>1<tr><td>x<td>2</table>") == f"{wide}  1\n{'x':62}2"
+    assert html_text.page_text("a<br><br>b") == "a\n\nb"
+    assert html_text.page_text("<ul><li>x" * 3000).count("x") == 3000
+
+
+def test_cells_over_several_columns_and_rows_keep_the_others_aligned():
+    html = "<table><tr><td colspan=2>wide one<td>z<tr><td>a<td>b<td>c<tr><td rowspan=2>r<td>long cell<td>3<tr><td>q<td>4</table>"
+    assert html_text.page_text(html) == "wide one      z\na  b          c\nr  long cell  3\n   q          4"
+
+
 # Licenses
 
+def test_versions_clauses_and_denials_decide_the_license(spark):
+    bsd = "Copyright 2020 Somebody\n\n" + licenses.BSD_CONDITIONS
+    files = {"lgpl/COPYING": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n\nCopyright", "two/LICENSE": f"{bsd}\n\n{licenses.BSD_DISCLAIMER}",
+             "three/LICENSE": f"{bsd}\n\n{licenses.BSD_ENDORSEMENT}\n\n{licenses.BSD_DISCLAIMER}", "mpl/LICENSE": "Mozilla Public License Version 2.0\n====\n\n1. Definitions",
+             "cc/LICENSE": "Creative Commons Attribution 4.0 International Public License\n\nBy exercising", "code/x.py": "".join(f"# {line}\n" for line in f"{bsd}\n\n{licenses.BSD_ENDORSEMENT}".split("\n")) + "import os",
+             "no/x.py": "# This file is not released under the MIT License."}
+    rows = licenses.scan(spark.createDataFrame([("r", *f, 5) for f in files.items()], "repo string, path string, text string, of int")).collect()
+    assert {r.path.split("/")[0]: r.license for r in rows} == {
+        "lgpl": "LGPL-2.1-only", "two": "BSD-2-Clause", "three": "BSD-3-Clause", "mpl": "MPL-2.0", "cc": "CC-BY-4.0", "code": "BSD-3-Clause", "no": None}
+    assert {r.of for r in rows} == {5}
+
+
 def test_files_take_the_license_of_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("r", "LICENSE", "Released under the MIT License.", 1), ("r", "a/b/COPYING", "Licensed under the GNU General Public License, version 3.", 2),
@@ -210,16 +279,16 @@ def test_likeness_is_near_the_shared_part_of_shingles(spark):
 
 def test_sources_are_repeated_up_to_their_budget(spark):
     rows = [(i, "one two three four", "en", "big" if i < 800 else "small", "x") for i in range(1000)]
-    mixed = mixing.mix(spark.createDataFrame(rows, DOCS), "doc_id", repetition_limit=1.5)
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS), "doc_id", TOKENIZER, repetition_limit=1.5)
     used = {r.source: (r.n, r.ids) for r in mixed.groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("ids")).collect()}
     assert used["big"] == (800, 800) and used["small"][1] == 200 and abs(used["small"][0] - 300) <= 1
 
 
 def test_odd_and_missing_documents_are_mixed_and_judged(spark):
     docs = odd_docs(spark)
-    assert {r.doc_id for r in mixing.mix(docs, "doc_id").collect()} == {r.doc_id for r in docs.collect()}
+    assert {r.doc_id for r in mixing.mix(docs.withColumn("end", F.lit(1)), "doc_id", TOKENIZER).collect()} == {r.doc_id for r in docs.collect()}
     assert quality.assess(docs, docs.columns).count() == 26
     assert docs.select(secrets.find_secrets("text")).count() == 26
     empty = docs.where("false")
-    assert mixing.mix(empty, "doc_id").count() == quality.assess(empty, ["doc_id"]).count() == simhash.near_duplicates(empty, "doc_id").count() == 0
+    assert mixing.mix(empty, "doc_id", TOKENIZER).count() == quality.assess(empty, ["doc_id"]).count() == simhash.near_duplicates(empty, "doc_id").count() == 0
     assert language_model.score(empty, "doc_id", F.lit(False)).count() == 0
