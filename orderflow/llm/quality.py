@@ -130,7 +130,6 @@ def with_kind(rows: DataFrame, min_rows: int) -> DataFrame:
     for wider in levels[1:]:
         small = (rows.groupBy("kind").agg(F.count(F.lit(1)).alias("in_kind")).where(F.col("in_kind") < min_rows)
                  .select("kind", F.lit(True).alias("small")))
-        small = written(small, "quality-small-kinds")
         rows = rows.join(small, "kind", "left").withColumn("kind", F.when(F.col("small"), wider).otherwise(F.col("kind"))
                                                            ).drop("small")
     return rows
@@ -158,7 +157,6 @@ def fit_kinds(rows: DataFrame, regular_share: float = 0.75, steps: int = 5) -> D
         model = written(model, "quality-model")
         placed = rows.join(model, "kind").withColumn("distance", _distance())
         limit = placed.groupBy("kind").agg(F.percentile_approx("distance", regular_share).alias("limit"))
-        limit = written(limit, "quality-limits")  # small files, so that Spark broadcasts them instead of shuffling the rows of a frequent kind
         model = _estimate(placed.join(limit, "kind").where(F.col("distance") <= F.col("limit")), truncated)
     model = written(model, "quality-model")
     regular = rows.join(model, "kind").where(_distance() <= chi2_quantile(0.975, dof))
