@@ -7,7 +7,7 @@ from orderflow.operators import conversions as conv
 from orderflow.operators.envelope import parse_envelope
 from orderflow.plans import stream_queries
 from orderflow.session import new_work_dir
-from orderflow.sources.sinks import append_topic_batch
+from orderflow.sources.sinks import append_topic_batch, start_console_stream
 from orderflow.sources.topics import read_topic_stream
 from orderflow.streaming import jdbc, jobs
 from orderflow.streaming.runner import await_all
@@ -152,3 +152,14 @@ def test_stream_lifecycle_equals_batch_within_bounds(spark, data_dir):
     got = sorted(map(tuple, spark.read.parquet(f"{work}/out").collect()))
     want = sorted(map(tuple, order_lifecycle_join(spark.read.parquet(path)).collect()))
     assert got == want and len(got) > 0
+
+
+def test_console_prints_the_first_rows_and_gathers_no_more(spark, capsys):
+    work = new_work_dir(spark, "console")
+    records(spark, [f"value-{i:03d}" for i in range(200)]).select(F.col("value").cast("string")).write.parquet(f"{work}/in")
+    stream = spark.readStream.schema("value string").parquet(f"{work}/in")
+    q = start_console_stream(stream, f"{work}/checkpoint", rows=7)
+    await_all([q])
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and printed.count("value-") == 7 and "only showing top 7 rows" in printed
+    assert q.lastProgress.numInputRows == 200
