@@ -15,7 +15,7 @@ from orderflow.session import new_work_dir
 from orderflow.sources.topics import read_topic_stream
 from orderflow.streaming import jdbc
 from orderflow.streaming.runner import await_all
-from orderflow.streaming.summaries import CUSTOMER_SUMMARY, start_summary
+from orderflow.streaming.summaries import CUSTOMER_SUMMARY, read_summary, start_summary, start_summary_folder
 
 FIRST_ORDER = event(ORDER, 10, "A", "P1", "o1", order_id="O1", amount=20.5, store_id="S1")
 VALUES = [
@@ -131,3 +131,22 @@ def test_the_earliest_copy_counts_whenever_it_comes(spark, arrivals):
     kept = jdbc.read_table(spark, url, "summary").drop(jdbc.DIGEST)
     assert told(kept) == told(customer_order_summary(spark.read.parquet(topic)))
     assert {r.customer_id for r in kept.collect()} == ({"X", "Y"} if arrivals[1] < arrivals[0] else {"X", "T"})
+
+
+@pytest.mark.parametrize("arrivals", [(10, 5), (5, 10)])
+def test_a_folder_keeps_the_same_summary_as_a_database(spark, arrivals):
+    topic, work = new_work_dir(spark, "copies"), new_work_dir(spark, "folder_summary")
+    first = [event(ORDER, 0, "X", "P", "e", amount=1), event(ORDER, 1, "X", None, "n"), event(ORDER, 1, "T", "P", "t")]
+    second = [event(ORDER, 0, "Y", "P", "e", amount=2), event(VIEW, 1, "T", "P", "t")]
+    assert read_summary(spark, CUSTOMER_SUMMARY, f"{work}/table").count() == 0
+    for values, second_of_arrival in zip((first, second), arrivals):
+        batch = records(spark, values, partition=second_of_arrival, arrival=[ORIGIN + timedelta(seconds=second_of_arrival)] * len(values))
+        batch.coalesce(1).write.mode("append").parquet(topic)
+        await_all([start_summary_folder(read_topic_stream(spark, topic), CUSTOMER_SUMMARY, f"{work}/table", f"{work}/checkpoint")])
+    kept = read_summary(spark, CUSTOMER_SUMMARY, f"{work}/table")
+    assert told(kept) == told(customer_order_summary(spark.read.parquet(topic)))
+
+
+def test_summaries_need_no_database(spark, folder, monkeypatch):
+    monkeypatch.setattr(jdbc, "embedded_derby_url", None)  # as on a cluster, where no task would see it
+    assert told(serving_queries.customer_summary_upsert(spark, folder)) == SUMMARY
