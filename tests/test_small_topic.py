@@ -150,3 +150,4 @@ def test_a_folder_keeps_the_same_summary_as_a_database(spark, arrivals):
 def test_summaries_need_no_database(spark, folder, monkeypatch):
     monkeypatch.setattr(jdbc, "embedded_derby_url", None)  # as on a cluster, where no task would see it
     assert told(serving_queries.customer_summary_upsert(spark, folder)) == SUMMARY
+    assert serving_queries.order_status_upsert(spark, folder).count() == 3
