@@ -52,19 +52,22 @@ def late_event_report(records: DataFrame, delay_s: float = 5.0) -> DataFrame:
 
 def quarantine_reason():
     """The first reason a parsed record cannot be processed, or null."""
-    text = value_text("value")
-    is_object = field_map(text).isNotNull()
+    # Only an object has an event type, so the others alone are parsed again.
+    untyped = F.when(field_map(value_text("value")).isNull(), "not_json_object").otherwise("missing_event_type")
     return (F.when(F.col("value").isNull(), "null_value")
-            .when(~F.coalesce(F.is_valid_utf8(text), F.lit(False)) | ~F.coalesce(is_object, F.lit(False)),
-                  "not_json_object")
-            .when(F.col("event_type").isNull(), "missing_event_type")
+            .when(F.col("event_type").isNull(), untyped)
             .when(~F.col("event_type").isin(*KNOWN_TYPES), "unknown_event_type")
             .when(F.col("event_time").isNull(), "bad_event_time"))
 
 
 def with_quarantine_reason(records: DataFrame) -> DataFrame:
-    """Parsed records with a ``reason`` column; null for records that pass."""
-    return parse_envelope(records).withColumn("reason", quarantine_reason())
+    """Records with a ``reason`` column; null for records that pass.
+
+    A one-row generator re-emits the rows. It keeps Spark from moving filters on
+    the reason, and with them the parsing for each of its conditions, below.
+    """
+    reasons = parse_envelope(records).select(*records.columns, quarantine_reason().alias("reason"))
+    return reasons.select(F.inline(F.array(F.struct(*reasons.columns))))
 
 
 def malformed_record_quarantine(records: DataFrame) -> DataFrame:

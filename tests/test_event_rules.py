@@ -57,3 +57,11 @@ def test_a_route_runs_every_five_seconds_and_resumes_without_loss(spark):
     route.processAllAvailable()
     route.stop()
     assert sorted(r.source_offset for r in spark.read.parquet(f"{work}/out").collect()) == [0, 1, 2]
+
+
+def test_no_filter_parses_records_for_the_quarantine(spark):
+    rows = records(spark, VALUES)
+    for part in (quality.malformed_record_quarantine(rows), quality.processable_records(rows)):
+        plan = part._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        filters = [line for line in plan if "Filter " in line]
+        assert filters and not any("from_json" in line for line in filters)
