@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.llm.tables import written
 from orderflow.operators.envelope import with_fields
 from orderflow.operators.events import is_event, with_event_id
 from orderflow.schemas import ENVELOPE_FIELDS, RECORD_COLUMNS
 from orderflow.sources.sinks import append_folder, append_topic_batch, path_exists, query_id
 from orderflow.sources.triggers import trigger_options
 
+PARTS = 32  # of a day in one micro-batch, each held by one task
 DELIVERY = ("delivered", "partition", "offset")  # microseconds, then the place in the log
 ARCHIVE = ("event_id string, event_type string, event_time timestamp, customer_id string, product_id string, body string, "
            "delivered long, partition int, offset long, replaces boolean, event_day date")
@@ -38,6 +40,16 @@ def archivable(records: DataFrame) -> DataFrame:
                           F.unix_micros("timestamp").alias("delivered"), "partition", "offset", day.alias("event_day"))
 
 
+def first_copies(copies: DataFrame) -> DataFrame:
+    """The copy of each event and day that was delivered first.
+
+    Dealt by day and part, rows are compared and later written by the same task, so bodies are shuffled once.
+    """
+    dealt = copies.withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(PARTS))).repartition("event_day", "part")
+    in_order = Window.partitionBy("event_day", "part", "event_id").orderBy(*DELIVERY)
+    return dealt.withColumn("n", F.row_number().over(in_order)).where("n = 1").drop("n", "part")
+
+
 def rejected(records: DataFrame) -> DataFrame:
     """Records that are no events, with all their columns."""
     marked = with_fields(records, ["event_id"]).withColumn("row", F.struct(*RECORD_COLUMNS))
@@ -57,19 +69,21 @@ def start_archive(records: DataFrame, folder: str, checkpoints: str, trigger: st
         target = append_folder(f"{folder}/events", batch_id, query_id(spark, f"{checkpoints}/event_archive"))
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
-        copies = archivable(batch).persist()
+        copies, known = archivable(batch), path_exists(spark, f"{folder}/events")
+        if known:
+            copies = copies.persist()
         try:
-            in_order = Window.partitionBy("event_day", "event_id").orderBy(*DELIVERY)
-            firsts = copies.withColumn("n", F.row_number().over(in_order)).where("n = 1").drop("n").withColumn("replaces", F.lit(False))
-            if path_exists(spark, f"{folder}/events"):
+            firsts = first_copies(copies).withColumn("replaces", F.lit(False))
+            if known:
                 days = [row[0] for row in copies.select("event_day").distinct().collect()]
                 stored = (spark.read.schema(ARCHIVE).parquet(f"{folder}/events").where(F.col("event_day").isin(days))
                           .groupBy("event_day", "event_id").agg(F.min(place).alias("held")))
                 firsts = firsts.join(stored, ["event_day", "event_id"], "left").where(F.col("held").isNull() | (place < F.col("held")))
-                firsts = firsts.withColumn("replaces", F.col("held").isNotNull()).drop("held")
-            firsts.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(target)
+                firsts = firsts.withColumn("replaces", F.col("held").isNotNull()).drop("held").hint("rebalance", "event_day")
+            firsts.write.mode("overwrite").partitionBy("event_day").parquet(target)
         finally:
-            copies.unpersist()
+            if known:
+                copies.unpersist()
 
     def store_moved(batch: DataFrame, batch_id: int) -> None:
         append_topic_batch(batch, f"{folder}/on_several_days", batch_id, columns=("event_id",),
@@ -89,7 +103,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     several = rows.where("replaces").select("event_id")
     if path_exists(spark, f"{folder}/on_several_days"):
         several = several.union(spark.read.schema("event_id string").parquet(f"{folder}/on_several_days").select("event_id"))
-    several = several.distinct()
+    several = written(several.distinct(), "archived-copies")  # few, and Spark joins a small file without shuffling the archive
     earliest = (rows.join(several, "event_id", "left_semi").groupBy("event_id")
                 .agg(F.min_by(F.struct(*columns), F.struct(*DELIVERY)).alias("row")).select("row.*"))
     return rows.join(several, "event_id", "left_anti").select(*columns).unionByName(earliest)

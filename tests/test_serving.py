@@ -15,7 +15,7 @@ from orderflow.schemas import ORDER, PAYMENT, POISON, SHIPMENT, VIEW
 from orderflow.session import new_work_dir
 from orderflow.sources.topics import read_topic_stream
 from orderflow.streaming import jdbc, profiles, router
-from orderflow.streaming.archive import read_archive, start_archive
+from orderflow.streaming.archive import archivable, first_copies, read_archive, start_archive
 from orderflow.streaming.repair import repair_quarantine
 from orderflow.streaming.runner import await_all
 from orderflow.streaming.summaries import order_serving, start_summary
@@ -73,6 +73,12 @@ def test_events_are_archived_once_on_their_own_day(spark, order):
         assert (str(rows["undated"].event_day), str(rows["late view"].event_day)) == ("2026-09-01", "2026-08-31")
 
 
+def test_archived_bodies_are_shuffled_once(spark):
+    rows = first_copies(archivable(records(spark, [v for _, v in DELIVERED])))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and {r.event_id for r in rows.collect()} == {"o1", "p1", "p2", "s1", "s2", "o2", "moved"}
+
+
 def test_a_stop_between_two_destinations_loses_and_repeats_nothing(spark, monkeypatch):
     values = [event(t, i) for i, t in enumerate((VIEW, ORDER, PAYMENT, SHIPMENT, POISON, VIEW, "OTHER"))]
     topic, work, write, parses = topic_in(spark, [list(enumerate(values))]), new_work_dir(spark, "router"), router.append_topic_batch, []
