@@ -1,12 +1,14 @@
 """All routes in one query: each micro-batch is read and parsed once for all destinations.
 
-The parsed rows of a micro-batch are kept while every destination takes its own.
+The parsed rows of a micro-batch are kept while every destination takes its own,
+serialised and compressed, since each destination's tasks read all of them.
 Each destination notes the micro-batch when its rows are in place, so a run that
 stopped between two destinations goes on with the next one and repeats none.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ ROUTED = ("key", "value", "source_partition", "source_offset")
 def deliver(batch: DataFrame, batch_id: int, out_root: str, source: str, kafka_servers: str | None = None, dead_letters: bool = False) -> None:
     """Write a micro-batch of raw records to the folders, or Kafka topics, of its routes."""
     types = [*ROUTES, POISON] if dead_letters else list(ROUTES)
-    parsed = parse_envelope(batch).where(F.col("event_type").isin(types)).persist()
+    parsed = parse_envelope(batch).where(F.col("event_type").isin(types)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for event_type, topic in ROUTES.items():
             rows = route(parsed, event_type).withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"})

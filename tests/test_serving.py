@@ -102,6 +102,18 @@ def test_a_stop_between_two_destinations_loses_and_repeats_nothing(spark, monkey
     assert "InMemoryTableScan" in parses[0]  # destinations read the parsed rows
 
 
+def test_routed_rows_are_kept_in_less_space_than_their_values(spark, monkeypatch):
+    values, kept, write = [event(t, i) for i in range(2000) for t in (VIEW, ORDER)], [], router.append_topic_batch
+
+    def noting(rows, *args):
+        kept.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return write(rows, *args)
+
+    monkeypatch.setattr(router, "append_topic_batch", noting)
+    router.deliver(records(spark, values), 0, new_work_dir(spark, "kept"), "test")
+    assert 0 < kept[-1] < sum(map(len, values)) / 2
+
+
 def test_new_profiles_count_without_a_restart(spark):
     work, topic = new_work_dir(spark, "enrich"), topic_in(spark, [[(1, event(ORDER, 1, "c1", "P", store_id="S"))], [(2, event(ORDER, 2, "c1", "P", store_id="S"))]])
     people = profile_table(spark, ("C1", 0, "x", "c", "OLD"), ("C2", 0, "x", "c", "OTHER"))
