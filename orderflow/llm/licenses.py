@@ -125,8 +125,11 @@ def notice_matches(notices: DataFrame, templates: list[tuple[str, str]]) -> Data
     terms that occur in templates meet the postings, which are as small as the
     template list and so are broadcast. A license with a version only matches
     notices that name this version.
+
+    Notices are shuffled as texts, which are shorter than their terms and
+    products; all that follows then happens where a file's notices lie.
     """
-    terms = (notices.withColumn("notice_id", F.monotonically_increasing_id()).withColumn("versions", F.array_distinct(_versions_in(F.col("notice"))))
+    terms = (notices.repartition("repo", "path").withColumn("notice_id", F.monotonically_increasing_id()).withColumn("versions", F.array_distinct(_versions_in(F.col("notice"))))
              .select("repo", "path", "notice_id", "versions", F.explode(_terms(F.col("notice"))).alias("term"))
              .groupBy("repo", "path", "notice_id", "versions", "term").count())
     postings = F.broadcast(template_postings(notices.sparkSession, templates))
@@ -138,10 +141,12 @@ def notice_matches(notices: DataFrame, templates: list[tuple[str, str]]) -> Data
                 .agg(F.sum(F.col("weight") * F.col("posting.weight")).alias("product")))
     version = _version(F.col("license"))
     same_version = (F.col("template") >= 0) & ((version == "") | F.array_contains("versions", version))
+    # Rounded, so that the order of summation doesn't decide between equal matches.
     best = products.groupBy("repo", "path", "notice_id").agg(
         F.sqrt(F.max(F.when(F.col("template") < 0, F.col("product")))).alias("norm"),
-        F.max(F.when(same_version, F.struct("product", "license"))).alias("best"))
-    scored = best.select("repo", "path", F.struct("best.product", (F.col("best.product") / F.col("norm")).alias("cosine"), "best.license").alias("best"))
+        F.max(F.when(same_version, F.struct(F.round("product", 9).alias("product"), "license"))).alias("best"))
+    cosine = F.round(F.col("best.product") / F.col("norm"), 9)
+    scored = best.select("repo", "path", F.struct("best.product", cosine.alias("cosine"), "best.license").alias("best"))
     return (scored.where(F.col("best.cosine") >= LEAST_COSINE).groupBy("repo", "path").agg(F.max("best").alias("best"))
             .select("repo", "path", "best.license", "best.cosine"))
 
@@ -180,8 +185,9 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None) -> Da
     tagged = noticed.where(F.col("tag") != "").select("repo", "path", F.col("tag").alias("license"), F.lit(1.0).alias("cosine"), F.lit(True).alias("by_tag"))
     own = (notice_matches(notices, templates).withColumn("by_tag", F.lit(False)).unionByName(tagged).groupBy("repo", "path")
            .agg(F.max(F.struct("by_tag", "cosine", "license")).alias("best")).select("repo", "path", "best.license", "best.cosine"))
-    directories = (own.where(name.rlike(LICENSE_FILE)).groupBy("repo", directory.alias("directory"))
-                   .agg(F.max(F.struct("cosine", "license")).alias("declared")))
+    # A filter on the files' names would make Spark look for their notices a second time.
+    directories = (own.groupBy("repo", directory.alias("directory"))
+                   .agg(F.max(F.when(name.rlike(LICENSE_FILE), F.struct("cosine", "license"))).alias("declared")).where(F.col("declared").isNotNull()))
     above = (files.select(*clean).select("repo", directory.alias("of")).distinct()
              .select("repo", "of", F.explode(_ancestors(F.col("of"))).alias("above")).select("repo", "of", "above.*"))
     nearest = (above.join(directories, ["repo", "directory"]).groupBy("repo", "of")

@@ -236,6 +236,13 @@ def test_versions_clauses_and_denials_decide_the_license(spark):
     assert {r.of for r in rows} == {5}
 
 
+def test_only_texts_of_notices_are_shuffled(spark):
+    notices = spark.createDataFrame([("r", "a", "Released under the MIT License."), ("r", "a", "Some other license")], "repo string, path string, notice string")
+    found = licenses.notice_matches(notices, licenses.TEMPLATES)
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning(repo" in line]
+    assert len(shuffles) == 1 and [tuple(r) for r in found.collect()] == [("r", "a", "MIT", 1.0)]
+
+
 def test_files_take_the_license_of_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("r", "LICENSE", "Released under the MIT License.", 1), ("r", "a/b/COPYING", "Licensed under the GNU General Public License, version 3.", 2),
