@@ -43,6 +43,7 @@ ROUNDS = 2                 # the training texts are divided among rounds; tasks'
 BATCH, NOISE, RATE = 4096, 64, 0.1
 COUNTER_WORDS = 1_000_000
 SCORED_TOKENS = 16_384     # tokens whose probabilities are computed together
+PORTION_BYTES = 4_000_000  # about this much text is turned into numbers at a time
 BLOCK_ROWS = 512           # rows of parameters that are averaged together
 
 
@@ -63,6 +64,14 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(counts.keys()), "n": np.array(list(counts.values()), np.int64)})
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, in parts of bounded text size, however many texts a batch holds."""
+    for batch in batches:
+        size = batch["text"].map(lambda text: len(text or b"")).cumsum()
+        for _, part in batch.groupby(size // PORTION_BYTES):
+            yield part
+
+
 @dataclass
 class Vocabulary:
     """Frequent words by falling count, and totals over all training tokens."""
@@ -191,7 +200,8 @@ class LogBilinear:
             false = context @ self.target[noise].T - log_shares[noise] - log_noise
             pull, push = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
             by_class = context @ self.classes.T
-            by_class = np.exp(by_class - by_class.max(1, keepdims=True))
+            by_class -= by_class.max(1, keepdims=True)
+            np.exp(by_class, out=by_class)
             by_class /= -by_class.sum(1, keepdims=True)
             by_class[np.arange(len(rows)), self.class_of[word]] += 1
             to_context = pull[:, None] * self.target[word] + push @ self.target[noise] + by_class @ self.classes
@@ -202,8 +212,9 @@ class LogBilinear:
             touched = touched[by_row]
             first = np.flatnonzero(np.r_[True, touched[1:] != touched[:-1]])
             change, touched = np.add.reduceat(change[by_row], first), touched[first]
-            squares[touched] += change * change
-            self.all[touched] += RATE * change / np.sqrt(squares[touched] + 1e-8)
+            sums = squares[touched] + change * change
+            squares[touched] = sums
+            self.all[touched] += RATE * change / np.sqrt(sums + 1e-8)
 
     def log_probabilities(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log-probability of each output after its two words: of its class, and of itself within the class."""
@@ -227,16 +238,22 @@ def contexts(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[end, outputs[:-1]], np.r_[end, end, outputs[:-2]][:len(outputs)]
 
 
-@lru_cache(maxsize=1)
 def model_of(stored: Stored) -> tuple[LogBilinear, np.ndarray]:
-    """The stored model, or an untrained one, and the squares of its changes."""
+    """The stored model, or an untrained one, and the squares of its changes; both may be changed."""
     model = LogBilinear.start(known_words(stored.words, stored.n_tokens, stored.n_words).log_shares())
-    if stored.parameters is None:
-        return model, np.ones_like(model.all)
-    blocks = stored_rows(stored.parameters).sort_values("block")
-    both = np.frombuffer(b"".join(blocks["values"]), np.float32).reshape(len(model.all), -1)
-    parameters, squares = np.hsplit(both, 2)
-    return LogBilinear(parameters, model.starts), squares
+    squares = np.ones_like(model.all)
+    if stored.parameters is not None:
+        blocks = stored_rows(stored.parameters)
+        for block, values in zip(blocks["block"], blocks["values"]):
+            rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
+            model.all[rows], squares[rows] = np.hsplit(np.frombuffer(values, np.float32).reshape(-1, 2 * (DIMENSIONS + 1)), 2)
+    return model, squares
+
+
+@lru_cache(maxsize=1)
+def finished_model(stored: Stored) -> LogBilinear:
+    """The stored model for all scoring tasks of a worker."""
+    return model_of(stored)[0]
 
 
 def fit(texts: DataFrame, stored: Stored) -> Stored:
@@ -257,15 +274,15 @@ def fit(texts: DataFrame, stored: Stored) -> Stored:
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words, (model, squares), seen = known_words(start.words, start.n_tokens, start.n_words), model_of(start), 0
             end, log_shares = min(words.rank_of_end, words.n_outputs - 1), words.log_shares()
-            local, sums, rng = LogBilinear(model.all.copy(), model.starts), squares.copy(), np.random.default_rng(0)
-            for batch in batches:
+            rng = np.random.default_rng(0)
+            for batch in portions(batches):
                 outputs = [words.outputs(words.ranks(text)[1]) for text in batch["text"]]
                 if outputs:
                     last, before = map(np.concatenate, zip(*(contexts(o, end) for o in outputs)))
-                    local.train(np.concatenate(outputs), last, before, log_shares, sums, rng)
+                    model.train(np.concatenate(outputs), last, before, log_shares, squares, rng)
                     seen += len(last)
-            for block, row in enumerate(range(0, len(sums) if seen else 0, BLOCK_ROWS)):
-                both = np.hstack([local.all[row:row + BLOCK_ROWS], sums[row:row + BLOCK_ROWS]])
+            for block, row in enumerate(range(0, len(squares) if seen else 0, BLOCK_ROWS)):
+                both = np.hstack([model.all[row:row + BLOCK_ROWS], squares[row:row + BLOCK_ROWS]])
                 yield pd.DataFrame({"block": [block], "seen": [float(seen)], "values": [both.tobytes()]})
 
         path = new_work_dir(spark, "language-model")
@@ -298,11 +315,11 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
     all_mass = np.log10(stored.n_tokens + 0.5 * (stored.n_words + 1))
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, (model, _) = known_words(stored.words, stored.n_tokens, stored.n_words), model_of(stored)
+        words, model = known_words(stored.words, stored.n_tokens, stored.n_words), finished_model(stored)
         log_counts, others = np.log10(words.counts + 0.5), words.n_outputs - 1
         other_mass = np.log10(words.other_tokens + 0.5 * (words.other_words + 1))
         end = min(words.rank_of_end, others)
-        for batch in batches:
+        for batch in portions(batches):
             found, in_texts = [], []
             for content in batch["text"]:
                 tokens, ranks = words.ranks(content)

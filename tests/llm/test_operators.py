@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -156,6 +157,13 @@ def test_model_learns_the_order_of_all_words_that_are_frequent_enough(spark):
     assert rows[-1].score > rows[-2].score + 10
 
 
+def test_a_large_batch_of_texts_is_worked_on_in_portions(monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION_BYTES", 10)
+    batch = pd.DataFrame({"id": range(5), "text": [b"aaaa bbbb", None, b"cccc", b"d" * 30, b"e"]})
+    parts = list(language_model.portions(iter([batch, batch[:0]])))
+    assert [len(part) for part in parts] == [2, 1, 2] and pd.concat(parts).equals(batch)
+
+
 def test_texts_have_scores_without_any_training_text(spark):
     docs = spark.createDataFrame([(1, "some new words"), (2, None), (3, "")], "doc_id long, text string")
     rows = language_model.score(docs, "doc_id", F.lit(True)).collect()
