@@ -102,7 +102,8 @@ def test_a_stop_between_two_destinations_loses_and_repeats_nothing(spark, monkey
     assert "InMemoryTableScan" in parses[0]  # destinations read the parsed rows
 
 
-def test_routed_rows_are_kept_in_less_space_than_their_values(spark, monkeypatch):
+@pytest.mark.parametrize("dead_letters", [False, True])
+def test_routed_rows_are_kept_in_less_space_than_their_values(spark, monkeypatch, dead_letters):
     values, kept, write = [event(t, i) for i in range(2000) for t in (VIEW, ORDER)], [], router.append_topic_batch
 
     def noting(rows, *args):
@@ -110,7 +111,7 @@ def test_routed_rows_are_kept_in_less_space_than_their_values(spark, monkeypatch
         return write(rows, *args)
 
     monkeypatch.setattr(router, "append_topic_batch", noting)
-    router.deliver(records(spark, values), 0, new_work_dir(spark, "kept"), "test")
+    router.deliver(records(spark, values), 0, new_work_dir(spark, "kept"), "test", dead_letters=dead_letters)
     assert 0 < kept[-1] < sum(map(len, values)) / 2
 
 
