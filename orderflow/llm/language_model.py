@@ -17,14 +17,16 @@ passes through the driver, however large they become.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
@@ -42,7 +44,8 @@ WARM_UP_TOKENS = 2_000_000 # about this many tokens give all tasks a common star
 ROUNDS = 2                 # the training texts are divided among rounds; tasks' models are averaged after each
 BATCH, NOISE, RATE = 4096, 64, 0.1
 COUNTER_WORDS = 1_000_000
-SCORED_TOKENS = 16_384     # tokens whose probabilities are computed together
+SCORED_TOKENS = 65_536     # tokens whose probabilities are computed together
+SCORES = 65_536            # scores of words that are computed together, few enough for a core's cache
 PORTION_BYTES = 4_000_000  # about this much text is turned into numbers at a time
 BLOCK_ROWS = 512           # rows of parameters that are averaged together
 
@@ -72,6 +75,12 @@ def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
+def tokens_of(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray]:
+    """The tokens of all texts, one text after the other, and where each text starts."""
+    tokens = [words_of(text) for text in texts]
+    return list(chain.from_iterable(tokens)), np.cumsum([0, *map(len, tokens[:-1])])
+
+
 @dataclass
 class Vocabulary:
     """Frequent words by falling count, and totals over all training tokens."""
@@ -84,15 +93,14 @@ class Vocabulary:
     def __post_init__(self):
         learned = max(LEARNED_WORDS, int((self.counts >= LEARNED_COUNT).sum()))
         self.n_outputs = min(learned, len(self.words)) + 1  # the last one stands for all other words
-        self.rank = {word: i for i, word in enumerate(self.words)}
-        self.rank_of_end = self.rank[END]
+        self.in_order = pa.array(self.words, pa.binary())
+        self.rank_of_end = self.words.index(END)
         known = self.counts[:self.n_outputs - 1]
         self.other_tokens, self.other_words = self.n_tokens - int(known.sum()), self.n_words - int((known > 0).sum())
 
-    def ranks(self, text: bytes | None) -> tuple[list[bytes], np.ndarray]:
-        """A text's words and their ranks, -1 outside the dictionary."""
-        words = words_of(text)
-        return words, np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
+    def ranks(self, words: list[bytes]) -> np.ndarray:
+        """The ranks of words, -1 outside the dictionary; all words of a portion are looked up at once."""
+        return pc.index_in(pa.array(words, pa.binary()), self.in_order).fill_null(-1).to_numpy().astype(np.int64)
 
     def outputs(self, ranks: np.ndarray) -> np.ndarray:
         return np.where((ranks < 0) | (ranks >= self.n_outputs), self.n_outputs - 1, ranks)
@@ -152,11 +160,28 @@ def class_starts(shares: np.ndarray) -> np.ndarray:
     return np.r_[0, np.flatnonzero(np.diff(place)) + 1, len(shares) - 1, len(shares)]
 
 
-def log_softmax_of(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of one chosen column in each row of ``scores``, which are overwritten."""
-    scores -= scores.max(1, keepdims=True)
-    picked = scores[np.arange(len(scores)), chosen]
-    return picked - np.log(np.exp(scores, out=scores).sum(1))
+def log_choices(context: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of the chosen one of ``vectors`` for each row of ``context``."""
+    logs, step = np.empty(len(context), np.float32), max(1, SCORES // len(vectors))
+    for start in range(0, len(context), step):
+        part = slice(start, start + step)
+        scores = vectors @ context[part].T
+        scores -= scores.max(0)
+        picked = scores[chosen[part], np.arange(scores.shape[1])]
+        logs[part] = picked - np.log(np.exp(scores, out=scores).sum(0))
+    return logs
+
+
+def sums_by_row(rows: np.ndarray, values: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``rows``, and the sum of the ``values`` of each; ``place`` is scratch space with an entry for every row."""
+    number, width = np.arange(len(rows)), values.shape[1]
+    place[rows] = number
+    chosen = place.take(rows)  # one of the places where the same row stands
+    distinct = chosen == number
+    group = (distinct.cumsum() - 1).take(chosen)
+    sums = np.zeros(int(distinct.sum()) * width, values.dtype)
+    np.add.at(sums, (group[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return rows[distinct], sums.reshape(-1, width)
 
 
 class LogBilinear:
@@ -177,10 +202,20 @@ class LogBilinear:
         return cls(parameters.astype(np.float32), starts)
 
     def context(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
-        context = self.last[last] + self.before[before]
+        context = self.last.take(last, 0)
+        context += self.before.take(before, 0)
         context[:, -1] = 1.0
         return context
 
+    def class_errors(self, context: np.ndarray, came: np.ndarray) -> np.ndarray:
+        """What came less what the model expected, with a row for each class and a column for each context."""
+        errors = self.classes @ context.T
+        errors -= errors.max(0)
+        np.exp(errors, out=errors)
+        errors /= -errors.sum(0)
+        errors[came, np.arange(len(came))] += 1
+        return errors
+
     def train(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray, log_shares: np.ndarray, squares: np.ndarray,
               rng: np.random.Generator) -> None:
         """One pass: tell the words that came from words drawn by their shares, and predict the classes that came.
@@ -191,30 +226,36 @@ class LogBilinear:
         order = rng.permutation(len(outputs))
         up_to, n, log_shares = np.exp(log_shares).cumsum(), len(log_shares), log_shares.astype(np.float32)
         log_noise = float(np.log(NOISE))  # a plain number leaves the arrays in single precision
+        place, block = np.empty(len(self.all), np.int64), max(1, SCORES // len(self.classes))
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
             word, a, b = outputs[rows], last[rows], before[rows]
             noise = np.minimum(up_to.searchsorted(rng.random(NOISE) * up_to[-1], side="right"), n - 1)
-            context = self.context(a, b)
-            true = (context * self.target[word]).sum(1) - log_shares[word] - log_noise
-            false = context @ self.target[noise].T - log_shares[noise] - log_noise
-            pull, push = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
-            by_class = context @ self.classes.T
-            by_class -= by_class.max(1, keepdims=True)
-            np.exp(by_class, out=by_class)
-            by_class /= -by_class.sum(1, keepdims=True)
-            by_class[np.arange(len(rows)), self.class_of[word]] += 1
-            to_context = pull[:, None] * self.target[word] + push @ self.target[noise] + by_class @ self.classes
+            context, target, others = self.context(a, b), self.target.take(word, 0), self.target.take(noise, 0)
+            true = np.einsum("ij,ij->i", context, target) - log_shares[word] - log_noise
+            false = context @ others.T
+            false -= log_shares[noise] + log_noise
+            pull, push = 1 / (1 + np.exp(true)), np.exp(np.negative(false, out=false), out=false)
+            push += 1
+            np.divide(-1, push, out=push)
+            to_context, to_classes = pull[:, None] * target + push @ others, np.zeros_like(self.classes)
+            for low in range(0, len(rows), block):
+                part = slice(low, low + block)
+                errors = self.class_errors(context[part], self.class_of[word[part]])
+                to_context[part] += errors.T @ self.classes
+                to_classes += errors @ context[part]
             to_context[:, -1] = 0.0
             touched = np.r_[a, b + n, word + 2 * n, noise + 2 * n, np.arange(3 * n, len(self.all))]
-            change = np.concatenate([to_context, to_context, pull[:, None] * context, push.T @ context, by_class.T @ context])
-            by_row = np.argsort(touched, kind="stable")
-            touched = touched[by_row]
-            first = np.flatnonzero(np.r_[True, touched[1:] != touched[:-1]])
-            change, touched = np.add.reduceat(change[by_row], first), touched[first]
-            sums = squares[touched] + change * change
+            change = np.concatenate([to_context, to_context, pull[:, None] * context, push.T @ context, to_classes])
+            touched, change = sums_by_row(touched, change, place)
+            sums = squares.take(touched, 0)
+            sums += change * change
             squares[touched] = sums
-            self.all[touched] += RATE * change / np.sqrt(sums + 1e-8)
+            sums += 1e-8
+            change /= np.sqrt(sums, out=sums)
+            change *= RATE
+            change += self.all.take(touched, 0)
+            self.all[touched] = change
 
     def log_probabilities(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log-probability of each output after its two words: of its class, and of itself within the class."""
@@ -224,18 +265,22 @@ class LogBilinear:
             classes = self.class_of[outputs[part]]
             order = np.argsort(classes, kind="stable")
             words, classes, context = outputs[part][order], classes[order], self.context(last[part][order], before[part][order])
-            logs = log_softmax_of(context @ self.classes.T, classes)
+            logs = log_choices(context, self.classes, classes)
             ends = np.searchsorted(classes, np.arange(len(self.starts)))
             for first, end, low, high in zip(self.starts, self.starts[1:], ends, ends[1:]):
                 if low < high and end - first > 1:
-                    logs[low:high] += log_softmax_of(context[low:high] @ self.target[first:end].T, words[low:high] - first)
+                    logs[low:high] += log_choices(context[low:high], self.target[first:end], words[low:high] - first)
             found[start + order] = logs
         return found
 
 
-def contexts(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of a text, the one before it and the one before that; ends stand before the text."""
-    return np.r_[end, outputs[:-1]], np.r_[end, end, outputs[:-2]][:len(outputs)]
+def contexts(outputs: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of texts that begin at ``starts``, the one before it and the one before that; ends stand before a text."""
+    last = np.r_[end, outputs[:-1]]
+    last[starts] = end
+    before = np.r_[end, last[:-1]]
+    before[starts] = end
+    return last, before
 
 
 def model_of(stored: Stored) -> tuple[LogBilinear, np.ndarray]:
@@ -276,11 +321,10 @@ def fit(texts: DataFrame, stored: Stored) -> Stored:
             end, log_shares = min(words.rank_of_end, words.n_outputs - 1), words.log_shares()
             rng = np.random.default_rng(0)
             for batch in portions(batches):
-                outputs = [words.outputs(words.ranks(text)[1]) for text in batch["text"]]
-                if outputs:
-                    last, before = map(np.concatenate, zip(*(contexts(o, end) for o in outputs)))
-                    model.train(np.concatenate(outputs), last, before, log_shares, squares, rng)
-                    seen += len(last)
+                tokens, starts = tokens_of(batch["text"])
+                outputs = words.outputs(words.ranks(tokens))
+                model.train(outputs, *contexts(outputs, starts, end), log_shares, squares, rng)
+                seen += len(outputs)
             for block, row in enumerate(range(0, len(squares) if seen else 0, BLOCK_ROWS)):
                 both = np.hstack([model.all[row:row + BLOCK_ROWS], squares[row:row + BLOCK_ROWS]])
                 yield pd.DataFrame({"block": [block], "seen": [float(seen)], "values": [both.tobytes()]})
@@ -320,21 +364,18 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
         other_mass = np.log10(words.other_tokens + 0.5 * (words.other_words + 1))
         end = min(words.rank_of_end, others)
         for batch in portions(batches):
-            found, in_texts = [], []
-            for content in batch["text"]:
-                tokens, ranks = words.ranks(content)
-                outputs = words.outputs(ranks)
-                in_texts.append((outputs, *contexts(outputs, end)))
-                in_dictionary = ranks >= 0
-                within_others = log_counts[ranks[in_dictionary & (outputs == others)]].sum() - (outputs == others).sum() * other_mass
-                rare = [tokens[i] for i in np.flatnonzero(~in_dictionary)]
-                n_known = int((words.counts[ranks[in_dictionary]] > 0).sum())
-                found.append((len(tokens), n_known, log_counts[ranks[in_dictionary]].sum(), within_others, rare))
-            found = pd.DataFrame(found, columns=["n_tokens", "n_known", "base", "model", "rare"])
-            if in_texts:
-                logs = model.log_probabilities(*map(np.concatenate, zip(*in_texts)))
-                found["model"] += np.add.reduceat(logs, np.cumsum(found["n_tokens"]) - found["n_tokens"]) / np.log(10)
-            yield pd.concat([batch[["id", "held_out"]].reset_index(drop=True), found], axis=1)
+            tokens, starts = tokens_of(batch["text"])
+            ranks = words.ranks(tokens)
+            outputs, in_dictionary = words.outputs(ranks), ranks >= 0
+            base = np.where(in_dictionary, log_counts[ranks], 0.0)
+            logs = model.log_probabilities(outputs, *contexts(outputs, starts, end)) / np.log(10)
+            logs += np.where(outputs == others, base - other_mass, 0.0)
+            rare = np.flatnonzero(~in_dictionary)
+            bounds = np.searchsorted(rare, np.r_[starts, len(tokens)])
+            yield batch[["id", "held_out"]].assign(
+                n_tokens=np.diff(starts, append=len(tokens)), n_known=np.add.reduceat(in_dictionary & (words.counts[ranks] > 0), starts, dtype=np.int64),
+                base=np.add.reduceat(base, starts), model=np.add.reduceat(logs, starts),
+                rare=[[tokens[i] for i in rare[low:high]] for low, high in zip(bounds, bounds[1:])])
 
     scored = rows.select("id", "held_out", "text").mapInPandas(
         frequent, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<binary>")

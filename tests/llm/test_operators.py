@@ -164,6 +164,29 @@ def test_a_large_batch_of_texts_is_worked_on_in_portions(monkeypatch):
     assert [len(part) for part in parts] == [2, 1, 2] and pd.concat(parts).equals(batch)
 
 
+def test_changes_of_the_same_row_are_added_up():
+    rows, values = np.array([5, 2, 5, 0, 2, 5]), np.arange(12, dtype=np.float32).reshape(6, 2)
+    found, sums = language_model.sums_by_row(rows, values, np.empty(6, np.int64))
+    assert {r: tuple(v) for r, v in zip(found.tolist(), sums.tolist())} == {0: (6, 7), 2: (10, 12), 5: (14, 17)}
+
+
+def test_contexts_do_not_reach_into_the_text_before():
+    tokens, starts = language_model.tokens_of([b"A b c", None, b"d"])
+    assert tokens == [b"a", b"b", b"c", b"", b"", b"d", b""]
+    last, before = language_model.contexts(np.array([1, 2, 3, 0, 0, 4, 0]), starts, 0)
+    assert last.tolist() == [0, 1, 2, 3, 0, 0, 4] and before.tolist() == [0, 0, 1, 2, 0, 0, 0]
+
+
+def test_choices_are_scored_alike_in_blocks_of_any_size(monkeypatch):
+    rng = np.random.default_rng(1)
+    context, vectors, chosen = rng.normal(0, 3, (7, 4)), rng.normal(0, 3, (5, 4)), rng.integers(0, 5, 7)
+    odds = np.exp(context @ vectors.T)
+    expected = np.log(odds[np.arange(7), chosen] / odds.sum(1))
+    for scores in (1, 12, 1000):
+        monkeypatch.setattr(language_model, "SCORES", scores)
+        np.testing.assert_allclose(language_model.log_choices(context, vectors, chosen), expected, rtol=1e-4, atol=1e-5)
+
+
 def test_texts_have_scores_without_any_training_text(spark):
     docs = spark.createDataFrame([(1, "some new words"), (2, None), (3, "")], "doc_id long, text string")
     rows = language_model.score(docs, "doc_id", F.lit(True)).collect()
