@@ -16,8 +16,8 @@ passes through the driver, however large they become.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain
@@ -27,9 +27,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.tables import written
@@ -43,11 +43,14 @@ DICTIONARY = 100_000       # frequent words whose counts every task knows, besid
 WARM_UP_TOKENS = 2_000_000 # about this many tokens give all tasks a common start
 ROUNDS = 2                 # the training texts are divided among rounds; tasks' models are averaged after each
 BATCH, NOISE, RATE = 4096, 64, 0.1
-COUNTER_WORDS = 1_000_000
 SCORED_TOKENS = 65_536     # tokens whose probabilities are computed together
-SCORES = 65_536            # scores of words that are computed together, few enough for a core's cache
+SCORES = 262_144           # scores of words that are computed together, few enough for a core's cache
+LARGE_SCORE = 80           # exponentials of larger scores may not fit single precision
 PORTION_BYTES = 4_000_000  # about this much text is turned into numbers at a time
+COUNTED_BYTES = 32_000_000 # memory of words that are counted at a time
+BATCH_ROWS = 1000          # texts that Spark hands to a task at a time
 BLOCK_ROWS = 512           # rows of parameters that are averaged together
+BLOCKS_READ = 64           # blocks of parameters that a task reads at a time
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -56,15 +59,23 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word counts of a part of the texts, given out whenever they become many."""
-    counts = Counter()
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(words_of(text))
-            if len(counts) >= COUNTER_WORDS:
-                yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
-                counts = Counter()
-    yield pd.DataFrame({"word": list(counts.keys()), "n": np.array(list(counts.values()), np.int64)})
+    """Word counts of a part of the texts, given out whenever the words take much memory."""
+    def counted() -> pd.DataFrame:
+        counts = pa.chunked_array(words, pa.binary()).value_counts()
+        found, n = counts.field("values"), counts.field("counts")
+        inside = pc.not_equal(found, END)  # space around a text leaves empty words
+        return pd.DataFrame({"word": [*found.filter(inside).to_pylist(), END], "n": np.r_[n.filter(inside).to_numpy(), ends]})
+
+    words, ends = [], 0
+    for part in portions(batches):
+        texts = pa.array(part["text"], pa.binary()).view(pa.string())  # only their ASCII characters are looked at
+        words.append(pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten().view(pa.binary()))
+        ends += len(part)
+        if sum(some.nbytes for some in words) >= COUNTED_BYTES:
+            yield counted()
+            words, ends = [], 0
+    if ends:
+        yield counted()
 
 
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,6 +86,18 @@ def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Spark hands at most ``BATCH_ROWS`` rows at a time to Python: whole texts make its usual batches large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def tokens_of(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray]:
     """The tokens of all texts, one text after the other, and where each text starts."""
     tokens = [words_of(text) for text in texts]
@@ -121,16 +144,19 @@ class Stored:
     parameters: str | None = None  # none: the model has learned nothing yet
 
 
-def stored_rows(path: str) -> pd.DataFrame:
-    """A table of the shared folder, read by a task."""
+def stored_rows(path: str, at_once: int) -> Iterator[pd.DataFrame]:
+    """A table of the shared folder, read by a task in parts of ``at_once`` rows or fewer."""
     place = urlparse(path)
     files, path = (LocalFileSystem(), place.path) if place.scheme in ("", "file") else FileSystem.from_uri(path)
-    return pq.read_table(path, filesystem=files).to_pandas()
+    table = ds.dataset(path, filesystem=files, format="parquet")
+    for batch in table.to_batches(batch_size=at_once, batch_readahead=1, fragment_readahead=1):
+        yield batch.to_pandas()
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
 def known_words(words: str, n_tokens: int, n_words: int) -> Vocabulary:
-    top = stored_rows(words).sort_values(["n", "word"], ascending=[False, True])
+    top = pd.concat(stored_rows(words, DICTIONARY)).sort_values(["n", "word"], ascending=[False, True])
     words, counts = top["word"].to_list(), top["n"].to_numpy(np.int64)
     if END not in words:  # no training text
         words, counts = [*words, END], np.r_[counts, 0]
@@ -160,13 +186,20 @@ def class_starts(shares: np.ndarray) -> np.ndarray:
     return np.r_[0, np.flatnonzero(np.diff(place)) + 1, len(shares) - 1, len(shares)]
 
 
+def may_be_large(context: np.ndarray, vectors: np.ndarray) -> bool:
+    """Whether some score, by the lengths of the vectors, may be too large or too small for a plain exponential."""
+    longest = [np.einsum("ij,ij->i", rows, rows).max(initial=0) for rows in (context, vectors)]
+    return not longest[0] * longest[1] < LARGE_SCORE ** 2
+
+
 def log_choices(context: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log-probability of the chosen one of ``vectors`` for each row of ``context``."""
-    logs, step = np.empty(len(context), np.float32), max(1, SCORES // len(vectors))
+    logs, step, large = np.empty(len(context), np.float32), max(1, SCORES // len(vectors)), may_be_large(context, vectors)
     for start in range(0, len(context), step):
         part = slice(start, start + step)
         scores = vectors @ context[part].T
-        scores -= scores.max(0)
+        if large:
+            scores -= scores.max(0)
         picked = scores[chosen[part], np.arange(scores.shape[1])]
         logs[part] = picked - np.log(np.exp(scores, out=scores).sum(0))
     return logs
@@ -207,14 +240,21 @@ class LogBilinear:
         context[:, -1] = 1.0
         return context
 
-    def class_errors(self, context: np.ndarray, came: np.ndarray) -> np.ndarray:
-        """What came less what the model expected, with a row for each class and a column for each context."""
-        errors = self.classes @ context.T
-        errors -= errors.max(0)
-        np.exp(errors, out=errors)
-        errors /= -errors.sum(0)
-        errors[came, np.arange(len(came))] += 1
-        return errors
+    def class_changes(self, context: np.ndarray, came: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the likelihood of the classes that came changes with each context, and with each class."""
+        to_context, to_classes = np.empty_like(context), np.zeros_like(self.classes)
+        large, block = may_be_large(context, self.classes), max(1, SCORES // len(self.classes))
+        for low in range(0, len(came), block):
+            part = slice(low, low + block)
+            errors = self.classes @ context[part].T
+            if large:
+                errors -= errors.max(0)
+            total = np.exp(errors, out=errors).sum(0)
+            errors[came[part], np.arange(len(total))] -= total  # what was expected less what came, times the total
+            scale = (-1 / total)[:, None]
+            np.multiply(errors.T @ self.classes, scale, out=to_context[part])
+            to_classes += errors @ (context[part] * scale)
+        return to_context, to_classes
 
     def train(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray, log_shares: np.ndarray, squares: np.ndarray,
               rng: np.random.Generator) -> None:
@@ -226,7 +266,7 @@ class LogBilinear:
         order = rng.permutation(len(outputs))
         up_to, n, log_shares = np.exp(log_shares).cumsum(), len(log_shares), log_shares.astype(np.float32)
         log_noise = float(np.log(NOISE))  # a plain number leaves the arrays in single precision
-        place, block = np.empty(len(self.all), np.int64), max(1, SCORES // len(self.classes))
+        place = np.empty(len(self.all), np.int64)
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
             word, a, b = outputs[rows], last[rows], before[rows]
@@ -238,12 +278,9 @@ class LogBilinear:
             pull, push = 1 / (1 + np.exp(true)), np.exp(np.negative(false, out=false), out=false)
             push += 1
             np.divide(-1, push, out=push)
-            to_context, to_classes = pull[:, None] * target + push @ others, np.zeros_like(self.classes)
-            for low in range(0, len(rows), block):
-                part = slice(low, low + block)
-                errors = self.class_errors(context[part], self.class_of[word[part]])
-                to_context[part] += errors.T @ self.classes
-                to_classes += errors @ context[part]
+            to_context, to_classes = self.class_changes(context, self.class_of[word])
+            to_context += pull[:, None] * target
+            to_context += push @ others
             to_context[:, -1] = 0.0
             touched = np.r_[a, b + n, word + 2 * n, noise + 2 * n, np.arange(3 * n, len(self.all))]
             change = np.concatenate([to_context, to_context, pull[:, None] * context, push.T @ context, to_classes])
@@ -259,18 +296,16 @@ class LogBilinear:
 
     def log_probabilities(self, outputs: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log-probability of each output after its two words: of its class, and of itself within the class."""
-        found = np.empty(len(outputs))
-        for start in range(0, len(outputs), SCORED_TOKENS):
-            part = slice(start, start + SCORED_TOKENS)
-            classes = self.class_of[outputs[part]]
-            order = np.argsort(classes, kind="stable")
-            words, classes, context = outputs[part][order], classes[order], self.context(last[part][order], before[part][order])
-            logs = log_choices(context, self.classes, classes)
-            ends = np.searchsorted(classes, np.arange(len(self.starts)))
-            for first, end, low, high in zip(self.starts, self.starts[1:], ends, ends[1:]):
-                if low < high and end - first > 1:
-                    logs[low:high] += log_choices(context[low:high], self.target[first:end], words[low:high] - first)
-            found[start + order] = logs
+        found, classes = np.empty(len(outputs)), self.class_of[outputs]
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes, np.arange(len(self.starts)), sorter=order)
+        for number, (first, end) in enumerate(zip(self.starts, self.starts[1:])):
+            for low in range(ends[number], ends[number + 1], SCORED_TOKENS):
+                part = order[low:min(low + SCORED_TOKENS, ends[number + 1])]
+                context = self.context(last[part], before[part])
+                found[part] = log_choices(context, self.classes, classes[part])
+                if end - first > 1:
+                    found[part] += log_choices(context, self.target[first:end], outputs[part] - first)
         return found
 
 
@@ -285,10 +320,14 @@ def contexts(outputs: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndar
 
 def model_of(stored: Stored) -> tuple[LogBilinear, np.ndarray]:
     """The stored model, or an untrained one, and the squares of its changes; both may be changed."""
-    model = LogBilinear.start(known_words(stored.words, stored.n_tokens, stored.n_words).log_shares())
-    squares = np.ones_like(model.all)
-    if stored.parameters is not None:
-        blocks = stored_rows(stored.parameters)
+    log_shares = known_words(stored.words, stored.n_tokens, stored.n_words).log_shares()
+    if stored.parameters is None:
+        model = LogBilinear.start(log_shares)
+        return model, np.ones_like(model.all)
+    starts = class_starts(np.exp(log_shares))
+    model = LogBilinear(np.empty((3 * len(log_shares) + len(starts) - 1, DIMENSIONS + 1), np.float32), starts)
+    squares = np.empty_like(model.all)
+    for blocks in stored_rows(stored.parameters, BLOCKS_READ):
         for block, values in zip(blocks["block"], blocks["values"]):
             rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
             model.all[rows], squares[rows] = np.hsplit(np.frombuffer(values, np.float32).reshape(-1, 2 * (DIMENSIONS + 1)), 2)
@@ -323,6 +362,7 @@ def fit(texts: DataFrame, stored: Stored) -> Stored:
             for batch in portions(batches):
                 tokens, starts = tokens_of(batch["text"])
                 outputs = words.outputs(words.ranks(tokens))
+                del tokens  # they take more memory than the numbers
                 model.train(outputs, *contexts(outputs, starts, end), log_shares, squares, rng)
                 seen += len(outputs)
             for block, row in enumerate(range(0, len(squares) if seen else 0, BLOCK_ROWS)):
@@ -353,8 +393,9 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("binary").alias("text"),
                        F.pmod(F.xxhash64(F.col(id_column)), F.lit(ROUNDS)).alias("round"))
     training = rows.where(~F.col("held_out"))
-    counts = written(training.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    stored = fit(training, frequent_words(counts))
+    with small_batches(docs.sparkSession):
+        counts = written(training.select("text").mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        stored = fit(training, frequent_words(counts))
     kind = docs.schema[id_column].dataType.simpleString()
     all_mass = np.log10(stored.n_tokens + 0.5 * (stored.n_words + 1))
 
@@ -367,19 +408,21 @@ def score(docs: DataFrame, id_column: str, held_out: Column, text: str = "text")
             tokens, starts = tokens_of(batch["text"])
             ranks = words.ranks(tokens)
             outputs, in_dictionary = words.outputs(ranks), ranks >= 0
+            rare = np.flatnonzero(~in_dictionary)
+            bounds = np.searchsorted(rare, np.r_[starts, len(tokens)])
+            rare, n_tokens = [[tokens[i] for i in rare[low:high]] for low, high in zip(bounds, bounds[1:])], np.diff(starts, append=len(tokens))
+            del tokens  # they take more memory than the numbers
             base = np.where(in_dictionary, log_counts[ranks], 0.0)
             logs = model.log_probabilities(outputs, *contexts(outputs, starts, end)) / np.log(10)
             logs += np.where(outputs == others, base - other_mass, 0.0)
-            rare = np.flatnonzero(~in_dictionary)
-            bounds = np.searchsorted(rare, np.r_[starts, len(tokens)])
             yield batch[["id", "held_out"]].assign(
-                n_tokens=np.diff(starts, append=len(tokens)), n_known=np.add.reduceat(in_dictionary & (words.counts[ranks] > 0), starts, dtype=np.int64),
-                base=np.add.reduceat(base, starts), model=np.add.reduceat(logs, starts),
-                rare=[[tokens[i] for i in rare[low:high]] for low, high in zip(bounds, bounds[1:])])
+                n_tokens=n_tokens, n_known=np.add.reduceat(in_dictionary & (words.counts[ranks] > 0), starts, dtype=np.int64),
+                base=np.add.reduceat(base, starts), model=np.add.reduceat(logs, starts), rare=rare)
 
     scored = rows.select("id", "held_out", "text").mapInPandas(
         frequent, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<binary>")
-    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "frequent-words")
+    with small_batches(docs.sparkSession):
+        scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "frequent-words")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log")))
     rare_log = F.coalesce("rare_log", F.lit(0.0))

@@ -164,6 +164,35 @@ def test_a_large_batch_of_texts_is_worked_on_in_portions(monkeypatch):
     assert [len(part) for part in parts] == [2, 1, 2] and pd.concat(parts).equals(batch)
 
 
+def test_stored_parameters_are_read_a_few_at_a_time(tmp_path):
+    table = pd.DataFrame({"block": range(10), "values": [b"abcd"] * 10})
+    table.to_parquet(tmp_path / "part.parquet")
+    parts = list(language_model.stored_rows(str(tmp_path), 4))
+    assert max(map(len, parts)) <= 4 and pd.concat(parts, ignore_index=True).equals(table)
+
+
+def test_tasks_get_few_texts_at_a_time_while_a_model_works(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows = spark.conf.get(name), spark.range(2500).coalesce(1)
+    with language_model.small_batches(spark):
+        sizes = rows.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(batch)]}) for batch in batches), "n long").collect()
+    assert [r.n for r in sizes] == [1000, 1000, 500] and spark.conf.get(name) == before
+
+
+def test_words_are_counted_in_texts_with_any_space_and_bytes(monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION_BYTES", 8)
+    monkeypatch.setattr(language_model, "COUNTED_BYTES", 30)
+    texts = [b" A\tb\x0ba ", None, b"", b"\xff\xc3 \xc3\x84\x1cB\r\n", "\u2003 \u00c4b".encode()]
+    rows = pd.concat(language_model.count_words(iter([pd.DataFrame({"text": texts}), pd.DataFrame({"text": texts[:0]})])))
+    assert rows.groupby("word")["n"].sum().to_dict() == Counter(w for text in texts for w in language_model.words_of(text))
+
+
+def test_scores_too_large_for_plain_exponentials_are_shifted():
+    context, vectors = np.float32([[100, 0], [0, 100], [-100, -100]]), np.float32([[2, 0], [1, 1], [0, 2]])
+    logs = language_model.log_choices(context, vectors, np.array([0, 0, 1]))
+    np.testing.assert_allclose(logs, [0, -200, -np.log(3)], atol=1e-5)
+
+
 def test_changes_of_the_same_row_are_added_up():
     rows, values = np.array([5, 2, 5, 0, 2, 5]), np.arange(12, dtype=np.float32).reshape(6, 2)
     found, sums = language_model.sums_by_row(rows, values, np.empty(6, np.int64))
